@@ -9,6 +9,7 @@ under :func:`icurisk.session.output_root`, in a folder named after the job.
 
 from __future__ import annotations
 
+import hashlib
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,6 +37,16 @@ MERGE_CUTOFF = "2035-01-01 00:00:00"
 # ---------------------------------------------------------------- inputs
 
 
+def _out(spark: SparkSession, job: str, d: str, *parts: str) -> str:
+    """Side-output folder of ``job`` for the tables in ``d``.
+
+    Named by the input folder, so outputs (and stream checkpoints) of different table
+    sets never mix, while re-running a job on the same tables resumes its own state.
+    """
+    tag = posixpath.basename(d.rstrip("/")) + "-" + hashlib.md5(d.rstrip("/").encode()).hexdigest()[:8]
+    return output_path(spark, job, tag, *parts)
+
+
 def _t(spark: SparkSession, d: str, name: str) -> DataFrame:
     return load(spark, d, name)
 
@@ -279,7 +290,7 @@ def topic_features(spark: SparkSession, d: str) -> DataFrame:
 def write_topics(spark: SparkSession, d: str) -> DataFrame:
     run = _topic_run(spark, d)
     lines = sinks.topic_lines(topics.describe_topics(run.matrix, run.vocabulary, 25)).persist()
-    sinks.write_topics(lines, output_path(spark, "write_topics", f"hours={HOURS}"), mode="overwrite")
+    sinks.write_topics(lines, _out(spark, "write_topics", d, f"hours={HOURS}"), mode="overwrite")
     return lines
 
 
@@ -298,13 +309,13 @@ def _notes_run(spark: SparkSession, d: str, hours: int = HOURS) -> experiments.N
     )
 
 
-def _write_notes_outputs(spark: SparkSession, job: str, run, write_topic_lines: bool = True) -> None:
+def _write_notes_outputs(spark: SparkSession, job: str, d: str, run, write_topic_lines: bool = True) -> None:
     hours = run.report["hours"]
     if write_topic_lines:
         described = topics.describe_topics(run.topics.matrix, run.topics.vocabulary, 25)
-        sinks.write_topics(sinks.topic_lines(described), output_path(spark, job, "topics", f"hours={hours}"))
-    sinks.write_training_set(run.vectors, output_path(spark, job, "training_set"), hours)
-    sinks.write_report(spark, run.report, sinks.report_path(output_path(spark, job, "report"), hours))
+        sinks.write_topics(sinks.topic_lines(described), _out(spark, job, d, "topics", f"hours={hours}"))
+    sinks.write_training_set(run.vectors, _out(spark, job, d, "training_set"), hours)
+    sinks.write_report(spark, run.report, sinks.report_path(_out(spark, job, d, "report"), hours))
 
 
 def baseline_model(spark: SparkSession, d: str) -> DataFrame:
@@ -313,7 +324,7 @@ def baseline_model(spark: SparkSession, d: str) -> DataFrame:
 
 def notes_model(spark: SparkSession, d: str) -> DataFrame:
     run = _notes_run(spark, d)
-    _write_notes_outputs(spark, "notes_model", run)
+    _write_notes_outputs(spark, "notes_model", d, run)
     return run.result
 
 
@@ -340,33 +351,33 @@ def combined_model(spark: SparkSession, d: str) -> DataFrame:
         k=TOPICS,
         n=TERMS,
     )
-    _write_notes_outputs(spark, "combined_model", run, write_topic_lines=False)
+    _write_notes_outputs(spark, "combined_model", d, run, write_topic_lines=False)
     return run.result
 
 
 def write_training_set(spark: SparkSession, d: str) -> DataFrame:
     run = _notes_run(spark, d)
-    path = output_path(spark, "write_training_set")
+    path = _out(spark, "write_training_set", d)
     sinks.write_training_set(run.vectors, path, HOURS)
     return spark.read.parquet(path).filter(F.col("hours") == HOURS).select("hours", "hadm_id", "label", "features")
 
 
 def write_report(spark: SparkSession, d: str) -> DataFrame:
     run = _notes_run(spark, d)
-    sinks.write_report(spark, run.report, sinks.report_path(output_path(spark, "write_report"), HOURS))
+    sinks.write_report(spark, run.report, sinks.report_path(_out(spark, "write_report", d), HOURS))
     return run.result.select("hours", "auc", "dead", "alive")
 
 
 def horizon_sweep(spark: SparkSession, d: str) -> DataFrame:
     """Notes experiment at 6, 12, 24 and 48 hours; finished horizons are skipped on restart."""
-    root = output_path(spark, "horizon_sweep")
+    root = _out(spark, "horizon_sweep", d)
     done_root = posixpath.join(root, "done")
     for h in SWEEP_HOURS:
         done = posixpath.join(done_root, f"hours={h}")
         if keyed_table._fs_exists(spark, done + "/_SUCCESS"):
             continue
         run = _notes_run(spark, d, h)
-        _write_notes_outputs(spark, "horizon_sweep", run)
+        _write_notes_outputs(spark, "horizon_sweep", d, run)
         run.result.drop("hours").write.mode("overwrite").parquet(done)
         run.topics.release()
     return spark.read.parquet(done_root).select(
@@ -394,7 +405,7 @@ def read_note_dump(spark: SparkSession, d: str) -> DataFrame:
 
 
 def _import_dump(spark: SparkSession, d: str, job: str) -> DataFrame:
-    path = output_path(spark, job, "imported_notes")
+    path = _out(spark, job, d, "imported_notes")
     read_note_dump(spark, d).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
@@ -407,7 +418,7 @@ def run_all(spark: SparkSession, d: str) -> DataFrame:
     """Import the note exports, run the notes experiment (hour 24), then the baseline one."""
     _import_dump(spark, d, "run_all")
     notes = _notes_run(spark, d)
-    _write_notes_outputs(spark, "run_all", notes)
+    _write_notes_outputs(spark, "run_all", d, notes)
     base = baseline_model(spark, d).first()
     n = notes.result.first()
     return spark.createDataFrame(
@@ -420,14 +431,14 @@ def run_all(spark: SparkSession, d: str) -> DataFrame:
 
 
 def curate_notes(spark: SparkSession, d: str) -> DataFrame:
-    path = output_path(spark, "curate_notes", "notes")
+    path = _out(spark, "curate_notes", d, "notes")
     keyed_table.write_keyed(curation.curate_notes(_t(spark, d, "noteevents")), path, ["row_id"])
     return keyed_table.read_keyed(spark, path).select(*NOTE_COLUMNS)
 
 
 def merge_note_batch(spark: SparkSession, d: str) -> DataFrame:
     """Curate notes stored before 2035 into a table, then upsert the later ones into it."""
-    path = output_path(spark, "merge_note_batch", "notes")
+    path = _out(spark, "merge_note_batch", d, "notes")
     earlier, later = curation.split_by_storetime(_t(spark, d, "noteevents"), MERGE_CUTOFF)
     keyed_table.write_keyed(curation.curate_notes(earlier), path, ["row_id"])
     counts = keyed_table.upsert(spark, later.select(*NOTE_COLUMNS), path, ["row_id"], "storetime")
@@ -445,7 +456,7 @@ def validate_clinical_tables(spark: SparkSession, d: str) -> DataFrame:
         _t(spark, d, "severity"),
         _t(spark, d, "noteevents"),
     )
-    path = output_path(spark, "validate_clinical_tables", "quarantine")
+    path = _out(spark, "validate_clinical_tables", d, "quarantine")
     bad.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
@@ -453,26 +464,26 @@ def validate_clinical_tables(spark: SparkSession, d: str) -> DataFrame:
 # ---------------------------------------------------------------- streaming
 
 
-def _stream_dirs(spark: SparkSession, job: str) -> tuple[str, str]:
-    return output_path(spark, job, "table"), output_path(spark, job, "checkpoint")
+def _stream_dirs(spark: SparkSession, job: str, d: str) -> tuple[str, str]:
+    return _out(spark, job, d, "table"), _out(spark, job, d, "checkpoint")
 
 
 def stream_note_ingest(spark: SparkSession, d: str) -> DataFrame:
-    target, checkpoint = _stream_dirs(spark, "stream_note_ingest")
+    target, checkpoint = _stream_dirs(spark, "stream_note_ingest", d)
     source = streams.read_note_stream(spark, table_path(d, "noteevents"))
     streams.stream_note_ingest(source, target, checkpoint)
     return keyed_table.read_keyed(spark, target).select(*NOTE_COLUMNS)
 
 
 def stream_notes_in_window(spark: SparkSession, d: str) -> DataFrame:
-    sink, checkpoint = _stream_dirs(spark, "stream_notes_in_window")
+    sink, checkpoint = _stream_dirs(spark, "stream_notes_in_window", d)
     source = streams.read_note_stream(spark, table_path(d, "noteevents"))
     streams.stream_notes_in_window(source, _t(spark, d, "icustays"), sink, checkpoint, HOURS)
     return spark.read.parquet(sink).select(*cohort.WINDOW_NOTE_COLUMNS)
 
 
 def stream_admission_term_counts(spark: SparkSession, d: str) -> DataFrame:
-    target, checkpoint = _stream_dirs(spark, "stream_admission_term_counts")
+    target, checkpoint = _stream_dirs(spark, "stream_admission_term_counts", d)
     source = streams.read_note_stream(spark, table_path(d, "noteevents"))
     streams.stream_admission_term_counts(source, target, checkpoint)
     return streams.admission_term_counts(keyed_table.read_keyed(spark, target))
