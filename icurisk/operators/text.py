@@ -50,14 +50,42 @@ def term_frequency(notes: DataFrame) -> DataFrame:
     )
 
 
+def _term_entries(tokens) -> object:
+    """Per note: one entry per token occurrence and one per distinct token.
+
+    Summing ``occurrences`` and ``with_term`` per ``(admission, term)`` gives the total
+    count and the number of notes containing the term, without grouping by note first.
+    """
+    occ = F.transform(tokens, lambda t: F.struct(t.alias("term"), F.lit(1).alias("occurrences"), F.lit(0).alias("with_term")))
+    has = F.transform(
+        F.array_distinct(tokens), lambda t: F.struct(t.alias("term"), F.lit(0).alias("occurrences"), F.lit(1).alias("with_term"))
+    )
+    return F.explode(F.concat(occ, has))
+
+
+def admission_term_stats(notes: DataFrame, stopwords: DataFrame | None = None, group: str = "hadm_id") -> DataFrame:
+    """Per admission and scoring term: ``total`` occurrences and ``df`` notes containing it.
+
+    One aggregation over ``(group, term)``, combined map-side, so the shuffle carries at
+    most one row per admission and term per task.
+    """
+    entries = notes.filter(F.col(group).isNotNull()).select(group, _term_entries(scoring_tokens("text")).alias("e"))
+    entries = entries.select(group, "e.term", "e.occurrences", "e.with_term")
+    if stopwords is not None:
+        entries = remove_stopwords(entries, stopwords)
+    return entries.groupBy(group, "term").agg(
+        F.sum("occurrences").cast("bigint").alias("total"), F.sum("with_term").cast("bigint").alias("df")
+    )
+
+
 def group_sizes(notes: DataFrame, group: str = "hadm_id") -> DataFrame:
     """Number of note rows per group, including notes with no token."""
     return notes.filter(F.col(group).isNotNull()).groupBy(group).agg(F.count(F.lit(1)).alias("n_notes"))
 
 
-def group_doc_frequency(tf: DataFrame, group: str = "hadm_id") -> DataFrame:
-    """Per group and term, the number of the group's notes containing the term."""
-    return tf.groupBy(group, "term").agg(F.count(F.lit(1)).alias("df"))
+def group_doc_frequency(notes: DataFrame, group: str = "hadm_id") -> DataFrame:
+    """Per group and term, the number of the group's note rows containing the term."""
+    return admission_term_stats(notes, group=group).select(group, "term", "df")
 
 
 def stopword_side(stopwords: DataFrame) -> DataFrame:
@@ -75,22 +103,22 @@ def remove_stopwords(terms: DataFrame, stopwords: DataFrame) -> DataFrame:
 
 def candidate_terms(notes: DataFrame, stopwords: DataFrame) -> DataFrame:
     """The distinct scoring tokens of all admission notes minus the stop words."""
-    tokens = admission_notes(notes).select(F.explode(scoring_tokens("text")).alias("term")).distinct()
-    return remove_stopwords(tokens, stopwords)
+    tokens = notes.filter(F.col("hadm_id").isNotNull()).select(
+        F.explode(F.array_distinct(scoring_tokens("text"))).alias("term")
+    )
+    return remove_stopwords(tokens.distinct(), stopwords)
 
 
 def group_tfidf(notes: DataFrame, stopwords: DataFrame, group: str = "hadm_id") -> DataFrame:
     """TF-IDF of each non-stop-word term of each admission, local to the admission."""
-    keyed = admission_notes(notes)
-    tf = remove_stopwords(term_frequency(keyed), stopwords)
-    per_term = tf.groupBy(group, "term").agg(F.sum("tf").alias("_total"), F.count(F.lit(1)).alias("_df"))
-    sizes = group_sizes(keyed, group)
+    per_term = admission_term_stats(notes, stopwords, group)
+    sizes = group_sizes(notes, group)
     return per_term.join(sizes, group).select(
         group,
         "term",
         (
-            F.col("_total")
-            * (F.lit(1.0) + F.log(F.col("n_notes").cast("double") / (F.col("_df") + F.lit(1.0))))
+            F.col("total")
+            * (F.lit(1.0) + F.log(F.col("n_notes").cast("double") / (F.col("df") + F.lit(1.0))))
         ).alias("score"),
     )
 
@@ -129,13 +157,25 @@ def count_vectors(notes: DataFrame, vocabulary: DataFrame, lowercase: bool = Fal
     )
 
 
+def admission_term_counts(notes: DataFrame, vocabulary: DataFrame, lowercase: bool = False,
+                          group: str = "hadm_id") -> DataFrame:
+    """Per admission and vocabulary term, the total count of matching counting tokens."""
+    tokens = notes.filter(F.col(group).isNotNull()).select(
+        group, F.explode(counting_tokens("text", lowercase)).alias("term")
+    )
+    per_token = tokens.groupBy(group, "term").agg(F.count(F.lit(1)).alias("count"))
+    return per_token.join(vocabulary.select("term", "term_id"), "term").select(group, "term_id", "count")
+
+
 def corpus_term_counts(notes: DataFrame) -> DataFrame:
-    """Per scoring term: total occurrences, note rows and distinct admissions containing it."""
-    tf = term_frequency(notes)
-    return tf.groupBy("term").agg(
-        F.sum("tf").alias("occurrences"),
-        F.count(F.lit(1)).alias("notes"),
-        F.countDistinct("hadm_id").alias("admissions"),
+    """Per scoring term: total occurrences, note rows and distinct admissions containing it.
+
+    Derived from the per-admission statistics, so no distinct count is needed.
+    """
+    return admission_term_stats(notes).groupBy("term").agg(
+        F.sum("total").alias("occurrences"),
+        F.sum("df").alias("notes"),
+        F.count(F.lit(1)).alias("admissions"),
     )
 
 

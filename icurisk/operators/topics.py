@@ -36,12 +36,13 @@ def vocabulary_terms(vocabulary: DataFrame) -> list[str]:
 
 
 def document_vectors(notes: DataFrame, vocabulary: DataFrame, lowercase: bool = False) -> DataFrame:
-    """One sparse count vector per note row over the vocabulary (``note_key, hadm_id, vector``).
+    """One sparse count vector per note row over the vocabulary (keys of ``notes`` and ``vector``).
 
     A note without a vocabulary token gets a zero vector.
     """
     model = CountVectorizerModel.from_vocabulary(vocabulary_terms(vocabulary), inputCol="_tokens", outputCol="vector")
-    tokens = notes.select(NOTE_KEY, "hadm_id", counting_tokens("text", lowercase).alias("_tokens"))
+    keys = [c for c in (NOTE_KEY, "row_id", "hadm_id") if c in notes.columns]
+    tokens = notes.select(*keys, counting_tokens("text", lowercase).alias("_tokens"))
     return model.transform(tokens).drop("_tokens")
 
 
@@ -188,11 +189,11 @@ def pooled_projection(counts: DataFrame, matrix: DataFrame, sizes: DataFrame, k:
     """Mean of the note projections per group, computed from group-level term totals.
 
     Since projection is linear, ``mean_i(sum_t c_i(t) W[t]) = sum_t (sum_i c_i(t)) W[t] / n``:
-    counts are summed per (group, term) before the join, which shrinks the join input, and
-    groups without any counted term get zeros.  ``sizes`` holds ``(group, n_notes)``.
+    ``counts`` hold per-group totals ``(group, term_id, count)``, which shrinks the join
+    input, and groups without any counted term get zeros.  ``sizes`` holds
+    ``(group, n_notes)``, counting every note row.
     """
-    totals = counts.groupBy(group, "term_id").agg(F.sum("count").alias("_count"))
-    summed = _scaled_sum(totals, matrix, [group], "_count")
+    summed = _scaled_sum(counts, matrix, [group], "count")
     return sizes.join(summed, group, "left").select(
         group,
         F.transform(F.coalesce("features", _zeros(k)), lambda v: v / F.col("n_notes").cast("double")).alias(

@@ -99,8 +99,7 @@ def topic_features(
     vector per note.  Matrix: LDA (EM) over those documents.  Features: the mean over an
     admission's notes of ``sum_t count(t) * W[t]``, notes without counted terms included.
     """
-    notes = windowed_notes if text.NOTE_KEY in windowed_notes.columns else text.with_note_key(windowed_notes)
-    notes = notes.select(text.NOTE_KEY, "row_id", "hadm_id", "text").persist()
+    notes = windowed_notes.select("row_id", "hadm_id", "text").persist()
     vocabulary = text.build_vocabulary(text.top_terms(text.group_tfidf(notes, stopwords), n)).persist()
     documents = topics.document_vectors(notes, vocabulary).persist()
     try:
@@ -108,7 +107,7 @@ def topic_features(
     finally:
         documents.unpersist()
     matrix = topics.topic_matrix(notes.sparkSession, model)
-    counts = text.count_vectors(notes, vocabulary)
+    counts = text.admission_term_counts(notes, vocabulary)
     features = topics.pooled_projection(counts, matrix, text.group_sizes(notes), k).persist()
     return TopicRun(features=features, vocabulary=vocabulary, matrix=matrix, notes=notes)
 

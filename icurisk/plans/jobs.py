@@ -57,7 +57,7 @@ def _admission_notes(spark: SparkSession, d: str) -> DataFrame:
 
 
 def _windowed(spark: SparkSession, d: str, hours: int = HOURS) -> DataFrame:
-    return cohort.notes_in_window(_admission_notes(spark, d), _t(spark, d, "icustays"), hours)
+    return cohort.notes_in_window(_t(spark, d, "noteevents"), _t(spark, d, "icustays"), hours)
 
 
 def _cohort(spark: SparkSession, d: str) -> DataFrame:
@@ -212,7 +212,7 @@ def term_frequency(spark: SparkSession, d: str) -> DataFrame:
 
 
 def group_doc_frequency(spark: SparkSession, d: str) -> DataFrame:
-    return text.group_doc_frequency(text.term_frequency(_admission_notes(spark, d)))
+    return text.group_doc_frequency(_t(spark, d, "noteevents"))
 
 
 def group_sizes(spark: SparkSession, d: str) -> DataFrame:
@@ -220,11 +220,11 @@ def group_sizes(spark: SparkSession, d: str) -> DataFrame:
 
 
 def remove_stopwords(spark: SparkSession, d: str) -> DataFrame:
-    return text.candidate_terms(_admission_notes(spark, d), _t(spark, d, "stopwords"))
+    return text.candidate_terms(_t(spark, d, "noteevents"), _t(spark, d, "stopwords"))
 
 
 def group_tfidf(spark: SparkSession, d: str) -> DataFrame:
-    return text.group_tfidf(_admission_notes(spark, d), _t(spark, d, "stopwords"))
+    return text.group_tfidf(_t(spark, d, "noteevents"), _t(spark, d, "stopwords"))
 
 
 def top_terms(spark: SparkSession, d: str) -> DataFrame:
@@ -238,12 +238,12 @@ def _vocabulary(spark: SparkSession, notes: DataFrame, d: str) -> DataFrame:
 
 
 def build_vocabulary(spark: SparkSession, d: str) -> DataFrame:
-    return _vocabulary(spark, _admission_notes(spark, d), d)
+    return _vocabulary(spark, _t(spark, d, "noteevents"), d)
 
 
 def _count_vectors(spark: SparkSession, d: str, lowercase: bool) -> DataFrame:
-    notes = _admission_notes(spark, d).persist()
-    vocab = _vocabulary(spark, notes, d)
+    notes = _admission_notes(spark, d)
+    vocab = _vocabulary(spark, _t(spark, d, "noteevents"), d)
     return text.count_vectors(notes, vocab, lowercase=lowercase).select("row_id", "hadm_id", "term_id", "count")
 
 
@@ -256,7 +256,7 @@ def count_vectors_lowercase(spark: SparkSession, d: str) -> DataFrame:
 
 
 def corpus_term_counts(spark: SparkSession, d: str) -> DataFrame:
-    return text.corpus_term_counts(_admission_notes(spark, d))
+    return text.corpus_term_counts(_t(spark, d, "noteevents"))
 
 
 def approx_distinct_terms(spark: SparkSession, d: str) -> DataFrame:
@@ -300,7 +300,7 @@ def write_topics(spark: SparkSession, d: str) -> DataFrame:
 def _notes_run(spark: SparkSession, d: str, hours: int = HOURS) -> experiments.NotesRun:
     return experiments.notes_model(
         _t(spark, d, "icustays"),
-        _admission_notes(spark, d),
+        _t(spark, d, "noteevents"),
         _t(spark, d, "admissions"),
         _t(spark, d, "stopwords"),
         hours=hours,
@@ -342,7 +342,7 @@ def combined_vectors(spark: SparkSession, d: str) -> DataFrame:
 def combined_model(spark: SparkSession, d: str) -> DataFrame:
     run = experiments.combined_model(
         _t(spark, d, "icustays"),
-        _admission_notes(spark, d),
+        _t(spark, d, "noteevents"),
         _t(spark, d, "admissions"),
         _t(spark, d, "severity"),
         _t(spark, d, "patients"),

@@ -150,7 +150,8 @@ def test_projection_and_pooling(spark, f3_notes):
     with_time = projected.join(f3_notes.select(text.NOTE_KEY, "charttime", F.lit(None).cast("timestamp_ntz").alias("storetime")), text.NOTE_KEY)
     fold = topics.pool_vectors_fold(with_time, ["charttime", "row_id", "storetime"]).first().features
     assert fold == pytest.approx([0.666667, 1.555556], abs=1e-6)
-    pooled = topics.pooled_projection(counts, matrix, text.group_sizes(f3_notes), 2).first().features
+    totals = text.admission_term_counts(f3_notes, vocab)
+    pooled = topics.pooled_projection(totals, matrix, text.group_sizes(f3_notes), 2).first().features
     assert pooled == pytest.approx([2.0, 2.666667], abs=1e-6)
 
 
@@ -160,7 +161,8 @@ def test_pooling_counts_notes_without_terms(spark, f3_notes):
     counts = text.count_vectors(f3_notes, vocab)
     projected = topics.project_topics(counts, matrix, f3_notes, 1)
     assert sorted(r.features[0] for r in projected.collect()) == [0.0, 0.0, 2.0]
-    assert topics.pooled_projection(counts, matrix, text.group_sizes(f3_notes), 1).first().features == pytest.approx([2 / 3])
+    totals = text.admission_term_counts(f3_notes, vocab)
+    assert topics.pooled_projection(totals, matrix, text.group_sizes(f3_notes), 1).first().features == pytest.approx([2 / 3])
 
 
 def test_fold_equals_mean_for_two_notes(spark):

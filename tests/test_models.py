@@ -62,7 +62,7 @@ def test_lda_matrix_law_and_feature_law(spark, data_dir):
     notes = text.with_note_key(load(spark, d, "noteevents").filter(F.col("hadm_id").isNotNull()))
     windowed = cohort.notes_in_window(notes, load(spark, d, "icustays"), 24)
     run = experiments.topic_features(windowed, load(spark, d, "stopwords"), k=5, n=20, lda_iterations=5)
-    counts = text.count_vectors(run.notes, run.vocabulary)
+    counts = text.count_vectors(text.with_note_key(run.notes), run.vocabulary)
     corpus = {r.term_id: r.c for r in counts.groupBy("term_id").agg(F.sum("count").alias("c")).collect()}
     mat = {r.term_id: r.weights for r in run.matrix.collect()}
     assert len(mat) == run.vocabulary.count()
