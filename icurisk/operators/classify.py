@@ -124,9 +124,10 @@ def train_svm_sgd(
     try:
         for t in range(1, iterations + 1):
             margin = f"aggregate(zip_with(x, {_weights_sql(w.tolist())}, (a, b) -> a * b), 0D, (s, v) -> s + v)"
+            # collect() of the one-row aggregate: .first() would add a limit stage per iteration
             row = data.selectExpr(f"CASE WHEN y * {margin} < 1 THEN y ELSE 0D END AS c", "x").selectExpr(
                 *gradient_sums
-            ).first()
+            ).collect()[0]
             grad = np.array([row[j] or 0.0 for j in range(d)]) / m
             rate = step / math.sqrt(t)
             w_next = w * (1.0 - rate * reg_param) + rate * grad

@@ -1,13 +1,11 @@
 """Cohort selection: first ICU stays, observation windows, ages and the baseline cohort.
 
 "First" and "youngest" keep ties: every row equal to the per-patient minimum survives.
-Both are expressed as a window minimum partitioned by patient (a patient has a bounded
-number of stays), which scans the input once instead of aggregating and joining back.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from icurisk.functions.clinical import age_at, encode_gender, event_label, hours_after
@@ -19,14 +17,15 @@ RECORD_COLUMNS = ["subject_id", "hadm_id", "icustay_id", "intime", "sapsii", "ge
 
 
 def _keep_minimum(df: DataFrame, group: str, value: str) -> DataFrame:
-    """Rows whose ``value`` equals the minimum non-null ``value`` of their ``group``; ties kept."""
-    w = Window.partitionBy(group)
-    return (
-        df.filter(F.col(group).isNotNull() & F.col(value).isNotNull())
-        .withColumn("_min", F.min(value).over(w))
-        .filter(F.col(value) == F.col("_min"))
-        .drop("_min")
-    )
+    """Rows whose ``value`` equals the minimum non-null ``value`` of their ``group``; ties kept.
+
+    The minimum is a partial (map-side) aggregate, and rows are matched back on
+    ``(group, value)``: even a group holding a large share of all rows is spread over the
+    join by its values instead of being sorted inside one task.
+    """
+    rows = df.filter(F.col(group).isNotNull() & F.col(value).isNotNull())
+    minima = rows.groupBy(group).agg(F.min(value).alias(value))
+    return rows.join(minima, [group, value], "left_semi").select(*df.columns)
 
 
 def first_stay(stays: DataFrame) -> DataFrame:

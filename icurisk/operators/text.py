@@ -69,7 +69,8 @@ def admission_term_stats(notes: DataFrame, stopwords: DataFrame | None = None, g
     One aggregation over ``(group, term)``, combined map-side, so the shuffle carries at
     most one row per admission and term per task.
     """
-    entries = notes.filter(F.col(group).isNotNull()).select(group, _term_entries(scoring_tokens("text")).alias("e"))
+    tokens = notes.filter(F.col(group).isNotNull()).select(group, scoring_tokens("text").alias("_tokens"))
+    entries = tokens.select(group, _term_entries(F.col("_tokens")).alias("e"))
     entries = entries.select(group, "e.term", "e.occurrences", "e.with_term")
     if stopwords is not None:
         entries = remove_stopwords(entries, stopwords)

@@ -100,6 +100,7 @@ def term_entries(notes: DataFrame) -> DataFrame:
     term.  Summing them per ``(hadm_id, term)`` yields TF-IDF's inputs in one aggregation.
     """
     toks = scoring_tokens("text")
+    tok_col = F.col("_tokens")
     entry = T.StructType(
         [
             T.StructField("term", T.StringType()),
@@ -118,13 +119,12 @@ def term_entries(notes: DataFrame) -> DataFrame:
         )
 
     entries = F.concat(
-        F.transform(toks, lambda t: make(t, 1, 0, 0)),
-        F.transform(F.array_distinct(toks), lambda t: make(t, 0, 1, 0)),
+        F.transform(tok_col, lambda t: make(t, 1, 0, 0)),
+        F.transform(F.array_distinct(tok_col), lambda t: make(t, 0, 1, 0)),
         F.array(make(F.lit(None), 0, 0, 1)),
     ).cast(T.ArrayType(entry))
-    return notes.filter(F.col("hadm_id").isNotNull()).select("hadm_id", F.explode(entries).alias("e")).select(
-        "hadm_id", "e.*"
-    )
+    tokenized = notes.filter(F.col("hadm_id").isNotNull()).select("hadm_id", toks.alias("_tokens"))
+    return tokenized.select("hadm_id", F.explode(entries).alias("e")).select("hadm_id", "e.*")
 
 
 def running_term_totals(notes: DataFrame) -> DataFrame:
