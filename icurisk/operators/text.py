@@ -50,32 +50,24 @@ def term_frequency(notes: DataFrame) -> DataFrame:
     )
 
 
-def _term_entries(tokens) -> object:
-    """Per note: one entry per token occurrence and one per distinct token.
-
-    Summing ``occurrences`` and ``with_term`` per ``(admission, term)`` gives the total
-    count and the number of notes containing the term, without grouping by note first.
-    """
-    occ = F.transform(tokens, lambda t: F.struct(t.alias("term"), F.lit(1).alias("occurrences"), F.lit(0).alias("with_term")))
-    has = F.transform(
-        F.array_distinct(tokens), lambda t: F.struct(t.alias("term"), F.lit(0).alias("occurrences"), F.lit(1).alias("with_term"))
-    )
-    return F.explode(F.concat(occ, has))
-
-
 def admission_term_stats(notes: DataFrame, stopwords: DataFrame | None = None, group: str = "hadm_id") -> DataFrame:
     """Per admission and scoring term: ``total`` occurrences and ``df`` notes containing it.
 
-    One aggregation over ``(group, term)``, combined map-side, so the shuffle carries at
-    most one row per admission and term per task.
+    Each note contributes its tokens followed by its distinct tokens; the position says
+    which half an entry is in.  One aggregation over ``(group, term)``, combined map-side,
+    then yields both numbers without grouping by note first.
     """
     tokens = notes.filter(F.col(group).isNotNull()).select(group, scoring_tokens("text").alias("_tokens"))
-    entries = tokens.select(group, _term_entries(F.col("_tokens")).alias("e"))
-    entries = entries.select(group, "e.term", "e.occurrences", "e.with_term")
+    entries = tokens.select(
+        group,
+        F.size("_tokens").alias("_n"),
+        F.posexplode(F.concat("_tokens", F.array_distinct("_tokens"))).alias("_pos", "term"),
+    )
     if stopwords is not None:
         entries = remove_stopwords(entries, stopwords)
     return entries.groupBy(group, "term").agg(
-        F.sum("occurrences").cast("bigint").alias("total"), F.sum("with_term").cast("bigint").alias("df")
+        F.count_if(F.col("_pos") < F.col("_n")).alias("total"),
+        F.count_if(F.col("_pos") >= F.col("_n")).alias("df"),
     )
 
 

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from icurisk.functions.text import scoring_tokens
 from icurisk.operators.cohort import notes_in_window
@@ -94,37 +93,25 @@ def stream_notes_in_window(
 
 
 def term_entries(notes: DataFrame) -> DataFrame:
-    """Per note, one entry per token occurrence, one per distinct token, and one note marker.
+    """Per note: its tokens, then its distinct tokens, then one null-term note marker.
 
-    Entries are ``(hadm_id, term, occurrences, with_term, is_note)``; the marker has a null
-    term.  Summing them per ``(hadm_id, term)`` yields TF-IDF's inputs in one aggregation.
+    Rows ``(hadm_id, term, occurrences, with_term, is_note)``; summing them per
+    ``(hadm_id, term)`` yields TF-IDF's inputs in one aggregation.
     """
-    toks = scoring_tokens("text")
-    tok_col = F.col("_tokens")
-    entry = T.StructType(
-        [
-            T.StructField("term", T.StringType()),
-            T.StructField("occurrences", T.LongType()),
-            T.StructField("with_term", T.LongType()),
-            T.StructField("is_note", T.LongType()),
-        ]
+    tokenized = notes.filter(F.col("hadm_id").isNotNull()).select("hadm_id", scoring_tokens("text").alias("_tokens"))
+    marker = F.array(F.lit(None).cast("string"))
+    entries = tokenized.select(
+        "hadm_id",
+        F.size("_tokens").alias("_n"),
+        F.posexplode(F.concat("_tokens", F.array_distinct("_tokens"), marker)).alias("_pos", "term"),
+    )
+    return entries.select(
+        "hadm_id",
+        "term",
+        (F.col("_pos") < F.col("_n")).cast("bigint").alias("occurrences"),
+        ((F.col("_pos") >= F.col("_n")) & F.col("term").isNotNull()).cast("bigint").alias("with_term"),
+        F.col("term").isNull().cast("bigint").alias("is_note"),
     )
-
-    def make(term, occ, has, note):
-        return F.struct(
-            term.cast("string").alias("term"),
-            F.lit(occ).cast("bigint").alias("occurrences"),
-            F.lit(has).cast("bigint").alias("with_term"),
-            F.lit(note).cast("bigint").alias("is_note"),
-        )
-
-    entries = F.concat(
-        F.transform(tok_col, lambda t: make(t, 1, 0, 0)),
-        F.transform(F.array_distinct(tok_col), lambda t: make(t, 0, 1, 0)),
-        F.array(make(F.lit(None), 0, 0, 1)),
-    ).cast(T.ArrayType(entry))
-    tokenized = notes.filter(F.col("hadm_id").isNotNull()).select("hadm_id", toks.alias("_tokens"))
-    return tokenized.select("hadm_id", F.explode(entries).alias("e")).select("hadm_id", "e.*")
 
 
 def running_term_totals(notes: DataFrame) -> DataFrame:
