@@ -19,6 +19,7 @@ from icurisk.functions.sampling import unit_draw_sql
 from icurisk.operators.cohort import BASELINE_COHORT_SQL, notes_in_window_sql
 from icurisk.operators.sampling import REBALANCE_SQL
 from icurisk.operators.ordering import running_totals
+from icurisk.session import ensure_checkpoint_dir
 
 DEFAULT_REG_PARAM = 0.01
 
@@ -119,7 +120,9 @@ def train_svm_sgd(
     w = np.zeros(d)
     if m == 0 or d == 0:
         return w.tolist()
-    data = rows.coalesce(max(1, math.ceil(m / rows_per_partition))).persist()
+    # A reliable checkpoint cuts the lineage, so each iteration's tasks stay small.
+    ensure_checkpoint_dir(train.sparkSession)
+    data = rows.coalesce(max(1, math.ceil(m / rows_per_partition))).checkpoint(eager=True).persist()
     gradient_sums = [f"sum(c * x[{j}]) AS g{j}" for j in range(d)]
     try:
         for t in range(1, iterations + 1):

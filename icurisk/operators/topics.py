@@ -85,7 +85,10 @@ def topic_matrix(spark: SparkSession, model, vocab_size: int | None = None) -> D
     schema = T.StructType(
         [T.StructField("term_id", T.IntegerType(), True), T.StructField("weights", T.ArrayType(T.DoubleType()), True)]
     )
-    return spark.createDataFrame(table, schema)
+    # Checkpointed so that later plans read the matrix from the shared folder instead of
+    # carrying it as in-plan local data in every task.
+    ensure_checkpoint_dir(spark)
+    return spark.createDataFrame(table, schema).checkpoint(eager=True)
 
 
 def matrix_long(matrix: DataFrame) -> DataFrame:

@@ -80,9 +80,11 @@ class TopicRun:
     matrix: DataFrame  # (term_id, weights array<double>)
     notes: DataFrame  # the keyed windowed notes, persisted
 
-    def release(self) -> None:
-        for df in (self.features, self.vocabulary, self.notes):
-            df.unpersist()
+    def release(self, keep: tuple[str, ...] = ()) -> None:
+        """Unpersist the cached frames, except those named in ``keep``."""
+        for name in ("features", "vocabulary", "notes"):
+            if name not in keep:
+                getattr(self, name).unpersist()
 
 
 def topic_features(
@@ -121,6 +123,10 @@ class NotesRun:
     topics: TopicRun
     report: dict
 
+    def release(self) -> None:
+        self.vectors.unpersist()
+        self.topics.release()
+
 
 def notes_model(
     stays: DataFrame,
@@ -162,6 +168,10 @@ class CombinedRun:
     topics: TopicRun
     report: dict
 
+    def release(self) -> None:
+        self.vectors.unpersist()
+        self.topics.release()
+
 
 def combined_model(
     stays: DataFrame,

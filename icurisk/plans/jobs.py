@@ -275,22 +275,28 @@ def _topic_run(spark: SparkSession, d: str, hours: int = HOURS) -> experiments.T
 
 
 def fit_topics(spark: SparkSession, d: str) -> DataFrame:
-    return topics.matrix_long(_topic_run(spark, d).matrix).select("term_id", "topic", "weight")
+    run = _topic_run(spark, d)
+    run.release()
+    return topics.matrix_long(run.matrix).select("term_id", "topic", "weight")
 
 
 def describe_topics(spark: SparkSession, d: str) -> DataFrame:
     run = _topic_run(spark, d)
+    run.release(keep=("vocabulary",))
     return topics.describe_topics(run.matrix, run.vocabulary, 25)
 
 
 def topic_features(spark: SparkSession, d: str) -> DataFrame:
-    return _topic_run(spark, d).features
+    run = _topic_run(spark, d)
+    run.release(keep=("features",))
+    return run.features
 
 
 def write_topics(spark: SparkSession, d: str) -> DataFrame:
     run = _topic_run(spark, d)
-    lines = sinks.topic_lines(topics.describe_topics(run.matrix, run.vocabulary, 25)).persist()
-    sinks.write_topics(lines, _out(spark, "write_topics", d, f"hours={HOURS}"), mode="overwrite")
+    run.release(keep=("vocabulary",))
+    lines = sinks.topic_lines(topics.describe_topics(run.matrix, run.vocabulary, 25))
+    sinks.write_topics(lines, _out(spark, "write_topics", d, f"hours={HOURS}"))
     return lines
 
 
@@ -325,16 +331,19 @@ def baseline_model(spark: SparkSession, d: str) -> DataFrame:
 def notes_model(spark: SparkSession, d: str) -> DataFrame:
     run = _notes_run(spark, d)
     _write_notes_outputs(spark, "notes_model", d, run)
+    run.release()
     return run.result
 
 
 def topic_vectors(spark: SparkSession, d: str) -> DataFrame:
-    run = experiments.topic_features(_windowed(spark, d), _t(spark, d, "stopwords"), k=TOPICS, n=TERMS)
+    run = _topic_run(spark, d)
+    run.release(keep=("features",))
     return classify.topic_vectors(_labelled_window(spark, d), run.features)
 
 
 def combined_vectors(spark: SparkSession, d: str) -> DataFrame:
-    run = experiments.topic_features(_windowed(spark, d), _t(spark, d, "stopwords"), k=TOPICS, n=TERMS)
+    run = _topic_run(spark, d)
+    run.release(keep=("features",))
     pairs = classify.join_feature_sets(_labelled_window(spark, d), _cohort(spark, d))
     return classify.combined_vectors(pairs, run.features)
 
@@ -352,6 +361,7 @@ def combined_model(spark: SparkSession, d: str) -> DataFrame:
         n=TERMS,
     )
     _write_notes_outputs(spark, "combined_model", d, run, write_topic_lines=False)
+    run.release()
     return run.result
 
 
@@ -359,12 +369,14 @@ def write_training_set(spark: SparkSession, d: str) -> DataFrame:
     run = _notes_run(spark, d)
     path = _out(spark, "write_training_set", d)
     sinks.write_training_set(run.vectors, path, HOURS)
+    run.release()
     return spark.read.parquet(path).filter(F.col("hours") == HOURS).select("hours", "hadm_id", "label", "features")
 
 
 def write_report(spark: SparkSession, d: str) -> DataFrame:
     run = _notes_run(spark, d)
     sinks.write_report(spark, run.report, sinks.report_path(_out(spark, "write_report", d), HOURS))
+    run.release()
     return run.result.select("hours", "auc", "dead", "alive")
 
 
@@ -379,7 +391,7 @@ def horizon_sweep(spark: SparkSession, d: str) -> DataFrame:
         run = _notes_run(spark, d, h)
         _write_notes_outputs(spark, "horizon_sweep", d, run)
         run.result.drop("hours").write.mode("overwrite").parquet(done)
-        run.topics.release()
+        run.release()
     return spark.read.parquet(done_root).select(
         F.col("hours").cast("int").alias("hours"), "auc", "dead", "alive", "n_modelled", "n_train", "n_test"
     )
@@ -419,6 +431,7 @@ def run_all(spark: SparkSession, d: str) -> DataFrame:
     _import_dump(spark, d, "run_all")
     notes = _notes_run(spark, d)
     _write_notes_outputs(spark, "run_all", d, notes)
+    notes.release()
     base = baseline_model(spark, d).first()
     n = notes.result.first()
     return spark.createDataFrame(
