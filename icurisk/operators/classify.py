@@ -11,7 +11,7 @@ import math
 import numpy as np
 from pyspark.ml.classification import LinearSVC
 from pyspark.ml.feature import Bucketizer
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -247,14 +247,6 @@ def roc_auc_binned(scored: DataFrame, score: str = "score", label: str = "label"
     return _auc_from_groups(per_bin, "_below")
 
 
-def features_as_vector(df: DataFrame, features: str = "features", out: str = "vector") -> DataFrame:
-    return df.withColumn(out, array_to_vector(F.col(features)))
-
-
-def vector_as_array(col: Column | str) -> Column:
-    return vector_to_array(F.col(col) if isinstance(col, str) else col)
-
-
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 

@@ -172,12 +172,6 @@ def corpus_term_counts(notes: DataFrame) -> DataFrame:
     )
 
 
-def token_arrays(notes: DataFrame, kind: str = "scoring") -> DataFrame:
-    """Every note row with its token array (``row_id, hadm_id, tokens``)."""
-    tokens = scoring_tokens("text") if kind == "scoring" else counting_tokens("text")
-    return notes.select("row_id", "hadm_id", tokens.alias("tokens"))
-
-
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 # Notes are admission notes, each row its own note (``k`` numbers the rows).
 

@@ -19,6 +19,7 @@ from icurisk.operators.classify import (
     roc_auc,
     score_margin,
     topic_vectors,
+    train_svm,
     train_svm_sgd,
 )
 from icurisk.operators import text, topics
@@ -37,8 +38,12 @@ class Evaluation:
     auc: DataFrame
 
 
-def fit_and_evaluate(vectors: DataFrame, split_key: str, iterations: int) -> Evaluation:
-    """Split ``vectors`` by ``split_key``, train the SGD SVM, score the test side by margin."""
+def fit_and_evaluate(vectors: DataFrame, split_key: str, iterations: int, solver: str = "sgd") -> Evaluation:
+    """Split ``vectors`` by ``split_key``, train the SVM, score the test side by margin.
+
+    ``solver='sgd'`` follows the full-batch subgradient rule; ``'linear_svc'`` minimises the
+    same objective with ``LinearSVC``.
+    """
     sided = vectors.withColumn("split", split_side(split_key)).persist()
     try:
         counts = sided.agg(
@@ -46,7 +51,13 @@ def fit_and_evaluate(vectors: DataFrame, split_key: str, iterations: int) -> Eva
             F.count_if(F.col("split") == "test").alias("n_test"),
             F.count_if((F.col("split") == "test") & (F.col("label") == 1.0)).alias("n_test_positive"),
         ).first()
-        weights = train_svm_sgd(sided.filter(F.col("split") == "train"), iterations=iterations)
+        train = sided.filter(F.col("split") == "train")
+        if solver == "sgd":
+            weights = train_svm_sgd(train, iterations=iterations)
+        elif solver == "linear_svc":
+            weights = train_svm(train, max_iter=iterations)
+        else:
+            raise ValueError(f"unknown solver {solver!r}")
         scored = score_margin(sided.filter(F.col("split") == "test"), weights)
         auc_row = roc_auc(scored).first()
         spark = vectors.sparkSession
@@ -56,13 +67,13 @@ def fit_and_evaluate(vectors: DataFrame, split_key: str, iterations: int) -> Eva
         sided.unpersist()
 
 
-def baseline_model(severity: DataFrame, patients: DataFrame, iterations: int = 100) -> DataFrame:
+def baseline_model(severity: DataFrame, patients: DataFrame, iterations: int = 100, solver: str = "sgd") -> DataFrame:
     """Gender, whole-year age and SAPS II at each adult's youngest scored stay -> any death.
 
     One row: ``auc, n_train, n_test, n_test_positive``; split by patient.
     """
     vectors = baseline_vectors(baseline_cohort(severity, patients))
-    ev = fit_and_evaluate(vectors, "subject_id", iterations)
+    ev = fit_and_evaluate(vectors, "subject_id", iterations, solver)
     return ev.auc.select(
         "auc",
         F.lit(ev.n_train).cast("bigint").alias("n_train"),

@@ -328,6 +328,11 @@ def baseline_model(spark: SparkSession, d: str) -> DataFrame:
     return experiments.baseline_model(_t(spark, d, "severity"), _t(spark, d, "patients"))
 
 
+def baseline_model_linear_svc(spark: SparkSession, d: str) -> DataFrame:
+    """The baseline experiment with LinearSVC (same objective, quasi-Newton optimiser)."""
+    return experiments.baseline_model(_t(spark, d, "severity"), _t(spark, d, "patients"), solver="linear_svc")
+
+
 def notes_model(spark: SparkSession, d: str) -> DataFrame:
     run = _notes_run(spark, d)
     _write_notes_outputs(spark, "notes_model", d, run)
