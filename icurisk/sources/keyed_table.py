@@ -58,12 +58,15 @@ def upsert(
     version: str,
     num_buckets: int = DEFAULT_BUCKETS,
     batch_id: int | None = None,
+    with_counts: bool = True,
 ) -> dict[str, int] | None:
     """Merge ``updates`` into the keyed table at ``path``: per key the greatest ``version`` wins.
 
-    Returns counts ``inserted`` (new keys), ``updated`` (keys replaced by a later version)
-    and ``unchanged_target`` (existing keys left as they were), or ``None`` when a
-    completed staging folder of ``batch_id`` was only re-published.
+    With ``with_counts`` returns ``inserted`` (new keys), ``updated`` (keys replaced by a
+    later version) and ``unchanged_target`` (existing keys left as they were); counting
+    the untouched keys scans the whole table, so streaming batches skip it.  Returns
+    ``None`` without counts, or when a completed staging folder of ``batch_id`` was only
+    re-published.
     """
     stage = staging_path(path, batch_id)
     counts = None
@@ -71,25 +74,14 @@ def upsert(
         latest = latest_per_key(updates, key, version).withColumn(BUCKET, bucket_of(key, num_buckets)).persist()
         try:
             touched = [r[BUCKET] for r in latest.select(BUCKET).distinct().collect()]
-            if table_exists(spark, path):
+            exists = table_exists(spark, path)
+            if exists:
                 target = spark.read.parquet(path)
                 current = target.filter(F.col(BUCKET).isin(touched)) if touched else target.limit(0)
-                target_keys = target.count()
             else:
                 current = latest.limit(0)
-                target_keys = 0
-            cur = current.select(*key, F.col(version).alias("_old")).persist()
-            joined = latest.select(*key, F.col(version).alias("_new")).join(cur, key, "left")
-            c = joined.agg(
-                F.count_if(F.col("_old").isNull()).alias("inserted"),
-                F.count_if(F.col("_old").isNotNull() & (F.col("_new") > F.col("_old"))).alias("updated"),
-            ).first()
-            cur.unpersist()
-            counts = {
-                "inserted": int(c["inserted"]),
-                "updated": int(c["updated"]),
-                "unchanged_target": int(target_keys - c["updated"]),
-            }
+            if with_counts:
+                counts = _merge_counts(latest, current, key, version, spark.read.parquet(path).count() if exists else 0)
             merged = latest_per_key(current.unionByName(latest), key, version)
             merged.write.mode("overwrite").partitionBy(BUCKET).parquet(stage)
         finally:
@@ -97,3 +89,18 @@ def upsert(
     staged = spark.read.parquet(stage)
     staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(path)
     return counts
+
+
+def _merge_counts(latest: DataFrame, current: DataFrame, key: list[str], version: str, target_keys: int) -> dict[str, int]:
+    joined = latest.select(*key, F.col(version).alias("_new")).join(
+        current.select(*key, F.col(version).alias("_old")), key, "left"
+    )
+    c = joined.agg(
+        F.count_if(F.col("_old").isNull()).alias("inserted"),
+        F.count_if(F.col("_old").isNotNull() & (F.col("_new") > F.col("_old"))).alias("updated"),
+    ).first()
+    return {
+        "inserted": int(c["inserted"]),
+        "updated": int(c["updated"]),
+        "unchanged_target": int(target_keys - c["updated"]),
+    }

@@ -67,7 +67,7 @@ def stream_note_ingest(
     def merge(batch: DataFrame, batch_id: int) -> None:
         keyed_table.upsert(
             spark, batch.select(*NOTE_COLUMNS), target, NOTE_KEY_COLUMNS, NOTE_VERSION,
-            num_buckets=num_buckets, batch_id=batch_id,
+            num_buckets=num_buckets, batch_id=batch_id, with_counts=False,
         )
 
     writer = notes.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
@@ -141,7 +141,7 @@ def stream_admission_term_counts(
     def merge(batch: DataFrame, batch_id: int) -> None:
         keyed_table.upsert(
             spark, batch.withColumn("_batch", F.lit(int(batch_id))), target, TERM_KEY, "_batch",
-            num_buckets=num_buckets, batch_id=batch_id,
+            num_buckets=num_buckets, batch_id=batch_id, with_counts=False,
         )
 
     writer = totals.writeStream.outputMode("update").foreachBatch(merge).option("checkpointLocation", checkpoint)
