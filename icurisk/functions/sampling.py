@@ -29,5 +29,5 @@ def unit_draw(salt: str, key: ColumnOrName, seed: int = DEFAULT_SEED) -> Column:
 
 
 def unit_draw_sql(salt: str, key: str, seed: int = DEFAULT_SEED) -> str:
-    """The same draw as DuckDB SQL text, for reference queries."""
+    """The same draw as DuckDB SQL text, for expected-result queries in tests."""
     return f"(('0x' || substr(md5('{salt}:{seed}:' || CAST({key} AS VARCHAR)), 1, 8))::BIGINT / 4294967296.0)"

@@ -247,7 +247,7 @@ def roc_auc_binned(scored: DataFrame, score: str = "score", label: str = "label"
     return _auc_from_groups(per_bin, "_below")
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- expected results as DuckDB SQL
 
 
 BASELINE_VECTORS_SQL = f"""

@@ -121,7 +121,7 @@ def baseline_cohort(severity: DataFrame, patients: DataFrame, min_age: float = 1
     )
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- expected results as DuckDB SQL
 # Each constant states what the operator of the same name returns, over views named after
 # the clinical tables, with the standard horizon of 24 hours.
 

@@ -101,7 +101,7 @@ def validate_clinical_tables(
     return out
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- expected results as DuckDB SQL
 
 CURATE_NOTES_SQL = """
 SELECT row_id, subject_id, hadm_id, chartdate, charttime, storetime, category, description, text

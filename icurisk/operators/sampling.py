@@ -83,7 +83,7 @@ def cohort_class_counts(labelled: DataFrame, key: str = "hadm_id", train: float
     return overall.unionByName(per_side)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- expected results as DuckDB SQL
 
 EVENT_LABEL_SQL = """
 SELECT hadm_id, subject_id, CASE WHEN deathtime IS NULL THEN 0.0 ELSE 1.0 END AS label FROM admissions

@@ -172,7 +172,7 @@ def corpus_term_counts(notes: DataFrame) -> DataFrame:
     )
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- expected results as DuckDB SQL
 # Notes are admission notes, each row its own note (``k`` numbers the rows).
 
 _SCORING_SQL = "list_transform(regexp_extract_all(coalesce(text, ''), '[a-zA-Z]{2,}'), lambda x: lower(x))"

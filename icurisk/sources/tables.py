@@ -162,7 +162,7 @@ def read_stopwords_text(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).select(F.col("value").alias("term")).distinct()
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- expected results as DuckDB SQL
 
 SCAN_CLINICAL_TABLE_SQL = """
 SELECT row_id, subject_id, hadm_id, chartdate, charttime, storetime, category, description, text FROM noteevents

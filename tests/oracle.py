@@ -1,4 +1,4 @@
-"""Compare a Spark result with DuckDB reference SQL as multisets of rows."""
+"""Compare a Spark result with DuckDB SQL stating the expected result as multisets of rows."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Each job against its DuckDB reference SQL, over the clinical tables and the odd tables."""
+"""Each job against its DuckDB SQL stating the expected result, over the clinical tables and the odd tables."""
 
 import os
 
@@ -65,7 +65,7 @@ def _dirs():
 
 @pytest.mark.parametrize("tables_dir", _dirs(), ids=os.path.basename)
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, name, tables_dir):
+def test_matches_expected_sql(spark, name, tables_dir):
     got = oracle.rows_of_spark(getattr(jobs, name)(spark, tables_dir))
     want = oracle.rows_of_duck(oracle.duck(tables_dir), CASES[name])
     assert got == want, oracle.diff(got, want)
