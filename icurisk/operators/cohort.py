@@ -70,13 +70,14 @@ def window_cutoffs(stays: DataFrame, hours: int = 24) -> DataFrame:
     )
 
 
-def notes_in_window(notes: DataFrame, stays: DataFrame, hours: int = 24) -> DataFrame:
+def notes_in_window(notes: DataFrame, stays: DataFrame, hours: int = 24, cutoffs: DataFrame | None = None) -> DataFrame:
     """Notes charted before hour H of the first ICU stay, for first stays lasting beyond H.
 
     Each qualifying note row appears once however many tied first stays match it.  A
-    ``note_key`` column on ``notes`` is carried through.
+    ``note_key`` column on ``notes`` is carried through.  ``cutoffs`` may hold a
+    precomputed :func:`window_cutoffs` table for the same stays and horizon.
     """
-    cut = window_cutoffs(stays, hours)
+    cut = window_cutoffs(stays, hours) if cutoffs is None else cutoffs
     return (
         notes.filter(F.col("hadm_id").isNotNull() & F.col("charttime").isNotNull())
         .join(cut, "hadm_id")

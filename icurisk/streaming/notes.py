@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from icurisk.functions.text import scoring_tokens
-from icurisk.operators.cohort import notes_in_window
+from icurisk.operators.cohort import notes_in_window, window_cutoffs
 from icurisk.operators.curation import NOTE_KEY_COLUMNS, NOTE_VERSION
 from icurisk.sources import keyed_table
+from icurisk.session import ensure_checkpoint_dir
 from icurisk.sources.tables import NOTE_COLUMNS, SCHEMAS
 
 TERM_KEY = ["hadm_id", "term"]
@@ -84,10 +85,13 @@ def stream_notes_in_window(
 ):
     """Append arriving notes charted before hour H of their first ICU stay to ``sink``.
 
-    ``stays`` is a static table; the stream-static join needs no state, and the file sink
-    commits each batch exactly once.
+    ``stays`` is a static table: its per-admission cutoffs are computed once and
+    checkpointed before the stream starts, so micro-batches only join against them.  The
+    stream-static join needs no state, and the file sink commits each batch exactly once.
     """
-    windowed = notes_in_window(notes, stays, hours)
+    ensure_checkpoint_dir(notes.sparkSession)
+    cutoffs = window_cutoffs(stays, hours).checkpoint(eager=True)
+    windowed = notes_in_window(notes, stays, hours, cutoffs=cutoffs)
     writer = windowed.writeStream.format("parquet").option("checkpointLocation", checkpoint).option("path", sink)
     return _run(writer.outputMode("append"), available_now)
 
