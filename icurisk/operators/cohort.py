@@ -86,6 +86,52 @@ def notes_in_window(notes: DataFrame, stays: DataFrame, hours: int = 24, cutoffs
     )
 
 
+def horizon_cutoffs(stays: DataFrame, hours: list[int]) -> DataFrame:
+    """Per admission, the :func:`window_cutoffs` value of each horizon (``_cut_<H>``, null
+    when no first stay of the admission lasts beyond H)."""
+    fs = first_stay(stays)
+    return fs.groupBy("hadm_id").agg(
+        *[
+            F.max(F.when(hours_after("intime", h) < F.col("outtime"), hours_after("intime", h))).alias(f"_cut_{h}")
+            for h in hours
+        ]
+    )
+
+
+def horizon_window_counts(notes: DataFrame, stays: DataFrame, admissions: DataFrame, hours: list[int]) -> DataFrame:
+    """Size of the notes window for several horizons in one pass over the notes.
+
+    Notes are joined once to per-admission cutoffs for every horizon and counted per
+    admission (map-side), so the note table is scanned once however many horizons are
+    asked for.  One row per horizon: ``hours, notes, admissions, dead_admissions``.
+    """
+    cut = horizon_cutoffs(stays, hours)
+    timed = notes.filter(F.col("hadm_id").isNotNull() & F.col("charttime").isNotNull()).select("hadm_id", "charttime")
+    per_adm = timed.join(cut, "hadm_id").groupBy("hadm_id").agg(
+        *[F.count_if(F.col("charttime") < F.col(f"_cut_{h}")).alias(f"_n_{h}") for h in hours]
+    )
+    deaths = admissions.select("hadm_id", F.col("deathtime").isNotNull().alias("_dead"))
+    flagged = per_adm.join(deaths, "hadm_id", "left")
+    dead = F.coalesce(F.col("_dead"), F.lit(False))
+    totals = flagged.agg(
+        *[F.coalesce(F.sum(f"_n_{h}"), F.lit(0)).cast("bigint").alias(f"_notes_{h}") for h in hours],
+        *[F.count_if(F.col(f"_n_{h}") > 0).alias(f"_adm_{h}") for h in hours],
+        *[F.count_if((F.col(f"_n_{h}") > 0) & dead).alias(f"_dead_{h}") for h in hours],
+    )
+    rows = F.array(
+        *[
+            F.struct(
+                F.lit(int(h)).alias("hours"),
+                F.col(f"_notes_{h}").alias("notes"),
+                F.col(f"_adm_{h}").alias("admissions"),
+                F.col(f"_dead_{h}").alias("dead_admissions"),
+            )
+            for h in hours
+        ]
+    )
+    return totals.select(F.inline(rows))
+
+
 def severity_with_demographics(severity: DataFrame, patients: DataFrame) -> DataFrame:
     """Scored stays with the patient's gender, birth and death dates (inner join)."""
     p = patients.select("subject_id", "gender", "dob", "dod")

@@ -134,20 +134,9 @@ def join_feature_sets(spark: SparkSession, d: str) -> DataFrame:
 
 
 def horizon_window_counts(spark: SparkSession, d: str) -> DataFrame:
-    notes, stays = _t(spark, d, "noteevents"), _t(spark, d, "icustays")
-    deaths = _t(spark, d, "admissions").select("hadm_id", F.col("deathtime").isNotNull().alias("_dead"))
-    out = None
-    for h in SWEEP_HOURS:
-        w = cohort.notes_in_window(notes, stays, h)
-        per_adm = w.groupBy("hadm_id").agg(F.count(F.lit(1)).alias("_n")).join(deaths, "hadm_id", "left")
-        row = per_adm.agg(
-            F.lit(h).alias("hours"),
-            F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("notes"),
-            F.count(F.lit(1)).alias("admissions"),
-            F.count_if(F.coalesce(F.col("_dead"), F.lit(False))).alias("dead_admissions"),
-        )
-        out = row if out is None else out.unionByName(row)
-    return out
+    return cohort.horizon_window_counts(
+        _t(spark, d, "noteevents"), _t(spark, d, "icustays"), _t(spark, d, "admissions"), list(SWEEP_HOURS)
+    )
 
 
 def cohort_class_counts(spark: SparkSession, d: str) -> DataFrame:

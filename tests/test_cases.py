@@ -252,3 +252,16 @@ def test_split_is_disjoint_and_complete(spark):
     assert sides.count() == reb.count()
     assert set(r.split for r in sides.select("split").distinct().collect()) == {"train", "test"}
     assert math.isclose(sides.filter("split = 'train'").count() / sides.count(), 0.7, abs_tol=0.05)
+
+
+def test_horizon_window_counts_in_one_pass(spark, stays, window_notes):
+    adm = spark.createDataFrame(
+        [(10, 1, T(2020, 1, 3)), (20, 2, None), (30, 3, None), (31, 3, T(2020, 2, 4))],
+        "hadm_id bigint, subject_id bigint, deathtime timestamp_ntz",
+    )
+    rows = {r.hours: r for r in cohort.horizon_window_counts(window_notes, stays, adm, [6, 24, 48]).collect()}
+    for h in (6, 24, 48):
+        w = cohort.notes_in_window(window_notes, stays, h)
+        assert rows[h].notes == w.count()
+        assert rows[h].admissions == w.select("hadm_id").distinct().count()
+    assert (rows[24].notes, rows[24].admissions, rows[24].dead_admissions) == (3, 2, 2)
