@@ -46,3 +46,10 @@ def test_stopwords_taken_verbatim(spark):
     # Made up for the test: a dirty stop-word list.
     sw = spark.createDataFrame([("the",), ("The",), (" with",), ("the",), ("",), (None,)], "term string")
     assert sorted(r.term for r in tables.read_stopwords(sw).collect()) == ["", " with", "The", "the"]
+
+
+def test_stopwords_from_text_file(spark, scratch):
+    path = os.path.join(scratch, "stopwords.txt")
+    with open(path, "w") as f:
+        f.write("the\nThe\n with\nthe\nand\n")
+    assert sorted(r.term for r in tables.read_stopwords_text(spark, path).collect()) == [" with", "The", "and", "the"]
