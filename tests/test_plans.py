@@ -29,3 +29,9 @@ def test_note_scan_reads_only_needed_columns(spark, data_dir):
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]
     assert "ReadSchema: struct<hadm_id:bigint>" in scan
     assert "PushedFilters: [IsNotNull(hadm_id)]" in scan
+
+
+def test_horizon_counts_scan_notes_once(spark, data_dir):
+    plan = _plan(jobs.horizon_window_counts(spark, os.path.join(data_dir, "sf0.001")))
+    scans = [line for line in plan.splitlines() if "FileScan parquet" in line and "noteevents" in line]
+    assert len(scans) == 1
