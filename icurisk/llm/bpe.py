@@ -169,8 +169,7 @@ def decode(encoded: DataFrame, ranks_path: str, id_col: str = "doc_id", ids_col:
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
         tokens, lists = _decoder(name), batch.column(1)
-        flat = lists.values.to_numpy(zero_copy_only=False)
-        ends = lists.offsets.to_numpy()
+        flat, ends = lists.values.to_numpy(zero_copy_only=False), lists.offsets.to_numpy()
         texts = [b"".join(map(tokens.__getitem__, flat[a:b].tolist())) for a, b in zip(ends, ends[1:])]
         return pa.RecordBatch.from_arrays([batch.column(0), lists, pa.array(texts, pa.binary())], ["id", "ids", "bytes"])
 

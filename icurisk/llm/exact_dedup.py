@@ -1,6 +1,6 @@
 """Exact deduplication that no group of copies can overload.
 
-Copies are combined in three steps: within each Arrow batch, then per digest and salt, then
+Copies are combined in three steps: within each slice of a thousand rows, then per digest and salt, then
 per digest over all salts.  A group of copies, however large, reaches the second step with one
 row per batch and the last with one row per salt.  Every step compares whole contents, not
 only their digests; contents travel compressed.

@@ -27,6 +27,7 @@ def held_out(id_col: str) -> Column:
     return F.coalesce(F.crc32(F.col(id_col).cast("string").cast("binary")) % 3 == 1, F.lit(False))
 
 
+ROWS_AT_ONCE = 1000
 _shipped: set[str] = set()
 
 
@@ -46,10 +47,10 @@ def map_stream(df: DataFrame, fn: Callable[[Iterator[pa.RecordBatch]], Iterator[
 
 
 def map_batches(df: DataFrame, fn: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str | StructType) -> DataFrame:
-    """Apply ``fn`` to each Arrow batch by itself; memory is bounded by one batch."""
+    """Apply ``fn`` to slices of at most ``ROWS_AT_ONCE`` rows, each by itself, which bounds memory."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (fn(batch) for batch in batches)
+        return (fn(batch.slice(at, ROWS_AT_ONCE)) for batch in batches for at in range(0, batch.num_rows, ROWS_AT_ONCE))
 
     return map_stream(df, run, schema)
 

@@ -60,12 +60,16 @@ def ngram_bins(text: str) -> np.ndarray:
 def _fit(languages: list[str], presence: np.ndarray, landmarks: int, ridge: float) -> LanguageModel:
     """One-versus-rest kernel ridge regression on Nystroem features; ``presence``: rows of 0/1 n-gram bins."""
     names = sorted(set(languages))
-    unit = presence / np.sqrt(presence.sum(axis=1, keepdims=True))
-    marks = unit[np.linspace(0, len(unit) - 1, min(landmarks, len(unit))).astype(int)]
+
+    def unit(rows: np.ndarray) -> np.ndarray:
+        return rows / np.sqrt(rows.sum(axis=1, keepdims=True, dtype=np.float32))
+
+    marks = unit(presence[np.linspace(0, len(presence) - 1, min(landmarks, len(presence))).astype(int)])
     values, vectors = np.linalg.eigh((marks @ marks.T).astype(np.float64))
     kept = values > 1e-6 * values[-1]
     project = vectors[:, kept] / np.sqrt(values[kept])
-    features = (unit @ marks.T) @ project
+    kernel = np.concatenate([unit(presence[at:at + BLOCK]) @ marks.T for at in range(0, len(presence), BLOCK)])
+    features = kernel @ project
     features = np.hstack((features, np.ones((len(features), 1))))
     target = np.where(np.array(languages)[:, None] == np.array(names)[None, :], 1.0, -1.0)
     gram = features.T @ features + ridge * np.eye(features.shape[1])
@@ -111,7 +115,7 @@ def train(
             kept.append(row)
     if not kept:
         return LanguageModel((), np.zeros((BINS + 1, 0), dtype=np.float32))
-    presence = np.stack([np.unpackbits(np.frombuffer(r["bits"], dtype=np.uint8)) for r in kept]).astype(np.float32)
+    presence = np.stack([np.unpackbits(np.frombuffer(r["bits"], dtype=np.uint8)) for r in kept])
     return _fit([r["lang"] for r in kept], presence, landmarks, ridge)
 
 
