@@ -7,12 +7,14 @@ estimator boundary.  The SVM is unscaled and has no intercept.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
+from pyspark import StorageLevel
 from pyspark.ml.classification import LinearSVC
 from pyspark.ml.feature import Bucketizer
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from icurisk.functions.sampling import unit_draw_sql
@@ -88,10 +90,6 @@ def dot(features: Column | str, weights: list[float]) -> Column:
     return F.aggregate(F.zip_with(x, w, lambda a, b: a * b), F.lit(0.0), lambda acc, v: acc + v)
 
 
-def _weights_sql(weights: list[float]) -> str:
-    return "array(" + ", ".join(f"{float(v)!r}D" for v in weights) + ")"
-
-
 def train_svm_sgd(
     train: DataFrame,
     features: str = "features",
@@ -100,7 +98,7 @@ def train_svm_sgd(
     step: float = 1.0,
     reg_param: float = DEFAULT_REG_PARAM,
     convergence_tol: float = 0.001,
-    rows_per_partition: int = 1_000_000,
+    rows_per_partition: int = 100_000,
 ) -> list[float]:
     """Linear SVM by full-batch subgradient descent with a ``step / sqrt(t)`` schedule.
 
@@ -111,8 +109,9 @@ def train_svm_sgd(
     starting from zero, stopping after step t >= 2 once
     ``|w_t - w_(t-1)| < tol * max(|w_t|, 1)``.  Returns the weights.
 
-    The training rows are persisted once, in about ``m / rows_per_partition`` partitions,
-    since every iteration rescans them and per-task overhead dominates small sets.
+    The training rows are stacked once into one NumPy matrix per partition of about
+    ``rows_per_partition`` rows and cached, so an iteration is a matrix product per partition
+    and a tree sum of gradients.  Rows with missing features are not allowed.
     """
     rows = train.select(F.col(features).alias("x"), (F.col(label).cast("double") * 2.0 - 1.0).alias("y"))
     stats = rows.agg(F.count(F.lit(1)).alias("m"), F.max(F.size("x")).alias("d")).first()
@@ -120,18 +119,24 @@ def train_svm_sgd(
     w = np.zeros(d)
     if m == 0 or d == 0:
         return w.tolist()
+
+    def stack(part: Iterator[Row]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        held = [(r["x"], r["y"]) for r in part]
+        if held:
+            yield np.array([x for x, _ in held], dtype=float), np.array([y for _, y in held], dtype=float)
+
     # A reliable checkpoint cuts the lineage, so each iteration's tasks stay small.
     ensure_checkpoint_dir(train.sparkSession)
-    data = rows.coalesce(max(1, math.ceil(m / rows_per_partition))).checkpoint(eager=True).persist()
-    gradient_sums = [f"sum(c * x[{j}]) AS g{j}" for j in range(d)]
+    data = rows.repartition(math.ceil(m / rows_per_partition)).checkpoint(eager=True).rdd.mapPartitions(stack)
+    data.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         for t in range(1, iterations + 1):
-            margin = f"aggregate(zip_with(x, {_weights_sql(w.tolist())}, (a, b) -> a * b), 0D, (s, v) -> s + v)"
-            # collect() of the one-row aggregate: .first() would add a limit stage per iteration
-            row = data.selectExpr(f"CASE WHEN y * {margin} < 1 THEN y ELSE 0D END AS c", "x").selectExpr(
-                *gradient_sums
-            ).collect()[0]
-            grad = np.array([row[j] or 0.0 for j in range(d)]) / m
+
+            def gradient(block: tuple[np.ndarray, np.ndarray], w: np.ndarray = w) -> np.ndarray:
+                x, y = block
+                return np.where(y * (x @ w) < 1.0, y, 0.0) @ x
+
+            grad = data.map(gradient).treeReduce(np.add) / m
             rate = step / math.sqrt(t)
             w_next = w * (1.0 - rate * reg_param) + rate * grad
             converged = t >= 2 and np.linalg.norm(w_next - w) < convergence_tol * max(np.linalg.norm(w_next), 1.0)

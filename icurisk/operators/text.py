@@ -21,8 +21,6 @@ from icurisk.functions.text import counting_tokens, scoring_tokens
 from icurisk.operators.ordering import dense_positions
 
 NOTE_KEY = "note_key"
-# Stop-word lists are broadcast to every task only when at most this many terms.
-MAX_BROADCAST_STOPWORDS = 1_000_000
 
 
 def with_note_key(notes: DataFrame) -> DataFrame:
@@ -81,17 +79,9 @@ def group_doc_frequency(notes: DataFrame, group: str = "hadm_id") -> DataFrame:
     return admission_term_stats(notes, group=group).select(group, "term", "df")
 
 
-def stopword_side(stopwords: DataFrame) -> DataFrame:
-    """Distinct stop words, broadcast when the list is within the broadcast limit."""
-    terms = stopwords.select("term").filter(F.col("term").isNotNull()).distinct()
-    if terms.count() <= MAX_BROADCAST_STOPWORDS:
-        return F.broadcast(terms)
-    return terms
-
-
 def remove_stopwords(terms: DataFrame, stopwords: DataFrame) -> DataFrame:
     """Rows of ``terms`` whose ``term`` is not a stop word (exact, case-sensitive match)."""
-    return terms.join(stopword_side(stopwords), "term", "left_anti")
+    return terms.join(stopwords.select("term").distinct(), "term", "left_anti")
 
 
 def candidate_terms(notes: DataFrame, stopwords: DataFrame) -> DataFrame:

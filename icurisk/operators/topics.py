@@ -119,18 +119,6 @@ def describe_topics(matrix: DataFrame, vocabulary: DataFrame, n: int = 25) -> Da
     )
 
 
-def stand_in_matrix(vocabulary: DataFrame, k: int) -> DataFrame:
-    """A formula-defined matrix ``W[t][j] = 1 + (t * (j + 1)) mod 7`` over the vocabulary ids.
-
-    Useful for checking projection and pooling without fitting a model.
-    """
-    j = F.sequence(F.lit(0), F.lit(k - 1))
-    return vocabulary.select(
-        "term_id",
-        F.transform(j, lambda x: (F.lit(1) + (F.col("term_id") * (x + 1)) % 7).cast("double")).alias("weights"),
-    )
-
-
 def _scaled_sum(counts: DataFrame, matrix: DataFrame, keys: list[str], count_col: str) -> DataFrame:
     """``sum_t count(t) * W[t]`` per ``keys``, on the JVM (ML summarizer over vectors)."""
     joined = counts.join(matrix, "term_id")

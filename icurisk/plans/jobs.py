@@ -47,6 +47,21 @@ def _out(spark: SparkSession, job: str, d: str, *parts: str) -> str:
     return output_path(spark, job, tag, *parts)
 
 
+def _state(spark: SparkSession, d: str, *names: str) -> str:
+    """A short name for the present content of tables: their files' names, sizes and change times.
+
+    Saved progress is kept under it, so a replaced table is never answered from old results.
+    """
+    path_class = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    seen = []
+    for name in names:
+        path = path_class(table_path(d, name))
+        fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        for status in fs.listStatus(path) if fs.exists(path) else []:
+            seen.append(f"{name} {status.getPath().getName()} {status.getLen()} {status.getModificationTime()}")
+    return "state-" + hashlib.md5("\n".join(sorted(seen)).encode()).hexdigest()[:12]
+
+
 def _t(spark: SparkSession, d: str, name: str) -> DataFrame:
     return load(spark, d, name)
 
@@ -376,7 +391,7 @@ def write_report(spark: SparkSession, d: str) -> DataFrame:
 
 def horizon_sweep(spark: SparkSession, d: str) -> DataFrame:
     """Notes experiment at 6, 12, 24 and 48 hours; finished horizons are skipped on restart."""
-    root = _out(spark, "horizon_sweep", d)
+    root = _out(spark, "horizon_sweep", d, _state(spark, d, "patients", "admissions", "icustays", "severity", "noteevents", "stopwords"))
     done_root = posixpath.join(root, "done")
     for h in SWEEP_HOURS:
         done = posixpath.join(done_root, f"hours={h}")
@@ -472,7 +487,8 @@ def validate_clinical_tables(spark: SparkSession, d: str) -> DataFrame:
 
 
 def _stream_dirs(spark: SparkSession, job: str, d: str) -> tuple[str, str]:
-    return _out(spark, job, d, "table"), _out(spark, job, d, "checkpoint")
+    state = _state(spark, d, "noteevents", "icustays")
+    return _out(spark, job, d, state, "table"), _out(spark, job, d, state, "checkpoint")
 
 
 def stream_note_ingest(spark: SparkSession, d: str) -> DataFrame:

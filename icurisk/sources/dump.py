@@ -36,6 +36,8 @@ def reassemble_records(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES)
     keeps further pipes).  A line whose previous line ends in ``+`` continues the record
     and contributes what follows its seventh ``|``.  Text lines lose blanks and the marker
     and are joined with one space.  Header, separator, footer and empty lines are dropped.
+    A damaged first line with fewer cells is filled up with empty ones; a continued line with
+    fewer cells adds no text.
     """
     base = lines.select("dump_file", "line_no", "line")
     ends_plus = F.rtrim(F.col("line")).endswith("+")
@@ -49,8 +51,8 @@ def reassemble_records(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES)
         base.filter(is_record)
         .join(prev, ["dump_file", "line_no"], "left")
         .withColumn("_start", ~F.coalesce(F.col("_prev_plus"), F.lit(False)))
-        .withColumn("_cells", F.transform(F.split("line", r"\|", CELLS), lambda c: F.trim(c)))
-        .withColumn("_t", F.element_at(F.split("line", r"\|", CELLS), CELLS))
+        .withColumn("_cells", F.transform(F.slice(F.concat(F.split("line", r"\|", CELLS), F.array_repeat(F.lit(""), CELLS)), 1, CELLS), lambda c: F.trim(c)))
+        .withColumn("_t", F.try_element_at(F.split("line", r"\|", CELLS), F.lit(CELLS)))
         .withColumn("_part", _text_part(F.col("_t")))
         .withColumn("_chunk", F.floor(F.col("line_no") / F.lit(int(chunk_lines))))
     )
@@ -70,15 +72,12 @@ def reassemble_records(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES)
         F.first(F.when(F.col("_start"), F.col("_cells")), ignorenulls=True).alias("_first_cells"),
         F.array_join(F.transform(parts, lambda p: p["_part"]), " ").alias("_text"),
     )
-    head = F.slice(F.col("_first_cells"), 1, TEXT_CELL)
-    cells = F.when(F.size("_first_cells") >= CELLS, F.concat(head, F.array(F.col("_text")))).otherwise(
-        F.col("_first_cells")
-    )
+    cells = F.concat(F.slice(F.col("_first_cells"), 1, TEXT_CELL), F.array(F.col("_text")))
     return grouped.select("dump_file", F.col("_record").alias("line_no"), cells.alias("cells"))
 
 
 def _cell(i: int):
-    c = F.element_at(F.col("cells"), i)
+    c = F.try_element_at(F.col("cells"), F.lit(i))
     return F.when(c != "", c)
 
 

@@ -4,8 +4,9 @@ Rows live under ``bucket=<pmod(xxhash64(key), B)>`` partitions.  An upsert reads
 buckets its updates fall in (partition pruning), merges them, writes the merged buckets
 to a staging folder beside the table, then swaps them in with a dynamic partition
 overwrite.  The staging folder is complete before the table changes, so re-running a
-publish after a failure restores every touched bucket; for streaming micro-batches the
-staging folder is named by batch id and a replayed batch only re-publishes it.
+publish after a failure restores every touched bucket.  A streaming micro-batch names its
+own staging folder inside the stream's checkpoint, so a replayed batch only re-publishes it
+and batches of different streams never mix.
 """
 
 from __future__ import annotations
@@ -45,9 +46,9 @@ def read_keyed(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).drop(BUCKET)
 
 
-def staging_path(path: str, batch_id: int | None) -> str:
-    tag = "current" if batch_id is None else f"batch={int(batch_id)}"
-    return f"{path.rstrip('/')}_staging/{tag}"
+def batch_written(spark: SparkSession, staging: str) -> bool:
+    """Whether a streaming batch has completed its staging folder before."""
+    return _fs_exists(spark, staging + "/_SUCCESS")
 
 
 def upsert(
@@ -57,7 +58,7 @@ def upsert(
     key: list[str],
     version: str,
     num_buckets: int = DEFAULT_BUCKETS,
-    batch_id: int | None = None,
+    staging: str | None = None,
     with_counts: bool = True,
 ) -> dict[str, int] | None:
     """Merge ``updates`` into the keyed table at ``path``: per key the greatest ``version`` wins.
@@ -65,12 +66,11 @@ def upsert(
     With ``with_counts`` returns ``inserted`` (new keys), ``updated`` (keys replaced by a
     later version) and ``unchanged_target`` (existing keys left as they were); counting
     the untouched keys scans the whole table, so streaming batches skip it.  Returns
-    ``None`` without counts, or when a completed staging folder of ``batch_id`` was only
-    re-published.
+    ``None`` without counts, or when a completed ``staging`` folder was only re-published.
     """
-    stage = staging_path(path, batch_id)
+    stage = staging or f"{path.rstrip('/')}_staging/current"
     counts = None
-    if batch_id is None or not _fs_exists(spark, stage + "/_SUCCESS"):
+    if staging is None or not batch_written(spark, staging):
         latest = latest_per_key(updates, key, version).withColumn(BUCKET, bucket_of(key, num_buckets)).persist()
         try:
             touched = [r[BUCKET] for r in latest.select(BUCKET).distinct().collect()]

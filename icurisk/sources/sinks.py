@@ -13,8 +13,12 @@ from pyspark.sql import functions as F
 
 
 def topic_lines(described: DataFrame) -> DataFrame:
-    """One line per topic: ``term weight`` pairs in rank order, all separated by one space."""
-    pair = F.concat_ws(" ", F.col("term"), F.col("weight").cast("string"))
+    """One line per topic: ``term weight`` pairs in rank order, all separated by one space.
+
+    Weights are plain decimals with up to twelve places, never in scientific notation.
+    """
+    weight = F.regexp_replace(F.format_string("%.12f", F.col("weight").cast("double")), r"\.?0+$", "")
+    pair = F.concat_ws(" ", F.col("term"), weight)
     ranked = F.array_sort(F.collect_list(F.struct("rank", pair.alias("pair"))))
     return described.groupBy("topic").agg(
         F.array_join(F.transform(ranked, lambda p: p["pair"]), " ").alias("line")

@@ -50,6 +50,10 @@ def _run(writer, available_now: bool):
     return query
 
 
+def _staging(checkpoint: str, batch_id: int) -> str:
+    return f"{checkpoint.rstrip('/')}/upserts/batch={int(batch_id)}"
+
+
 def stream_note_ingest(
     notes: DataFrame,
     target: str,
@@ -68,7 +72,7 @@ def stream_note_ingest(
     def merge(batch: DataFrame, batch_id: int) -> None:
         keyed_table.upsert(
             spark, batch.select(*NOTE_COLUMNS), target, NOTE_KEY_COLUMNS, NOTE_VERSION,
-            num_buckets=num_buckets, batch_id=batch_id, with_counts=False,
+            num_buckets=num_buckets, staging=_staging(checkpoint, batch_id), with_counts=False,
         )
 
     writer = notes.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
@@ -137,15 +141,19 @@ def stream_admission_term_counts(
     """Maintain running per-admission term totals across batches and restarts.
 
     A streaming aggregation holds the totals in checkpointed state; each batch's changed
-    totals replace their rows in the keyed table at ``target``.
+    totals replace their rows in the keyed table at ``target``.  A new checkpoint starts its
+    totals from nothing, so it refuses a ``target`` that another one has filled.
     """
     spark = notes.sparkSession
     totals = running_term_totals(notes)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
+        staging = _staging(checkpoint, batch_id)
+        if batch_id == 0 and not keyed_table.batch_written(spark, staging) and keyed_table.table_exists(spark, target):
+            raise ValueError(f"{target} holds the totals of another checkpoint")
         keyed_table.upsert(
             spark, batch.withColumn("_batch", F.lit(int(batch_id))), target, TERM_KEY, "_batch",
-            num_buckets=num_buckets, batch_id=batch_id, with_counts=False,
+            num_buckets=num_buckets, staging=staging, with_counts=False,
         )
 
     writer = totals.writeStream.outputMode("update").foreachBatch(merge).option("checkpointLocation", checkpoint)

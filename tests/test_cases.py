@@ -2,13 +2,15 @@
 
 import datetime as dt
 import math
+import os
 
 import pytest
 from pyspark.sql import functions as F
 
 from icurisk.functions.clinical import age_at, encode_gender
 from icurisk.operators import classify, cohort, text, topics
-from icurisk.sources import dump
+from icurisk.plans import jobs
+from icurisk.sources import dump, sinks
 
 T = dt.datetime
 
@@ -265,3 +267,25 @@ def test_horizon_window_counts_in_one_pass(spark, stays, window_notes):
         assert rows[h].notes == w.count()
         assert rows[h].admissions == w.select("hadm_id").distinct().count()
     assert (rows[24].notes, rows[24].admissions, rows[24].dead_admissions) == (3, 2, 2)
+
+
+def test_damaged_export_lines_keep_every_record(spark):
+    """The export lines are made up; line 3 lacks cells, line 5 continues line 4 but lacks cells too."""
+    lines = ["a | b", "---+---", "1 | 2 | 2034-01-02 00:00:00", "3 | 4 | x | | d | ECG | | first+", "short", "5 | 6 | | | | | | last"]
+    frame = spark.createDataFrame([("f", i + 1, line) for i, line in enumerate(lines)], "dump_file string, line_no bigint, line string")
+    notes = {r.line_no: r for r in dump.read_note_dump(dump.reassemble_records(frame)).collect()}
+    assert [(n, notes[n].subject_id, notes[n].text) for n in sorted(notes)] == [(3, 1, None), (4, 3, "first"), (6, 5, "last")]
+
+
+def test_small_topic_weights_are_plain_decimals(spark):
+    described = spark.createDataFrame([(0, 1, "pain", 0.25), (0, 2, "rest", 0.0004), (0, 3, "x", 10.0)], "topic int, rank int, term string, weight double")
+    assert sinks.topic_lines(described).first()["line"] == "pain 0.25 rest 0.0004 x 10"
+
+
+def test_saved_progress_follows_the_content_of_the_tables(spark, scratch):
+    path = os.path.join(scratch, "noteevents.parquet")
+    spark.range(3).write.parquet(path)
+    before = jobs._state(spark, scratch, "noteevents")
+    assert jobs._state(spark, scratch, "noteevents") == before
+    spark.range(4).write.mode("overwrite").parquet(path)
+    assert jobs._state(spark, scratch, "noteevents") != before

@@ -101,3 +101,19 @@ def test_keyed_upsert_counts_and_idempotence(spark, scratch):
     again = keyed_table.upsert(spark, batch, path, ["k"], "v", num_buckets=4)
     assert again["inserted"] == 0 and again["updated"] == 0
     assert sorted(tuple(r) for r in keyed_table.read_keyed(spark, path).select("k", "v", "s").collect()) == rows
+
+
+def test_two_streams_feed_one_table_without_loss(spark, arriving, scratch):
+    """Each stream counts its batches from zero; neither may skip the other's."""
+    _, files, _ = arriving
+    target = os.path.join(scratch, "curated")
+    for i, file in enumerate(files[:2]):
+        streams.stream_note_ingest(streams.read_note_stream(spark, file), target, os.path.join(scratch, f"checkpoint{i}"))
+    assert keyed_table.read_keyed(spark, target).count() == spark.read.parquet(*files[:2]).select("row_id").distinct().count()
+
+
+def test_running_totals_refuse_the_table_of_another_stream(spark, arriving, scratch):
+    source, target = arriving[1][0], os.path.join(scratch, "totals")
+    streams.stream_admission_term_counts(streams.read_note_stream(spark, source), target, os.path.join(scratch, "a"))
+    with pytest.raises(Exception, match="another checkpoint"):
+        streams.stream_admission_term_counts(streams.read_note_stream(spark, source), target, os.path.join(scratch, "b"))
