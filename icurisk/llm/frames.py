@@ -28,16 +28,24 @@ def held_out(id_col: str) -> Column:
 
 
 ROWS_AT_ONCE = 1000
+BATCH_CONF = "spark.sql.execution.arrow.maxRecordsPerBatch"
 _shipped: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Send this package to the executors, once per application, so that it need not be installed there."""
+    """Ready the session for Python on the executors, once per application.
+
+    This package goes to them, so that it need not be installed there.  Documents are long rows:
+    Arrow batches hold at most ``ROWS_AT_ONCE`` of them unless the session says otherwise, since
+    the default of ten times as many takes much memory outside the heap.
+    """
     if spark.sparkContext.applicationId not in _shipped:
         package = Path(__file__).resolve().parents[1]
         archive = shutil.make_archive(os.path.join(tempfile.mkdtemp(), package.name), "zip", package.parent, package.name)
         spark.sparkContext.addPyFile(archive)
         _shipped.add(spark.sparkContext.applicationId)
+    if spark.conf.get(BATCH_CONF) == "10000":
+        spark.conf.set(BATCH_CONF, str(ROWS_AT_ONCE))
 
 
 def map_stream(df: DataFrame, fn: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str | StructType) -> DataFrame:
