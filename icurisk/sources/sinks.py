@@ -17,7 +17,7 @@ def topic_lines(described: DataFrame) -> DataFrame:
 
     Weights are plain decimals with up to twelve places, never in scientific notation.
     """
-    weight = F.regexp_replace(F.format_string("%.12f", F.col("weight").cast("double")), r"\.?0+$", "")
+    weight = F.regexp_replace(F.format_string("%.12f", F.col("weight").cast("double")), r"(\.\d+?)0+$", "$1")
     pair = F.concat_ws(" ", F.col("term"), weight)
     ranked = F.array_sort(F.collect_list(F.struct("rank", pair.alias("pair"))))
     return described.groupBy("topic").agg(

@@ -279,7 +279,7 @@ def test_damaged_export_lines_keep_every_record(spark):
 
 def test_small_topic_weights_are_plain_decimals(spark):
     described = spark.createDataFrame([(0, 1, "pain", 0.25), (0, 2, "rest", 0.0004), (0, 3, "x", 10.0)], "topic int, rank int, term string, weight double")
-    assert sinks.topic_lines(described).first()["line"] == "pain 0.25 rest 0.0004 x 10"
+    assert sinks.topic_lines(described).first()["line"] == "pain 0.25 rest 0.0004 x 10.0"
 
 
 def test_saved_progress_follows_the_content_of_the_tables(spark, scratch):
