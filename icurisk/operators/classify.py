@@ -43,10 +43,9 @@ def baseline_vectors(cohort: DataFrame) -> DataFrame:
     )
 
 
-def attach_labels(windowed_notes: DataFrame, labelled: DataFrame) -> DataFrame:
-    """Admissions with windowed notes joined to their labels; ``n_notes`` counts the notes."""
-    counts = windowed_notes.groupBy("hadm_id").agg(F.count(F.lit(1)).alias("n_notes"))
-    return counts.join(labelled.select("hadm_id", "subject_id", "label"), "hadm_id").select(
+def attach_labels(sizes: DataFrame, labelled: DataFrame) -> DataFrame:
+    """Admissions with windowed notes, counted in ``sizes`` as ``(hadm_id, n_notes)``, and their labels."""
+    return sizes.join(labelled.select("hadm_id", "subject_id", "label"), "hadm_id").select(
         "hadm_id", "subject_id", "label", "n_notes"
     )
 
@@ -157,7 +156,11 @@ def train_svm(
     fit_intercept: bool = False,
     standardization: bool = False,
 ) -> list[float]:
-    """Linear SVM minimising mean hinge loss + ``reg_param / 2 * |w|^2`` with ``LinearSVC``."""
+    """Linear SVM minimising mean hinge loss + ``reg_param / 2 * |w|^2`` with ``LinearSVC``.
+
+    With ``fit_intercept`` the intercept follows the weights of the features as one more
+    weight, for :func:`score_margin` over features that end in a constant 1.
+    """
     vec = train.select(array_to_vector(F.col(features)).alias("_vec"), F.col(label).cast("double").alias("_label"))
     model = LinearSVC(
         featuresCol="_vec",
@@ -167,7 +170,8 @@ def train_svm(
         fitIntercept=fit_intercept,
         standardization=standardization,
     ).fit(vec)
-    return [float(v) for v in model.coefficients.toArray()]
+    weights = [float(v) for v in model.coefficients.toArray()]
+    return [*weights, float(model.intercept)] if fit_intercept else weights
 
 
 def hinge_objective(df: DataFrame, weights: list[float], features: str = "features", label: str = "label",

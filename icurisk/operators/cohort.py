@@ -86,6 +86,27 @@ def notes_in_window(notes: DataFrame, stays: DataFrame, hours: int = 24, cutoffs
     )
 
 
+def _charted_counts(notes: DataFrame) -> DataFrame:
+    """Note rows counted per admission and charted time.
+
+    Counting before the cutoffs are joined keeps an admission with very many notes out of
+    any single task: the counts are combined map-side, and only they reach the join.
+    """
+    timed = notes.filter(F.col("hadm_id").isNotNull() & F.col("charttime").isNotNull())
+    return timed.groupBy("hadm_id", "charttime").agg(F.count(F.lit(1)).alias("_n"))
+
+
+def window_sizes(notes: DataFrame, stays: DataFrame, hours: int = 24) -> DataFrame:
+    """How many notes :func:`notes_in_window` finds per admission: ``(hadm_id, n_notes)``."""
+    return (
+        _charted_counts(notes)
+        .join(window_cutoffs(stays, hours), "hadm_id")
+        .filter(F.col("charttime") < F.col("_cutoff"))
+        .groupBy("hadm_id")
+        .agg(F.sum("_n").alias("n_notes"))
+    )
+
+
 def horizon_cutoffs(stays: DataFrame, hours: list[int]) -> DataFrame:
     """Per admission, the :func:`window_cutoffs` value of each horizon (``_cut_<H>``, null
     when no first stay of the admission lasts beyond H)."""
@@ -101,14 +122,13 @@ def horizon_cutoffs(stays: DataFrame, hours: list[int]) -> DataFrame:
 def horizon_window_counts(notes: DataFrame, stays: DataFrame, admissions: DataFrame, hours: list[int]) -> DataFrame:
     """Size of the notes window for several horizons in one pass over the notes.
 
-    Notes are joined once to per-admission cutoffs for every horizon and counted per
-    admission (map-side), so the note table is scanned once however many horizons are
+    Notes are counted per admission and charted time, and the counts joined once to
+    per-admission cutoffs for every horizon, so the note table is scanned once however many horizons are
     asked for.  One row per horizon: ``hours, notes, admissions, dead_admissions``.
     """
     cut = horizon_cutoffs(stays, hours)
-    timed = notes.filter(F.col("hadm_id").isNotNull() & F.col("charttime").isNotNull()).select("hadm_id", "charttime")
-    per_adm = timed.join(cut, "hadm_id").groupBy("hadm_id").agg(
-        *[F.count_if(F.col("charttime") < F.col(f"_cut_{h}")).alias(f"_n_{h}") for h in hours]
+    per_adm = _charted_counts(notes).join(cut, "hadm_id").groupBy("hadm_id").agg(
+        *[F.sum(F.when(F.col("charttime") < F.col(f"_cut_{h}"), F.col("_n"))).alias(f"_n_{h}") for h in hours]
     )
     deaths = admissions.select("hadm_id", F.col("deathtime").isNotNull().alias("_dead"))
     flagged = per_adm.join(deaths, "hadm_id", "left")

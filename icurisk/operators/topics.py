@@ -2,48 +2,51 @@
 
 Topic features are *not* topic proportions: a note's feature j is
 ``sum_t count(t) * W[t, j]`` with ``W`` the unnormalised term-topic matrix of the EM fit
-(expected token counts), so features grow with note length.  The matrix is model-sized
-(vocabulary x k); it is the only model data brought to the driver, and projection joins
-long-form counts to it on ``term_id``.
+(expected token counts), so features grow with note length.  Vocabulary and matrix are
+tables throughout; projection joins long-form counts to the matrix on ``term_id``.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
+import posixpath
+
 from pyspark.ml.clustering import LDA, DistributedLDAModel
-from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from icurisk.functions.text import counting_tokens
 from icurisk.operators.ordering import dense_positions
-from icurisk.operators.text import NOTE_KEY
-from icurisk.session import ensure_checkpoint_dir
+from icurisk.operators.text import NOTE_KEY, count_vectors
+from icurisk.session import ensure_checkpoint_dir, scratch_path
 
 DEFAULT_TOPICS = 35
 DEFAULT_LDA_ITERATIONS = 50
 DEFAULT_SEED = 11
 
 
-def vocabulary_terms(vocabulary: DataFrame) -> list[str]:
-    """Vocabulary terms in ``term_id`` order (model-sized; the count vectorizer needs them)."""
-    rows = vocabulary.select("term_id", "term").orderBy("term_id").collect()
-    return [r["term"] for r in rows]
-
-
 def document_vectors(notes: DataFrame, vocabulary: DataFrame, lowercase: bool = False) -> DataFrame:
-    """One sparse count vector per note row over the vocabulary (keys of ``notes`` and ``vector``).
+    """One sparse count vector per note with vocabulary tokens: ``(note_key, vector)``.
 
-    A note without a vocabulary token gets a zero vector.
+    Notes without such a token have no part in a topic model and get no row.  Vectors are
+    written in the stored form of ML vectors and read back as such, so the vocabulary is
+    joined like any table and never held by the driver.
     """
-    model = CountVectorizerModel.from_vocabulary(vocabulary_terms(vocabulary), inputCol="_tokens", outputCol="vector")
-    keys = [c for c in (NOTE_KEY, "row_id", "hadm_id") if c in notes.columns]
-    tokens = notes.select(*keys, counting_tokens("text", lowercase).alias("_tokens"))
-    return model.transform(tokens).drop("_tokens")
+    spark = notes.sparkSession
+    entry = F.struct(F.col("term_id").cast("int").alias("term_id"), F.col("count").cast("double").alias("count"))
+    per_note = count_vectors(notes, vocabulary, lowercase).groupBy(NOTE_KEY).agg(F.array_sort(F.collect_list(entry)).alias("_entries"))
+    sparse = F.struct(
+        F.lit(0).cast("tinyint").alias("type"),
+        F.lit(vocabulary.count()).cast("int").alias("size"),
+        F.col("_entries.term_id").alias("indices"),
+        F.col("_entries.count").alias("values"),
+    )
+    path = scratch_path(spark, "note-vectors")
+    per_note.select(NOTE_KEY, sparse.alias("vector")).write.parquet(path)
+    schema = T.StructType([T.StructField(NOTE_KEY, T.LongType()), T.StructField("vector", VectorUDT())])
+    return spark.read.schema(schema).parquet(path)
 
 
 def fit_topics(
@@ -72,23 +75,27 @@ def fit_topics(
     return lda.fit(documents.select(features))
 
 
-def topic_matrix(spark: SparkSession, model, vocab_size: int | None = None) -> DataFrame:
-    """The fitted term-topic matrix as rows ``(term_id, weights array<double>)``."""
-    mat = model.topicsMatrix().toArray()
-    if vocab_size is not None:
-        mat = mat[:vocab_size]
-    rows, k = mat.shape
-    weights = pa.FixedSizeListArray.from_arrays(pa.array(mat.astype(np.float64).ravel()), k).cast(
-        pa.list_(pa.float64())
-    )
-    table = pa.table({"term_id": pa.array(np.arange(rows, dtype=np.int32)), "weights": weights})
-    schema = T.StructType(
-        [T.StructField("term_id", T.IntegerType(), True), T.StructField("weights", T.ArrayType(T.DoubleType()), True)]
+def topic_matrix(model: DistributedLDAModel, vocabulary: DataFrame) -> DataFrame:
+    """The fitted term-topic matrix as rows ``(term_id, weights array<double>)``.
+
+    The model is saved by the executors and its term vertices are read back: term ``t`` has
+    the id ``-(t + 1)``, documents have ids from 0 up.  Terms that no note counts have no
+    vertex and get zeros.
+    """
+    spark = vocabulary.sparkSession
+    path = scratch_path(spark, "topic-model")
+    model.save(path)
+    counted = (
+        spark.read.parquet(posixpath.join(path, "oldModel", "data", "topicCounts"))
+        .filter("id < 0")
+        .select((-F.col("id") - 1).cast("int").alias("term_id"), vector_to_array("topicWeights").alias("weights"))
     )
-    # Checkpointed so that later plans read the matrix from the shared folder instead of
-    # carrying it as in-plan local data in every task.
+    every = vocabulary.select(F.col("term_id").cast("int").alias("term_id"))
+    # Checkpointed, since several later steps read the matrix.
     ensure_checkpoint_dir(spark)
-    return spark.createDataFrame(table, schema).checkpoint(eager=True)
+    return every.join(counted, "term_id", "left").select(
+        "term_id", F.coalesce("weights", _zeros(model.getK())).alias("weights")
+    ).checkpoint()
 
 
 def matrix_long(matrix: DataFrame) -> DataFrame:

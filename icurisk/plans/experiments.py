@@ -86,14 +86,15 @@ def baseline_model(severity: DataFrame, patients: DataFrame, iterations: int = 1
 class TopicRun:
     """Everything the notes experiment learns from its windowed notes."""
 
-    features: DataFrame  # (hadm_id, features array<double>), persisted
+    features: DataFrame  # (hadm_id, features array<double>), checkpointed
+    sizes: DataFrame  # (hadm_id, n_notes), checkpointed
     vocabulary: DataFrame  # (term, term_id), persisted
     matrix: DataFrame  # (term_id, weights array<double>)
     notes: DataFrame  # the keyed windowed notes, persisted
 
     def release(self, keep: tuple[str, ...] = ()) -> None:
         """Unpersist the cached frames, except those named in ``keep``."""
-        for name in ("features", "vocabulary", "notes"):
+        for name in ("vocabulary", "notes"):
             if name not in keep:
                 getattr(self, name).unpersist()
 
@@ -112,17 +113,15 @@ def topic_features(
     vector per note.  Matrix: LDA (EM) over those documents.  Features: the mean over an
     admission's notes of ``sum_t count(t) * W[t]``, notes without counted terms included.
     """
-    notes = windowed_notes.select("row_id", "hadm_id", "text").persist()
+    notes = text.admission_notes(windowed_notes).select(text.NOTE_KEY, "row_id", "hadm_id", "text").persist()
     vocabulary = text.build_vocabulary(text.top_terms(text.group_tfidf(notes, stopwords), n)).persist()
-    documents = topics.document_vectors(notes, vocabulary).persist()
-    try:
-        model = topics.fit_topics(documents, k=k, max_iter=lda_iterations, seed=seed)
-    finally:
-        documents.unpersist()
-    matrix = topics.topic_matrix(notes.sparkSession, model)
+    model = topics.fit_topics(topics.document_vectors(notes, vocabulary), k=k, max_iter=lda_iterations, seed=seed)
+    matrix = topics.topic_matrix(model, vocabulary)
     counts = text.admission_term_counts(notes, vocabulary)
-    features = topics.pooled_projection(counts, matrix, text.group_sizes(notes), k).persist()
-    return TopicRun(features=features, vocabulary=vocabulary, matrix=matrix, notes=notes)
+    # Checkpointed while the notes are cached, so that no later step reads the notes again.
+    sizes = text.group_sizes(notes).checkpoint()
+    features = topics.pooled_projection(counts, matrix, sizes, k).checkpoint()
+    return TopicRun(features=features, sizes=sizes, vocabulary=vocabulary, matrix=matrix, notes=notes)
 
 
 @dataclass
@@ -156,9 +155,9 @@ def notes_model(
     that are rebalanced and have windowed notes are modelled, split 70/30 by admission.
     ``dead`` and ``alive`` count the whole table, not just the modelled admissions.
     """
-    windowed = notes_in_window(notes, stays, hours)
+    windowed = notes_in_window(text.admission_notes(notes), stays, hours)
     run = topic_features(windowed, stopwords, k=k, n=n, lda_iterations=lda_iterations)
-    labelled = attach_labels(run.notes, rebalance(admissions))
+    labelled = attach_labels(run.sizes, rebalance(admissions))
     vectors = topic_vectors(labelled, run.features).persist()
     ev = fit_and_evaluate(vectors, "hadm_id", svm_iterations)
     counts = class_counts(admissions).first()
@@ -202,9 +201,9 @@ def combined_model(
     A patient with tied youngest records pairs each modelled admission with every one of
     them, and the scored stay may belong to another admission.  Split by admission.
     """
-    windowed = notes_in_window(notes, stays, hours)
+    windowed = notes_in_window(text.admission_notes(notes), stays, hours)
     run = topic_features(windowed, stopwords, k=k, n=n, lda_iterations=lda_iterations)
-    labelled = attach_labels(run.notes, rebalance(admissions))
+    labelled = attach_labels(run.sizes, rebalance(admissions))
     pairs = join_feature_sets(labelled, baseline_cohort(severity, patients))
     vectors = combined_vectors(pairs, run.features).persist()
     ev = fit_and_evaluate(vectors, "hadm_id", svm_iterations)

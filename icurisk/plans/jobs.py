@@ -72,7 +72,7 @@ def _admission_notes(spark: SparkSession, d: str) -> DataFrame:
 
 
 def _windowed(spark: SparkSession, d: str, hours: int = HOURS) -> DataFrame:
-    return cohort.notes_in_window(_t(spark, d, "noteevents"), _t(spark, d, "icustays"), hours)
+    return cohort.notes_in_window(_admission_notes(spark, d), _t(spark, d, "icustays"), hours)
 
 
 def _cohort(spark: SparkSession, d: str) -> DataFrame:
@@ -84,7 +84,8 @@ def _scored(spark: SparkSession, d: str) -> DataFrame:
 
 
 def _labelled_window(spark: SparkSession, d: str, hours: int = HOURS) -> DataFrame:
-    return classify.attach_labels(_windowed(spark, d, hours), sampling.rebalance(_t(spark, d, "admissions")))
+    sizes = cohort.window_sizes(_t(spark, d, "noteevents"), _t(spark, d, "icustays"), hours)
+    return classify.attach_labels(sizes, sampling.rebalance(_t(spark, d, "admissions")))
 
 
 def _baseline_train(spark: SparkSession, d: str) -> DataFrame:
@@ -292,7 +293,7 @@ def describe_topics(spark: SparkSession, d: str) -> DataFrame:
 
 def topic_features(spark: SparkSession, d: str) -> DataFrame:
     run = _topic_run(spark, d)
-    run.release(keep=("features",))
+    run.release()
     return run.features
 
 
@@ -346,14 +347,15 @@ def notes_model(spark: SparkSession, d: str) -> DataFrame:
 
 def topic_vectors(spark: SparkSession, d: str) -> DataFrame:
     run = _topic_run(spark, d)
-    run.release(keep=("features",))
-    return classify.topic_vectors(_labelled_window(spark, d), run.features)
+    run.release()
+    return classify.topic_vectors(classify.attach_labels(run.sizes, sampling.rebalance(_t(spark, d, "admissions"))), run.features)
 
 
 def combined_vectors(spark: SparkSession, d: str) -> DataFrame:
     run = _topic_run(spark, d)
-    run.release(keep=("features",))
-    pairs = classify.join_feature_sets(_labelled_window(spark, d), _cohort(spark, d))
+    run.release()
+    labelled = classify.attach_labels(run.sizes, sampling.rebalance(_t(spark, d, "admissions")))
+    pairs = classify.join_feature_sets(labelled, _cohort(spark, d))
     return classify.combined_vectors(pairs, run.features)
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import posixpath
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -49,6 +50,11 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return root
 
 
+def scratch_path(spark: SparkSession, name: str) -> str:
+    """A folder name not used before, below the shared checkpoint folder."""
+    return posixpath.join(checkpoint_root(spark), f"{name}-{uuid.uuid4().hex}")
+
+
 def output_root(spark: SparkSession) -> str:
     """Folder for side outputs (topics, training sets, reports, curated tables).
 

@@ -31,9 +31,13 @@ def write_topics(lines: DataFrame, path: str, mode: str = "overwrite") -> None:
 
 
 def write_training_set(vectors: DataFrame, path: str, hours: int) -> None:
-    """Save labelled vectors under ``hours=H``, replacing that partition only."""
+    """Save labelled vectors under ``hours=H``, replacing that partition only.
+
+    Patient and stay are kept where the vectors have them, since an admission may have several rows.
+    """
+    keys = [c for c in ("hadm_id", "subject_id", "icustay_id") if c in vectors.columns]
     (
-        vectors.select(F.lit(int(hours)).alias("hours"), "hadm_id", "label", "features")
+        vectors.select(F.lit(int(hours)).alias("hours"), *keys, "label", "features")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("hours")

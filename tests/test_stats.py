@@ -41,7 +41,7 @@ def test_length_quantiles_within_rank_tolerance(spark, tables_dir):
             target = math.ceil(q * n)
             v = getattr(got[cat], col)
             ranks = [i + 1 for i, x in enumerate(values) if x == v]
-            assert ranks and min(abs(r - target) for r in ranks) <= max(0.01 * n, 1), (cat, col)
+            assert ranks and min(abs(r - target) for r in ranks) <= 0.01 * n, (cat, col)
 
 
 def test_binned_auc_close_to_exact(spark, tables_dir):
