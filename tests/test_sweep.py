@@ -25,7 +25,7 @@ def _fake_runs(spark, calls, fail_at=None):
         vectors = spark.createDataFrame([(1, 1.0, [1.0])], "hadm_id bigint, label double, features array<double>")
         vocab = spark.createDataFrame([("pain", 0)], "term string, term_id int")
         matrix = spark.createDataFrame([(0, [1.0])], "term_id int, weights array<double>")
-        topic_run = experiments.TopicRun(features=vectors, vocabulary=vocab, matrix=matrix, notes=vocab)
+        topic_run = experiments.TopicRun(features=vectors, sizes=vectors, vocabulary=vocab, matrix=matrix, notes=vocab)
         return experiments.NotesRun(result=result, vectors=vectors, topics=topic_run,
                                     report={"hours": hours, "auc": 0.5, "dead": 10, "alive": 20})
 
