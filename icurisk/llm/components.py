@@ -1,7 +1,8 @@
 """Connected components of an edge table, by alternating large and small stars.
 
 Each round links every vertex to the smallest one it knows, using joins and map-side minima
-only; no neighbour list is ever gathered.  The edge table is checkpointed once per round.
+only; no neighbour list is ever gathered.  The edge table is checkpointed once per round.  The
+search ends as soon as the edges are separate stars, which may be before the first round.
 """
 
 from __future__ import annotations
@@ -12,6 +13,14 @@ from pyspark.sql import functions as F
 from icurisk.session import ensure_checkpoint_dir
 
 
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every ``u`` has one ``v`` and no ``v`` is a ``u`` too."""
+    ends = edges.select(F.explode(F.array(F.struct(F.col("u").alias("id"), F.lit(1).alias("up"), F.lit(0).alias("down")),
+                                          F.struct(F.col("v").alias("id"), F.lit(0).alias("up"), F.lit(1).alias("down")))).alias("e"))
+    known = ends.groupBy("e.id").agg(F.sum("e.up").alias("up"), F.max("e.down").alias("down"))
+    return known.where("up > 1 or (up = 1 and down = 1)").isEmpty()
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """``(id, component)`` for each vertex of ``edges(u long, v long)`` but the smallest of its component.
 
@@ -19,15 +28,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     ensure_checkpoint_dir(edges.sparkSession)
     stars = edges.where("u != v").select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct().checkpoint()
-    state = None
-    while True:
-        found = stars.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
-        if tuple(found) == state or found[0] == 0:
-            return stars.select(F.col("u").alias("id"), F.col("v").alias("component"))
-        state = tuple(found)
+    while not _are_stars(stars):
         both = stars.union(stars.select(F.col("v").alias("u"), F.col("u").alias("v")))
         lowest = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("low"))
         large = both.where("v > u").join(lowest, "u").select(F.col("v").alias("u"), F.col("low").alias("v"))
         lowest = large.groupBy("u").agg(F.min("v").alias("low"))
         small = large.join(lowest, "u").select(F.col("v").alias("u"), F.col("low").alias("v")).where("u != v")
         stars = small.union(lowest.select("u", F.col("low").alias("v"))).distinct().checkpoint()
+    return stars.select(F.col("u").alias("id"), F.col("v").alias("component"))

@@ -128,9 +128,11 @@ def linked_pairs(prints: DataFrame, max_distance: int = 2) -> DataFrame:
             own = np.flatnonzero(block == i)
             own = own[np.argsort(bits[own].view(np.uint64))]
             roots = _trees(len(own), close_pairs(bits[own].view(np.uint64), narrowest, max_distance))
-            far = roots != np.arange(len(own))
+            smallest = ids[own].copy()
+            np.minimum.at(smallest, roots, ids[own])
+            far = ids[own] != smallest[roots]
             us.append(ids[own][far])
-            vs.append(ids[own][roots[far]])
+            vs.append(smallest[roots][far])
         return pa.RecordBatch.from_arrays([pa.array(np.concatenate(us)), pa.array(np.concatenate(vs))], schema=schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
