@@ -19,6 +19,7 @@ from icurisk.session import ensure_checkpoint_dir
 from icurisk.sources.tables import NOTE_COLUMNS, SCHEMAS
 
 TERM_KEY = ["hadm_id", "term"]
+ADMISSIONS_PER_BUCKET = 1000
 
 
 def _is_dir(spark: SparkSession, path: str) -> bool:
@@ -50,15 +51,34 @@ def _run(writer, available_now: bool):
     return query
 
 
-def _staging(checkpoint: str, batch_id: int) -> str:
-    return f"{checkpoint.rstrip('/')}/upserts/batch={int(batch_id)}"
+def _staging(checkpoint: str, batch_id: int, table: str = "upserts") -> str:
+    return f"{checkpoint.rstrip('/')}/{table}/batch={int(batch_id)}"
+
+
+def _upserter(spark: SparkSession, target: str, checkpoint: str, key: list[str], version: str, width: int | None, table: str = "upserts"):
+    """A function of a batch and its number that merges the batch into ``target``.
+
+    A batch starts only when the one before is committed, so the staging folders that earlier
+    batches of this run have left are removed then.
+    """
+    left: list[str] = []
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        staging = _staging(checkpoint, batch_id, table)
+        made_now = not keyed_table.batch_written(spark, staging)
+        keyed_table.upsert(spark, batch, target, key, version, width=width, staging=staging, with_counts=False)
+        for path in left:
+            keyed_table.remove_staging(spark, path)
+        left[:] = [staging] if made_now else []
+
+    return merge
 
 
 def stream_note_ingest(
     notes: DataFrame,
     target: str,
     checkpoint: str,
-    num_buckets: int = keyed_table.DEFAULT_BUCKETS,
+    width: int | None = None,
     available_now: bool = True,
 ):
     """Upsert each arriving batch into the curated notes table at ``target`` by ``row_id``.
@@ -67,15 +87,8 @@ def stream_note_ingest(
     one; identical copies collapse.  Returns the streaming query (finished when
     ``available_now``).
     """
-    spark = notes.sparkSession
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        keyed_table.upsert(
-            spark, batch.select(*NOTE_COLUMNS), target, NOTE_KEY_COLUMNS, NOTE_VERSION,
-            num_buckets=num_buckets, staging=_staging(checkpoint, batch_id), with_counts=False,
-        )
-
-    writer = notes.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
+    merge = _upserter(notes.sparkSession, target, checkpoint, NOTE_KEY_COLUMNS, NOTE_VERSION, width)
+    writer = notes.select(*NOTE_COLUMNS).writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     return _run(writer, available_now)
 
 
@@ -131,11 +144,17 @@ def running_term_totals(notes: DataFrame) -> DataFrame:
     )
 
 
+def _refuse_foreign(spark: SparkSession, target: str, checkpoint: str, batch_id: int) -> None:
+    """Running totals start from nothing with a checkpoint, so its first batch must not find a table."""
+    if batch_id == 0 and not keyed_table.batch_written(spark, _staging(checkpoint, 0)) and keyed_table.table_exists(spark, target):
+        raise ValueError(f"{target} holds the totals of another checkpoint")
+
+
 def stream_admission_term_counts(
     notes: DataFrame,
     target: str,
     checkpoint: str,
-    num_buckets: int = keyed_table.DEFAULT_BUCKETS,
+    width: int = ADMISSIONS_PER_BUCKET,
     available_now: bool = True,
 ):
     """Maintain running per-admission term totals across batches and restarts.
@@ -146,15 +165,11 @@ def stream_admission_term_counts(
     """
     spark = notes.sparkSession
     totals = running_term_totals(notes)
+    upsert = _upserter(spark, target, checkpoint, TERM_KEY, "_batch", width)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        staging = _staging(checkpoint, batch_id)
-        if batch_id == 0 and not keyed_table.batch_written(spark, staging) and keyed_table.table_exists(spark, target):
-            raise ValueError(f"{target} holds the totals of another checkpoint")
-        keyed_table.upsert(
-            spark, batch.withColumn("_batch", F.lit(int(batch_id))), target, TERM_KEY, "_batch",
-            num_buckets=num_buckets, staging=staging, with_counts=False,
-        )
+        _refuse_foreign(spark, target, checkpoint, batch_id)
+        upsert(batch.withColumn("_batch", F.lit(int(batch_id))), batch_id)
 
     writer = totals.writeStream.outputMode("update").foreachBatch(merge).option("checkpointLocation", checkpoint)
     return _run(writer, available_now)

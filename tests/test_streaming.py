@@ -92,13 +92,13 @@ def test_term_totals_stream_equals_batch(spark, arriving, scratch):
 def test_keyed_upsert_counts_and_idempotence(spark, scratch):
     path = os.path.join(scratch, "t")
     base = spark.createDataFrame([(1, 1, "a"), (2, 1, "b"), (3, 1, "c")], "k bigint, v bigint, s string")
-    keyed_table.write_keyed(base, path, ["k"], num_buckets=4)
+    keyed_table.write_keyed(base, path, ["k"], width=4)
     batch = spark.createDataFrame([(2, 2, "b2"), (2, 2, "b2"), (4, 1, "d"), (3, 0, "old")], "k bigint, v bigint, s string")
-    counts = keyed_table.upsert(spark, batch, path, ["k"], "v", num_buckets=4)
+    counts = keyed_table.upsert(spark, batch, path, ["k"], "v", width=4)
     assert counts == {"inserted": 1, "updated": 1, "unchanged_target": 2}
     rows = sorted(tuple(r) for r in keyed_table.read_keyed(spark, path).select("k", "v", "s").collect())
     assert rows == [(1, 1, "a"), (2, 2, "b2"), (3, 1, "c"), (4, 1, "d")]
-    again = keyed_table.upsert(spark, batch, path, ["k"], "v", num_buckets=4)
+    again = keyed_table.upsert(spark, batch, path, ["k"], "v", width=4)
     assert again["inserted"] == 0 and again["updated"] == 0
     assert sorted(tuple(r) for r in keyed_table.read_keyed(spark, path).select("k", "v", "s").collect()) == rows
 
@@ -117,3 +117,29 @@ def test_running_totals_refuse_the_table_of_another_stream(spark, arriving, scra
     streams.stream_admission_term_counts(streams.read_note_stream(spark, source), target, os.path.join(scratch, "a"))
     with pytest.raises(Exception, match="another checkpoint"):
         streams.stream_admission_term_counts(streams.read_note_stream(spark, source), target, os.path.join(scratch, "b"))
+
+
+def test_a_small_batch_rewrites_few_buckets(spark, scratch):
+    """Forty notes made up for the test, ten to a bucket; one correction and one new note arrive."""
+    path = os.path.join(scratch, "t")
+
+    def files():
+        return {d: sorted(f for f in os.listdir(os.path.join(path, d)) if f.endswith(".parquet")) for d in os.listdir(path) if "=" in d}
+
+    keyed_table.write_keyed(spark.range(40).selectExpr("id AS k", "1 AS v"), path, ["k"], width=10)
+    before = files()
+    keyed_table.upsert(spark, spark.createDataFrame([(39, 2), (40, 1)], "k bigint, v int"), path, ["k"], "v")
+    after = files()
+    assert len(before) == 4 and sorted(set(after) - set(before)) == ["bucket=4"]
+    assert [d for d in sorted(before) if before[d] != after[d]] == ["bucket=3"]
+    assert keyed_table.read_keyed(spark, path).count() == 41
+    with pytest.raises(ValueError, match="buckets of 10"):
+        keyed_table.upsert(spark, spark.range(1).selectExpr("id AS k", "3 AS v"), path, ["k"], "v", width=20)
+
+
+def test_a_stream_keeps_one_staging_folder(spark, arriving, scratch):
+    _, files, incoming = arriving
+    _deliver(files, incoming, 4)
+    checkpoint = os.path.join(scratch, "checkpoint")
+    streams.stream_note_ingest(streams.read_note_stream(spark, incoming, 1), os.path.join(scratch, "curated"), checkpoint)
+    assert os.listdir(os.path.join(checkpoint, "upserts")) == ["batch=3"]
