@@ -35,3 +35,11 @@ def encode_gender(col: ColumnOrName) -> Column:
 def hours_after(ts: ColumnOrName, hours: int) -> Column:
     """``ts`` plus a whole number of hours, as a day-time interval literal."""
     return _col(ts) + F.make_dt_interval(hours=F.lit(int(hours)))
+
+
+def micros_between(start: ColumnOrName, end: ColumnOrName) -> Column:
+    """Whole microseconds from ``start`` to ``end``, free of time zones; null when either is null."""
+    gap = _col(end) - _col(start)
+    part = {unit: F.extract(F.lit(unit), gap) for unit in ("DAY", "HOUR", "MINUTE", "SECOND")}
+    minutes = (part["DAY"].cast("bigint") * 24 + part["HOUR"]) * 60 + part["MINUTE"]
+    return minutes * 60_000_000 + (part["SECOND"] * 1_000_000).cast("bigint")

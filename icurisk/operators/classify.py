@@ -1,19 +1,21 @@
 """Feature assembly, linear SVM training, margin scoring and ROC evaluation.
 
 Features travel as ``array<double>`` columns; they become ML vectors only at the
-estimator boundary.  The SVM is unscaled and has no intercept.
+estimator boundary.  The SVM is unscaled and has no intercept, except for the standardized one.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 from pyspark import StorageLevel
 from pyspark.ml.classification import LinearSVC
 from pyspark.ml.feature import Bucketizer
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -174,6 +176,51 @@ def train_svm(
     return [*weights, float(model.intercept)] if fit_intercept else weights
 
 
+@dataclass(frozen=True)
+class StandardizedModel:
+    """A linear model over ``(x - mean) * scale``; ``scale`` is 0 for features that do not vary."""
+
+    mean: list[float]
+    scale: list[float]
+    weights: list[float]
+    intercept: float
+
+    def unscaled(self) -> tuple[list[float], float]:
+        """Weights and intercept that give the same scores for features as they are."""
+        weights = np.array(self.weights) * np.array(self.scale)
+        return weights.tolist(), float(self.intercept - weights @ np.array(self.mean))
+
+
+def train_standardized_svm(
+    train: DataFrame, features: str = "features", label: str = "label", max_iter: int = 500, reg_param: float = DEFAULT_REG_PARAM,
+) -> StandardizedModel | None:
+    """Linear SVM with an unpenalised intercept on features with mean 0 and deviation 1 over ``train``.
+
+    None when ``train`` lacks a class.
+    """
+    moments = Summarizer.metrics("mean", "std").summary(array_to_vector(F.col(features)))
+    known = train.agg(
+        F.count_if(F.col(label) == 1.0).alias("pos"), F.count_if(F.col(label) == 0.0).alias("neg"), moments.alias("m")
+    ).select("pos", "neg", vector_to_array("m.mean").alias("mean"), vector_to_array("m.std").alias("std")).first()
+    if not known["pos"] or not known["neg"]:
+        return None
+    mean, std = np.array(known["mean"]), np.array(known["std"])
+    varies = std > 1e-9 * np.abs(mean)  # less is rounding
+    scale = np.where(varies, 1.0 / np.where(varies, std, 1.0), 0.0).tolist()
+    centred = F.zip_with(F.col(features), F.lit(mean.tolist()), lambda x, m: x - m)
+    scaled = train.select(F.zip_with(centred, F.lit(scale), lambda x, s: x * s).alias("x"), F.col(label).alias("label"))
+    *weights, intercept = train_svm(scaled, "x", "label", max_iter=max_iter, reg_param=reg_param, fit_intercept=True)
+    return StandardizedModel(mean.tolist(), scale, weights, intercept)
+
+
+def score_standardized(df: DataFrame, model: StandardizedModel | None, features: str = "features") -> DataFrame:
+    """Adds ``score`` = ``w . x + b`` over standardized features; null without a model."""
+    if model is None:
+        return df.withColumn("score", F.lit(None).cast("double"))
+    weights, intercept = model.unscaled()
+    return df.withColumn("score", dot(features, weights) + F.lit(intercept))
+
+
 def hinge_objective(df: DataFrame, weights: list[float], features: str = "features", label: str = "label",
                     reg_param: float = DEFAULT_REG_PARAM) -> float:
     """Mean hinge loss plus ``reg_param / 2 * |w|^2`` of ``weights`` over ``df``."""

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from icurisk.sources.dump import READ_NOTE_DUMP_SQL
 from icurisk.sources.sinks import latest_per_key
 from icurisk.sources.tables import NOTE_COLUMNS
 
@@ -22,6 +23,37 @@ def curate_notes(notes: DataFrame) -> DataFrame:
     return latest_per_key(notes.select(*NOTE_COLUMNS), NOTE_KEY_COLUMNS, NOTE_VERSION)
 
 
+def _bare_text(text: str):
+    """Digest of a text without white space and ``+`` signs; null for null and for nothing left."""
+    bare = F.regexp_replace(text, r"(?U)[\s+]", "")
+    return F.when(bare != "", F.sha2(bare.cast("binary"), 256))
+
+
+def reconcile_note_exports(exported: DataFrame, notes: DataFrame) -> DataFrame:
+    """Trace every exported record to its stored notes: ``(dump_file, line_no, status, matches, row_id)``.
+
+    A note matches when patient, admission and text agree; exports wrap and pad texts, so white
+    space and ``+`` do not count.  ``status`` is ``current`` when a matching version is the
+    latest of its ``row_id``, ``outdated`` when only corrected ones match, else ``unmatched``.
+    ``matches`` counts distinct ``row_id``; the smallest of the best status is reported.  Texts
+    are compared by SHA-256, so only digests are shuffled.
+    """
+    where = ["subject_id", "hadm_id", "_text"]
+    latest = notes.groupBy("row_id").agg(F.max(NOTE_VERSION).alias("_latest"))
+    versions = notes.select("row_id", NOTE_VERSION, "subject_id", "hadm_id", _bare_text("text").alias("_text")).dropna(subset=where)
+    current = ~F.coalesce(F.col("_latest") > F.col(NOTE_VERSION), F.lit(False))
+    stored = versions.join(latest, "row_id").groupBy(*where).agg(
+        F.count_distinct("row_id").alias("_matches"),
+        F.min("row_id").alias("_any"),
+        F.min(F.when(current, F.col("row_id"))).alias("_current"),
+    )
+    records = exported.select("dump_file", "line_no", "subject_id", "hadm_id", _bare_text("text").alias("_text"))
+    status = F.when(F.col("_current").isNotNull(), "current").when(F.col("_any").isNotNull(), "outdated").otherwise("unmatched")
+    return records.join(stored, where, "left").select(
+        "dump_file", "line_no", status.alias("status"), F.coalesce("_matches", F.lit(0).cast("bigint")).alias("matches"),
+        F.coalesce("_current", "_any").alias("row_id"))
+
+
 def split_by_storetime(notes: DataFrame, cutoff: str) -> tuple[DataFrame, DataFrame]:
     """Rows stored before ``cutoff`` and rows stored at or after it."""
     t = F.lit(cutoff).cast("timestamp_ntz")
@@ -134,3 +166,18 @@ UNION ALL SELECT 'noteevents', row_id, 'charttime_missing' FROM noteevents WHERE
 UNION ALL SELECT 'noteevents', row_id, 'text_missing' FROM noteevents
   WHERE text IS NULL OR regexp_full_match(text, '[\\s\\p{Z}\\x{85}]*')
 """
+
+_BARE_SQL = r"nullif(regexp_replace(text, '[\s\x{0B}\x{85}\p{Z}+]', '', 'g'), '')"
+
+RECONCILE_NOTE_EXPORTS_SQL = f"""
+WITH n AS (SELECT row_id, subject_id, hadm_id, {_BARE_SQL} AS bare,
+                  storetime = max(storetime) OVER (PARTITION BY row_id) AS is_current FROM noteevents),
+r AS (SELECT dump_file, line_no, subject_id, hadm_id, {_BARE_SQL} AS bare FROM ({READ_NOTE_DUMP_SQL}))
+SELECT dump_file, line_no,
+       CASE WHEN count(*) FILTER (WHERE is_current) > 0 THEN 'current'
+            WHEN count(row_id) > 0 THEN 'outdated' ELSE 'unmatched' END AS status,
+       count(DISTINCT row_id) AS matches,
+       coalesce(min(row_id) FILTER (WHERE is_current), min(row_id)) AS row_id
+FROM r LEFT JOIN n ON r.subject_id = n.subject_id AND r.hadm_id = n.hadm_id AND r.bare = n.bare
+GROUP BY dump_file, line_no
+"""

@@ -18,7 +18,9 @@ from icurisk.operators.classify import (
     join_feature_sets,
     roc_auc,
     score_margin,
+    score_standardized,
     topic_vectors,
+    train_standardized_svm,
     train_svm,
     train_svm_sgd,
 )
@@ -36,13 +38,15 @@ class Evaluation:
     n_test: int
     n_test_positive: int
     auc: DataFrame
+    intercept: float | None = None
 
 
 def fit_and_evaluate(vectors: DataFrame, split_key: str, iterations: int, solver: str = "sgd") -> Evaluation:
     """Split ``vectors`` by ``split_key``, train the SVM, score the test side by margin.
 
     ``solver='sgd'`` follows the full-batch subgradient rule; ``'linear_svc'`` minimises the
-    same objective with ``LinearSVC``.
+    same objective with ``LinearSVC``; ``'standardized'`` does so on standardized features and
+    with an intercept.
     """
     sided = vectors.withColumn("split", split_side(split_key)).persist()
     try:
@@ -51,18 +55,22 @@ def fit_and_evaluate(vectors: DataFrame, split_key: str, iterations: int, solver
             F.count_if(F.col("split") == "test").alias("n_test"),
             F.count_if((F.col("split") == "test") & (F.col("label") == 1.0)).alias("n_test_positive"),
         ).first()
-        train = sided.filter(F.col("split") == "train")
-        if solver == "sgd":
+        train, test = sided.filter(F.col("split") == "train"), sided.filter(F.col("split") == "test")
+        intercept = None
+        if solver == "standardized":
+            model = train_standardized_svm(train, max_iter=iterations)
+            weights, intercept = (model.weights, model.intercept) if model else ([], None)
+        elif solver == "sgd":
             weights = train_svm_sgd(train, iterations=iterations)
         elif solver == "linear_svc":
             weights = train_svm(train, max_iter=iterations)
         else:
             raise ValueError(f"unknown solver {solver!r}")
-        scored = score_margin(sided.filter(F.col("split") == "test"), weights)
+        scored = score_standardized(test, model) if solver == "standardized" else score_margin(test, weights)
         auc_row = roc_auc(scored).first()
         spark = vectors.sparkSession
         auc = spark.createDataFrame([(auc_row["auc"],)], "auc double")
-        return Evaluation(weights, int(counts["n_train"]), int(counts["n_test"]), int(counts["n_test_positive"]), auc)
+        return Evaluation(weights, int(counts["n_train"]), int(counts["n_test"]), int(counts["n_test_positive"]), auc, intercept)
     finally:
         sided.unpersist()
 
@@ -132,6 +140,7 @@ class NotesRun:
     vectors: DataFrame  # (hadm_id, label, features) of the modelled admissions
     topics: TopicRun
     report: dict
+    intercept: float | None = None
 
     def release(self) -> None:
         self.vectors.unpersist()
@@ -148,6 +157,7 @@ def notes_model(
     n: int = 500,
     lda_iterations: int = topics.DEFAULT_LDA_ITERATIONS,
     svm_iterations: int = 500,
+    solver: str = "sgd",
 ) -> NotesRun:
     """Topic features of notes charted before hour H of the first stay -> death in the admission.
 
@@ -159,7 +169,7 @@ def notes_model(
     run = topic_features(windowed, stopwords, k=k, n=n, lda_iterations=lda_iterations)
     labelled = attach_labels(run.sizes, rebalance(admissions))
     vectors = topic_vectors(labelled, run.features).persist()
-    ev = fit_and_evaluate(vectors, "hadm_id", svm_iterations)
+    ev = fit_and_evaluate(vectors, "hadm_id", svm_iterations, solver)
     counts = class_counts(admissions).first()
     auc = ev.auc.first()["auc"]
     spark = notes.sparkSession
@@ -168,7 +178,7 @@ def notes_model(
         "hours int, auc double, dead bigint, alive bigint, n_modelled bigint, n_train bigint, n_test bigint",
     )
     report = {"hours": int(hours), "auc": auc, "dead": int(counts["dead"]), "alive": int(counts["alive"])}
-    return NotesRun(result=result, vectors=vectors, topics=run, report=report)
+    return NotesRun(result=result, vectors=vectors, topics=run, report=report, intercept=ev.intercept)
 
 
 @dataclass
@@ -216,3 +226,23 @@ def combined_model(
     )
     report = {"hours": int(hours), "auc": auc, "dead": int(counts["dead"]), "alive": int(counts["alive"])}
     return CombinedRun(result=result, vectors=vectors, topics=run, report=report)
+
+
+def compare_feature_sets(vectors: DataFrame, k: int = topics.DEFAULT_TOPICS, svm_iterations: int = 500) -> DataFrame:
+    """Held-out ROC area of a standardized SVM on parts of the same combined vectors.
+
+    ``vectors`` hold ``k`` topic features followed by the three structured ones.  One row per
+    feature set (structured, topics, combined), all with the same rows, labels and split.
+    """
+    parts = {"structured": (k + 1, 3), "topics": (1, k), "combined": (1, k + 3)}
+    rows = []
+    vectors = vectors.persist()
+    try:
+        for name, (start, size) in parts.items():
+            part = vectors.select("hadm_id", "label", F.slice("features", start, size).alias("features"))
+            ev = fit_and_evaluate(part, "hadm_id", svm_iterations, "standardized")
+            rows.append((name, size, ev.auc.first()["auc"], ev.n_train, ev.n_test, ev.n_test_positive))
+    finally:
+        vectors.unpersist()
+    return vectors.sparkSession.createDataFrame(
+        rows, "feature_set string, n_features int, auc double, n_train bigint, n_test bigint, n_test_positive bigint")

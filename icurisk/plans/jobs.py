@@ -19,19 +19,21 @@ from icurisk.functions.clinical import age_at as age_expr
 from icurisk.functions.clinical import encode_gender as gender_expr
 from icurisk.functions.text import counting_tokens as counting_expr
 from icurisk.functions.text import scoring_tokens as scoring_expr
-from icurisk.operators import classify, cohort, curation, sampling, stats, text, topics
-from icurisk.plans import experiments
+from icurisk.operators import classify, cohort, curation, outcomes, sampling, stats, text, topics
+from icurisk.plans import experiments, risk
 from icurisk.session import output_path
 from icurisk.sources import dump, keyed_table, sinks
 from icurisk.sources.tables import NOTE_COLUMNS, load, read_stopwords as distinct_stopwords, table_path
 from icurisk.sources.tables import scan_clinical_table as scan_table
 from icurisk.streaming import notes as streams
+from icurisk.streaming import risk as risk_stream
 
 HOURS = 24
 TOPICS = 35
 TERMS = 500
 SWEEP_HOURS = (6, 12, 24, 48)
 MERGE_CUTOFF = "2035-01-01 00:00:00"
+LATER_ADMISSIONS = "2035-01-01 00:00:00"
 
 
 # ---------------------------------------------------------------- inputs
@@ -308,7 +310,7 @@ def write_topics(spark: SparkSession, d: str) -> DataFrame:
 # ---------------------------------------------------------------- experiments
 
 
-def _notes_run(spark: SparkSession, d: str, hours: int = HOURS) -> experiments.NotesRun:
+def _notes_run(spark: SparkSession, d: str, hours: int = HOURS, **options) -> experiments.NotesRun:
     return experiments.notes_model(
         _t(spark, d, "icustays"),
         _t(spark, d, "noteevents"),
@@ -317,6 +319,7 @@ def _notes_run(spark: SparkSession, d: str, hours: int = HOURS) -> experiments.N
         hours=hours,
         k=TOPICS,
         n=TERMS,
+        **options,
     )
 
 
@@ -345,6 +348,14 @@ def notes_model(spark: SparkSession, d: str) -> DataFrame:
     return run.result
 
 
+def notes_model_standardized(spark: SparkSession, d: str) -> DataFrame:
+    """The notes experiment with standardized topic features and an intercept, which is reported too."""
+    run = _notes_run(spark, d, solver="standardized")
+    _write_notes_outputs(spark, "notes_model_standardized", d, run)
+    run.release()
+    return run.result.select("hours", "auc", F.lit(run.intercept).cast("double").alias("intercept"), "dead", "alive", "n_modelled", "n_train", "n_test")
+
+
 def topic_vectors(spark: SparkSession, d: str) -> DataFrame:
     run = _topic_run(spark, d)
     run.release()
@@ -359,6 +370,48 @@ def combined_vectors(spark: SparkSession, d: str) -> DataFrame:
     return classify.combined_vectors(pairs, run.features)
 
 
+def compare_feature_sets(spark: SparkSession, d: str) -> DataFrame:
+    """Whether notes add to severity: held-out ROC areas of structured, topic and combined features."""
+    return experiments.compare_feature_sets(combined_vectors(spark, d), TOPICS)
+
+
+def topic_outcomes(spark: SparkSession, d: str) -> DataFrame:
+    """Each topic's heaviest terms and its mean share in admissions by outcome."""
+    run = _topic_run(spark, d)
+    run.release(keep=("vocabulary",))
+    return outcomes.topic_outcomes(run.features, _t(spark, d, "admissions"), topics.describe_topics(run.matrix, run.vocabulary, 25))
+
+
+def cohort_summary(spark: SparkSession, d: str) -> DataFrame:
+    """The notes cohort by outcome: size, sex, age, severity, length of stay and notes."""
+    names = ("noteevents", "icustays", "admissions", "severity", "patients")
+    return outcomes.cohort_summary(outcomes.cohort_members(*[_t(spark, d, name) for name in names], hours=HOURS))
+
+
+def _later(spark: SparkSession, d: str) -> DataFrame:
+    return _t(spark, d, "admissions").filter(F.col("admittime") >= F.lit(LATER_ADMISSIONS).cast("timestamp_ntz"))
+
+
+def _risk_model(spark: SparkSession, d: str) -> risk.RiskModel:
+    """The saved model of the past admissions in these tables, trained and saved when there is none yet."""
+    path = _out(spark, "risk_model", d, _state(spark, d, "icustays", "noteevents", "admissions", "stopwords"))
+    if not risk.is_saved(spark, path):
+        before = F.lit(LATER_ADMISSIONS).cast("timestamp_ntz")
+        past = _t(spark, d, "admissions").filter((F.col("admittime") < before) & (F.col("dischtime") < before))
+        model = risk.train(_t(spark, d, "icustays"), _t(spark, d, "noteevents"), past, _t(spark, d, "stopwords"), HOURS, TOPICS, TERMS)
+        risk.save(model, path)
+        model.vocabulary.unpersist()
+    return risk.load(spark, path)
+
+
+def score_later_admissions(spark: SparkSession, d: str) -> DataFrame:
+    """Death risk of every admission since 2035 at hour 24, from the saved model of earlier ones."""
+    path = _out(spark, "score_later_admissions", d, "scores")
+    scores = risk.score_admissions(_risk_model(spark, d), _t(spark, d, "icustays"), _t(spark, d, "noteevents"), _later(spark, d), HOURS)
+    scores.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def combined_model(spark: SparkSession, d: str) -> DataFrame:
     run = experiments.combined_model(
         _t(spark, d, "icustays"),
@@ -427,6 +480,11 @@ def read_note_dump(spark: SparkSession, d: str) -> DataFrame:
     return dump.read_note_dump(dump.reassemble_records(_t(spark, d, "note_dump_lines")))
 
 
+def reconcile_note_exports(spark: SparkSession, d: str) -> DataFrame:
+    """Which exported records are current, outdated by a correction, or unknown."""
+    return curation.reconcile_note_exports(read_note_dump(spark, d), _t(spark, d, "noteevents"))
+
+
 def _import_dump(spark: SparkSession, d: str, job: str) -> DataFrame:
     path = _out(spark, job, d, "imported_notes")
     read_note_dump(spark, d).write.mode("overwrite").parquet(path)
@@ -488,8 +546,8 @@ def validate_clinical_tables(spark: SparkSession, d: str) -> DataFrame:
 # ---------------------------------------------------------------- streaming
 
 
-def _stream_dirs(spark: SparkSession, job: str, d: str) -> tuple[str, str]:
-    state = _state(spark, d, "noteevents", "icustays")
+def _stream_dirs(spark: SparkSession, job: str, d: str, *more: str) -> tuple[str, str]:
+    state = _state(spark, d, "noteevents", "icustays", *more)
     return _out(spark, job, d, state, "table"), _out(spark, job, d, state, "checkpoint")
 
 
@@ -512,3 +570,12 @@ def stream_admission_term_counts(spark: SparkSession, d: str) -> DataFrame:
     source = streams.read_note_stream(spark, table_path(d, "noteevents"))
     streams.stream_admission_term_counts(source, target, checkpoint)
     return streams.admission_term_counts(keyed_table.read_keyed(spark, target))
+
+
+def stream_risk_trajectory(spark: SparkSession, d: str) -> DataFrame:
+    """Risk scores of later admissions every 12 hours of their first ICU stay, kept current as notes arrive."""
+    scores, checkpoint = _stream_dirs(spark, "stream_risk_trajectory", d, "admissions", "stopwords")
+    source = streams.read_note_stream(spark, table_path(d, "noteevents"))
+    totals = posixpath.join(posixpath.dirname(scores), "totals")
+    risk_stream.stream_risk_trajectory(source, _t(spark, d, "icustays"), _later(spark, d), _risk_model(spark, d), totals, scores, checkpoint)
+    return keyed_table.read_keyed(spark, scores).select("hadm_id", "hours", "n_notes", "score")

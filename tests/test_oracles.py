@@ -5,7 +5,7 @@ import os
 import pytest
 
 import oracle
-from icurisk.operators import classify, cohort, curation, sampling, text
+from icurisk.operators import classify, cohort, curation, outcomes, sampling, text
 from icurisk.plans import jobs
 from icurisk.sources import dump, tables
 
@@ -50,6 +50,8 @@ CASES = {
     "curate_notes": curation.CURATE_NOTES_SQL,
     "merge_note_batch": curation.MERGE_NOTE_BATCH_SQL,
     "validate_clinical_tables": curation.VALIDATE_CLINICAL_TABLES_SQL,
+    "cohort_summary": outcomes.COHORT_SUMMARY_SQL,
+    "reconcile_note_exports": curation.RECONCILE_NOTE_EXPORTS_SQL,
     "stream_note_ingest": curation.CURATE_NOTES_SQL,
     "stream_notes_in_window": cohort.NOTES_IN_WINDOW_SQL,
 }
