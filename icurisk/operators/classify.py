@@ -11,7 +11,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark import StorageLevel
+from pyspark import RDD, StorageLevel
 from pyspark.ml.classification import LinearSVC
 from pyspark.ml.feature import Bucketizer
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -91,6 +91,23 @@ def dot(features: Column | str, weights: list[float]) -> Column:
     return F.aggregate(F.zip_with(x, w, lambda a, b: a * b), F.lit(0.0), lambda acc, v: acc + v)
 
 
+def _matrices(train: DataFrame, features: str, label: str, rows_per_partition: int) -> tuple[RDD, int, int]:
+    """The rows as one cached pair of a matrix and labels -1 or 1 per partition, with numbers of rows and features."""
+    rows = train.select(F.col(features).alias("x"), (F.col(label).cast("double") * 2.0 - 1.0).alias("y"))
+    stats = rows.agg(F.count(F.lit(1)).alias("m"), F.max(F.size("x")).alias("d")).first()
+    m, d = int(stats["m"]), int(stats["d"] or 0)
+
+    def stack(part: Iterator[Row]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        held = [(r["x"], r["y"]) for r in part]
+        if held:
+            yield np.array([x for x, _ in held], dtype=float), np.array([y for _, y in held], dtype=float)
+
+    # A reliable checkpoint cuts the lineage, so each iteration's tasks stay small.
+    ensure_checkpoint_dir(train.sparkSession)
+    data = rows.repartition(max(1, math.ceil(m / rows_per_partition))).checkpoint(eager=True).rdd.mapPartitions(stack)
+    return data.persist(StorageLevel.MEMORY_AND_DISK), m, d
+
+
 def train_svm_sgd(
     train: DataFrame,
     features: str = "features",
@@ -114,22 +131,10 @@ def train_svm_sgd(
     ``rows_per_partition`` rows and cached, so an iteration is a matrix product per partition
     and a tree sum of gradients.  Rows with missing features are not allowed.
     """
-    rows = train.select(F.col(features).alias("x"), (F.col(label).cast("double") * 2.0 - 1.0).alias("y"))
-    stats = rows.agg(F.count(F.lit(1)).alias("m"), F.max(F.size("x")).alias("d")).first()
-    m, d = int(stats["m"]), int(stats["d"] or 0)
+    data, m, d = _matrices(train, features, label, rows_per_partition)
     w = np.zeros(d)
     if m == 0 or d == 0:
         return w.tolist()
-
-    def stack(part: Iterator[Row]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        held = [(r["x"], r["y"]) for r in part]
-        if held:
-            yield np.array([x for x, _ in held], dtype=float), np.array([y for _, y in held], dtype=float)
-
-    # A reliable checkpoint cuts the lineage, so each iteration's tasks stay small.
-    ensure_checkpoint_dir(train.sparkSession)
-    data = rows.repartition(math.ceil(m / rows_per_partition)).checkpoint(eager=True).rdd.mapPartitions(stack)
-    data.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         for t in range(1, iterations + 1):
 
@@ -176,6 +181,50 @@ def train_svm(
     return [*weights, float(model.intercept)] if fit_intercept else weights
 
 
+def train_svm_newton(
+    train: DataFrame, features: str = "features", label: str = "label", reg_param: float = DEFAULT_REG_PARAM,
+    tolerance: float = 0.005, rows_per_partition: int = 100_000,
+) -> tuple[list[float], float]:
+    """Weights and unpenalised intercept that minimise mean hinge loss + ``reg_param / 2 * |w|^2``.
+
+    The hinge's corner is rounded over a width that shrinks until its effect is below
+    ``tolerance`` of the objective; Newton steps then need few passes over the rows, where
+    gradient methods stall at the corner.  Each step is tried with several dampings at once.  A
+    pass sums slope and curvature per partition, whose size depends on the number of features
+    only.  Features should be of similar scale, and both classes present.
+    """
+    data, m, d = _matrices(train, features, label, rows_per_partition)
+    penalty, w, width = reg_param * np.append(np.ones(d), 0.0), np.zeros(d + 1), 4.0
+    dampings = 10.0 ** np.arange(-8, 5)
+
+    def sums(block: tuple[np.ndarray, np.ndarray], w: np.ndarray, width: float) -> np.ndarray:
+        x, y = np.hstack([block[0], np.ones((len(block[0]), 1))]), block[1]
+        gap = 1.0 - y * (x @ w)
+        bent = x[(gap > 0) & (gap < width)]
+        return np.vstack([-(y * np.clip(gap / width, 0.0, 1.0)) @ x, bent.T @ bent / width])
+
+    def losses(block: tuple[np.ndarray, np.ndarray], tried: np.ndarray, width: float) -> np.ndarray:
+        gap = np.maximum(0.0, 1.0 - block[1][:, None] * (block[0] @ tried[:-1] + tried[-1]))
+        return np.where(gap < width, gap**2 / (2.0 * width), gap - width / 2.0).sum(axis=0)
+
+    try:
+        while True:
+            total = data.map(lambda block, w=w, width=width: sums(block, w, width)).treeReduce(np.add) / m
+            slope, curvature = total[0] + penalty * w, total[1:] + np.diag(penalty)
+            steps = [np.linalg.solve(curvature + damping * np.eye(d + 1), slope) for damping in dampings]
+            tried = w[:, None] - np.stack([*steps, np.zeros(d + 1)], axis=1)
+            loss = data.map(lambda block, tried=tried, width=width: losses(block, tried, width)).treeReduce(np.add) / m
+            value = loss + penalty @ tried**2 / 2.0  # the last is that of w itself
+            best = int(value.argmin())
+            w = tried[:, best]
+            if value[-1] - value[best] <= 0.1 * tolerance * value[best]:
+                if width / 2.0 <= tolerance * value[best] or width < 1e-9:
+                    return w[:-1].tolist(), float(w[-1])
+                width /= 4.0
+    finally:
+        data.unpersist()
+
+
 @dataclass(frozen=True)
 class StandardizedModel:
     """A linear model over ``(x - mean) * scale``; ``scale`` is 0 for features that do not vary."""
@@ -192,7 +241,7 @@ class StandardizedModel:
 
 
 def train_standardized_svm(
-    train: DataFrame, features: str = "features", label: str = "label", max_iter: int = 500, reg_param: float = DEFAULT_REG_PARAM,
+    train: DataFrame, features: str = "features", label: str = "label", reg_param: float = DEFAULT_REG_PARAM,
 ) -> StandardizedModel | None:
     """Linear SVM with an unpenalised intercept on features with mean 0 and deviation 1 over ``train``.
 
@@ -209,7 +258,7 @@ def train_standardized_svm(
     scale = np.where(varies, 1.0 / np.where(varies, std, 1.0), 0.0).tolist()
     centred = F.zip_with(F.col(features), F.lit(mean.tolist()), lambda x, m: x - m)
     scaled = train.select(F.zip_with(centred, F.lit(scale), lambda x, s: x * s).alias("x"), F.col(label).alias("label"))
-    *weights, intercept = train_svm(scaled, "x", "label", max_iter=max_iter, reg_param=reg_param, fit_intercept=True)
+    weights, intercept = train_svm_newton(scaled, "x", "label", reg_param)
     return StandardizedModel(mean.tolist(), scale, weights, intercept)
 
 

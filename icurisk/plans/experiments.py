@@ -46,7 +46,7 @@ def fit_and_evaluate(vectors: DataFrame, split_key: str, iterations: int, solver
 
     ``solver='sgd'`` follows the full-batch subgradient rule; ``'linear_svc'`` minimises the
     same objective with ``LinearSVC``; ``'standardized'`` does so on standardized features and
-    with an intercept.
+    with an intercept, for as many iterations as it needs.
     """
     sided = vectors.withColumn("split", split_side(split_key)).persist()
     try:
@@ -58,7 +58,7 @@ def fit_and_evaluate(vectors: DataFrame, split_key: str, iterations: int, solver
         train, test = sided.filter(F.col("split") == "train"), sided.filter(F.col("split") == "test")
         intercept = None
         if solver == "standardized":
-            model = train_standardized_svm(train, max_iter=iterations)
+            model = train_standardized_svm(train)
             weights, intercept = (model.weights, model.intercept) if model else ([], None)
         elif solver == "sgd":
             weights = train_svm_sgd(train, iterations=iterations)
@@ -228,7 +228,7 @@ def combined_model(
     return CombinedRun(result=result, vectors=vectors, topics=run, report=report)
 
 
-def compare_feature_sets(vectors: DataFrame, k: int = topics.DEFAULT_TOPICS, svm_iterations: int = 500) -> DataFrame:
+def compare_feature_sets(vectors: DataFrame, k: int = topics.DEFAULT_TOPICS) -> DataFrame:
     """Held-out ROC area of a standardized SVM on parts of the same combined vectors.
 
     ``vectors`` hold ``k`` topic features followed by the three structured ones.  One row per
@@ -240,7 +240,7 @@ def compare_feature_sets(vectors: DataFrame, k: int = topics.DEFAULT_TOPICS, svm
     try:
         for name, (start, size) in parts.items():
             part = vectors.select("hadm_id", "label", F.slice("features", start, size).alias("features"))
-            ev = fit_and_evaluate(part, "hadm_id", svm_iterations, "standardized")
+            ev = fit_and_evaluate(part, "hadm_id", 0, "standardized")
             rows.append((name, size, ev.auc.first()["auc"], ev.n_train, ev.n_test, ev.n_test_positive))
     finally:
         vectors.unpersist()

@@ -49,22 +49,15 @@ def _frame(spark, x, label):
 
 
 def _least_objective(x, y, reg):
-    """Minimum of the SVM objective by Newton steps on ever less smoothed hinges."""
-    z, penalty = np.hstack([x, np.ones((len(x), 1))]), reg * np.append(np.ones(x.shape[1]), 0)
-
-    def objective(w, width=0.0):
-        gap = np.maximum(0, 1 - y * (z @ w))
-        return (np.where(gap < width, gap**2 / (2 * width or 1), gap - width / 2)).mean() + penalty @ w**2 / 2
-
-    w = np.zeros(z.shape[1])
-    for width in 0.5 ** np.arange(14):
-        for _ in range(30):
-            gap = 1 - y * (z @ w)
-            slope = z.T @ (-y * np.clip(gap / width, 0, 1)) / len(y) + penalty * w
-            bend = (z.T * ((gap > 0) & (gap < width))) @ z / (width * len(y)) + np.diag(penalty + 1e-9)
-            step = np.linalg.solve(bend, slope)
-            w = min((w - step * 0.5**i for i in range(25)), key=lambda v: objective(v, width))
-    return objective(w)
+    """A lower bound of the SVM objective from its dual, by coordinate ascent; the intercept is all but unpenalised."""
+    z = np.hstack([x, np.full((len(x), 1), 10.0)])
+    m, size, a, w = len(y), (z**2).sum(axis=1), np.zeros(len(y)), np.zeros(z.shape[1])
+    for _ in range(1500):
+        for i in range(m):
+            new = min(max(a[i] + (1 - y[i] * (z[i] @ w)) * reg * m / size[i], 0.0), 1.0)
+            w += (new - a[i]) * y[i] * z[i] / (reg * m)
+            a[i] = new
+    return a.mean() - reg / 2 * w @ w
 
 
 def test_standardized_svm_is_near_its_minimum_and_ignores_scales(spark):
