@@ -2,7 +2,9 @@
 
 A gear hash rolls over the text's bytes and cuts wherever some of its bits are zero.  Cuts
 depend only on the last few bytes, so equal passages fall into equal chunks whatever stands
-before them.  Chunks are compared by digest; neighbouring repeated chunks join into passages.
+before them.  Neighbouring chunks are taken together until they are long enough to report, and
+these stretches are compared by digest: a document that shares one holds all of it, not only
+single chunks.  Overlapping stretches from the same document join into passages.
 """
 
 from __future__ import annotations
@@ -39,25 +41,39 @@ def chunk_ends(data: np.ndarray) -> list[int]:
     return ends
 
 
-def chunks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``(id, digest, start, end)`` of each chunk, positions in characters; an empty or null text has none."""
+def stretches(bounds: np.ndarray, min_chars: int) -> tuple[np.ndarray, np.ndarray]:
+    """First and last index into ``bounds``, the ascending chunk bounds of a text, of its shortest stretches of ``min_chars``.
+
+    From each chunk one goes forward, and to each chunk that ends none of these one goes back.  So
+    the stretches inside any long enough row of chunks cover all of it, and depend on nothing outside.
+    """
+    count = len(bounds)
+    until = np.searchsorted(bounds, bounds + max(min_chars, 1))
+    since = np.searchsorted(bounds, bounds - max(min_chars, 1), side="right") - 1
+    forward, back = np.flatnonzero(until < count), np.flatnonzero(since >= 0)
+    back = back[until[since[back]] != back]
+    return np.concatenate((forward, since[back])), np.concatenate((until[forward], back))
+
+
+def digests(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_chars: int = 100) -> DataFrame:
+    """``(id, digest, start, end)`` of each stretch, positions in characters; a text under ``min_chars`` has none."""
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
-        ids, digests, starts, ends = [], [], [], []
+        ids, found, starts, ends = [], [], [], []
         for key, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
             if not text:
                 continue
             data = np.frombuffer(text, dtype=np.uint8)
-            cuts = chunk_ends(data)
-            begins = [0, *cuts[:-1]]
-            digests += [xxhash.xxh3_64_intdigest(text[a:b]) for a, b in zip(begins, cuts)]
-            character = np.concatenate(([0], np.cumsum((data & 0xC0) != 0x80)))
-            ids += [key] * len(cuts)
-            starts.append(character[begins])
-            ends.append(character[cuts])
+            cuts = np.array([0, *chunk_ends(data)])
+            bounds = np.concatenate(([0], np.cumsum((data & 0xC0) != 0x80)))[cuts]
+            first, last = stretches(bounds, min_chars)
+            found += [xxhash.xxh3_64_intdigest(text[a:b]) for a, b in zip(cuts[first].tolist(), cuts[last].tolist())]
+            ids += [key] * len(first)
+            starts.append(bounds[first])
+            ends.append(bounds[last])
         join = lambda parts: pa.array(np.concatenate([np.empty(0, np.int32), *parts]).astype(np.int32))
         return pa.RecordBatch.from_arrays(
-            [pa.array(ids, pa.int64()), pa.array(np.array(digests, dtype=np.uint64).view(np.int64)), join(starts), join(ends)],
+            [pa.array(ids, pa.int64()), pa.array(np.array(found, dtype=np.uint64).view(np.int64)), join(starts), join(ends)],
             ["id", "digest", "start", "end"])
 
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("text"))
@@ -65,27 +81,30 @@ def chunks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> D
 
 
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_chars: int = 100) -> DataFrame:
-    """``(id, start, end, first_id)``: passages of at least ``min_chars`` whose chunks all occur in documents of smaller id.
+    """``(id, start, end, first_id)``: passages of at least ``min_chars`` that the document ``first_id``, of smaller id, holds too.
 
-    ``first_id`` is the smallest such document.  Positions are in characters; ``end`` is exclusive.
-    Repeats inside one document, and rows without an id, are left alone.
+    Each stretch of a passage counts for the smallest id that holds it whole.  Where a part of a
+    passage stands in a still earlier document, that part has a row of its own, and rows may overlap.
+    Positions are in characters; ``end`` is exclusive.  Repeats inside one document, and rows
+    without an id, are left alone.
     """
-    found = chunks(docs, id_col, text_col)
+    found = digests(docs, id_col, text_col, min_chars)
     shared = found.groupBy("digest").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id")).where("first_id < last_id")
     repeated = found.join(shared.select("digest", "first_id"), "digest").where("id > first_id").select("id", "start", "end", "first_id")
-    in_text = Window.partitionBy("id").orderBy("start")
-    begins = F.coalesce(F.col("start") != F.lag("end").over(in_text), F.lit(True))
-    runs = repeated.distinct().withColumn("begins", begins.cast("int")).withColumn("run", F.sum("begins").over(in_text))
-    passages = runs.groupBy("id", "run").agg(F.min("start").alias("start"), F.max("end").alias("end"), F.min("first_id").alias("first_id"))
-    return passages.where(F.col("end") - F.col("start") >= min_chars).select(F.col("id").alias(id_col), "start", "end", "first_id")
+    in_text = Window.partitionBy("id", "first_id").orderBy("start", "end")
+    reached = F.max("end").over(in_text.rowsBetween(Window.unboundedPreceding, -1))
+    begins = F.coalesce(F.col("start") >= reached, F.lit(True)).cast("int")
+    runs = repeated.withColumn("begins", begins).withColumn("run", F.sum("begins").over(in_text.rowsBetween(Window.unboundedPreceding, 0)))
+    passages = runs.groupBy("id", "first_id", "run").agg(F.min("start").alias("start"), F.max("end").alias("end"))
+    return passages.select(F.col("id").alias(id_col), "start", "end", "first_id")
 
 
 def remove_passages(docs: DataFrame, passages: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with the given passages cut from their texts; other columns and untouched texts stay as they are."""
+    """``docs`` with the given passages, which may overlap, cut from their texts; other columns and untouched texts stay as they are."""
     spans = passages.groupBy(F.col(id_col).alias("_id")).agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("_spans"))
     text, start = F.col(text_col), F.struct(F.lit("").alias("text"), F.lit(0).alias("at"))
     kept = F.aggregate("_spans", start, lambda done, s: F.struct(
-        F.concat(done["text"], F.substr(text, done["at"] + 1, s["start"] - done["at"])).alias("text"), s["end"].alias("at")),
+        F.concat(done["text"], F.substr(text, done["at"] + 1, s["start"] - done["at"])).alias("text"), F.greatest(done["at"], s["end"]).alias("at")),
         lambda done: F.concat(done["text"], F.substr(text, done["at"] + 1)))
     joined = docs.join(spans, F.col(id_col) == F.col("_id"), "left")
     return joined.withColumn(text_col, F.when(F.col("_spans").isNull(), text).otherwise(kept)).select(*docs.columns)

@@ -171,6 +171,36 @@ def test_repeated_passages_are_found_and_removed(spark):
     assert cleaned[3].text == texts[3] and cleaned[0].text == texts[0] and passage not in cleaned[17].text
 
 
+def test_passages_name_the_document_that_holds_them(spark):
+    """Documents 0 and 1 share a short and a long part of what 3 takes from 2; all texts are made up."""
+    rng = random.Random(7)
+    words = ["".join(rng.choices("abcdefghijklmnopé", k=rng.randint(2, 9))) for _ in range(5000)]
+    line, notice, before, between, after = (prose(rng, words, n) for n in (12, 80, 60, 60, 60))
+    passage = f"{before} {line} {between} {notice} {after}"
+    texts = [f"{prose(rng, words, 90)} {line} {prose(rng, words, 90)}", f"{prose(rng, words, 90)} {notice} {prose(rng, words, 90)}",
+             f"{prose(rng, words, 50)} {passage} {prose(rng, words, 50)}", f"{prose(rng, words, 70)} {passage} {prose(rng, words, 70)}"]
+    docs = docs_of(spark, texts)
+    found = substring_dedup.repeated_passages(docs)
+    rows = [r for r in found.collect() if r.doc_id == 3]
+    assert all(r.end - r.start >= 100 and texts[3][r.start:r.end] in texts[r.first_id] for r in rows)
+    assert {1, 2} <= {r.first_id for r in rows}
+    covered = {i for r in rows for i in range(r.start, r.end)}
+    assert len(covered) == max(covered) - min(covered) + 1 > len(passage) - 200
+    cleaned = rows_of(substring_dedup.remove_passages(docs, found))
+    assert cleaned[3].text == "".join(c for i, c in enumerate(texts[3]) if i not in covered)
+
+
+def test_stretches_cover_every_long_enough_row_of_chunks():
+    rng = random.Random(8)
+    bounds = np.cumsum([0] + [rng.choice((16, 20, 45, 130)) for _ in range(60)])
+    spans = list(zip(*(bounds[i].tolist() for i in substring_dedup.stretches(bounds, 100))))
+    assert all(b - a >= 100 for a, b in spans) and len(set(spans)) == len(spans)
+    for i, low in enumerate(bounds):
+        for high in bounds[i + 1:]:
+            inside = [(a, b) for a, b in spans if low <= a and b <= high]
+            assert high - low < 100 or (min(a for a, _ in inside), max(b for _, b in inside)) == (low, high)
+
+
 def test_fingerprints_follow_edits(spark):
     rng = random.Random(5)
     words = ["".join(rng.choices("abcdefghij", k=6)) for _ in range(2000)] + ["the"] * 200
