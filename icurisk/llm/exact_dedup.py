@@ -16,8 +16,9 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
-from icurisk.llm.frames import map_batches, map_stream
+from icurisk.llm.frames import keep_keys, map_batches, map_stream, row_key, ship_package
 
 BLANKS = re.compile(rb"[\x20\x09-\x0D]+")
 
@@ -119,7 +120,16 @@ def group_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         F.lower(F.hex("digest")).alias("text_sha256"))
 
 
+def _digests(texts: pa.Array) -> pa.Array:
+    return pa.array([hashlib.sha256(normalise(text or b"")).hexdigest() for text in texts.to_pylist()], pa.string())
+
+
 def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` whose document stays, with all their columns; rows without an id stay."""
-    gone = group_copies(docs, id_col, text_col).where("not kept").select(F.col(id_col).alias("_gone"))
-    return docs.join(gone, F.col(id_col) == F.col("_gone"), "left_anti")
+    """Exactly one row of each group of copies, with all its columns: one with the smallest id, or without any if none has one.
+
+    Rows are told apart by id and text, so ids may repeat or be missing.
+    """
+    ship_package(docs.sparkSession)
+    digest = F.arrow_udf(_digests, StringType())(F.col(text_col).cast("binary"))
+    kept = group_copies(docs, id_col, text_col).where("kept").select(row_key(F.col(id_col), F.col("text_sha256")))
+    return keep_keys(docs, row_key(F.col(id_col), digest), kept)

@@ -63,6 +63,22 @@ def map_batches(df: DataFrame, fn: Callable[[pa.RecordBatch], pa.RecordBatch], s
     return map_stream(df, run, schema)
 
 
+def row_key(row_id: Column, digest: Column) -> Column:
+    """What tells documents apart where ids repeat or are missing: the digest of the text with the id."""
+    return F.concat(digest, F.lit(":"), F.coalesce(row_id.cast("long").cast("string"), F.lit("")))
+
+
+def keep_keys(docs: DataFrame, key: Column, kept: DataFrame) -> DataFrame:
+    """For each ``key`` in the only column of ``kept`` exactly one row of ``docs``, with all its columns.
+
+    Rows that share a key are reduced before they are shuffled, so any number of them will do; the
+    choice among them depends on their content only.
+    """
+    keyed = docs.select(key.alias("_key"), F.struct(*docs.columns).alias("_row"))
+    single = keyed.groupBy("_key").agg(F.min_by("_row", F.xxhash64(F.to_json("_row"))).alias("_row"))
+    return single.join(kept.toDF("_key"), "_key", "left_semi").select("_row.*")
+
+
 def new_folder(spark: SparkSession, name: str) -> str:
     """A folder name not used before, below the checkpoint folder that all executors share."""
     return posixpath.join(checkpoint_root(spark), f"{name}-{uuid.uuid4().hex}")

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from icurisk.llm.components import connected_components
-from icurisk.llm.frames import map_batches, map_stream
+from icurisk.llm.frames import keep_keys, map_batches, map_stream, row_key
 
 SEED = 42
 PAIRS_AT_ONCE = 1 << 20
@@ -42,15 +42,20 @@ def fingerprint(text: bytes, shingle: int = 3) -> int:
     return int.from_bytes(np.packbits(ones * 2 > len(hashes)).tobytes(), "big")
 
 
-def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 3) -> DataFrame:
-    """``(id, simhash long)`` of every whole text, the 64 bits read as a signed number; null counts as empty."""
+def fingerprints(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 3, carried: tuple[str, ...] = (),
+) -> DataFrame:
+    """``(id, simhash long)`` of every whole text, the 64 bits read as a signed number; null counts as empty.
+
+    The string columns ``carried`` follow unchanged.
+    """
 
     def measure(batch: pa.RecordBatch) -> pa.RecordBatch:
         found = np.array([fingerprint(text or b"", shingle) for text in batch.column(1).to_pylist()], dtype=np.uint64)
-        return pa.RecordBatch.from_arrays([batch.column(0), pa.array(found.view(np.int64))], ["id", "simhash"])
+        return pa.RecordBatch.from_arrays([batch.column(0), pa.array(found.view(np.int64)), *batch.columns[2:]], ["id", "simhash", *carried])
 
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("text"))
-    return map_batches(rows, measure, "id long, simhash long").withColumnRenamed("id", id_col)
+    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("text"), *carried)
+    return map_batches(rows, measure, "id long, simhash long" + "".join(f", {name} string" for name in carried)).withColumnRenamed("id", id_col)
 
 
 def close_pairs(values: np.ndarray, fixed: int, budget: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -176,7 +181,14 @@ def near_duplicates(
 def keep_one_of_each(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 3, max_distance: int = 2,
 ) -> DataFrame:
-    """The rows of ``docs`` with the smallest id of their component, all columns kept; rows without an id stay."""
-    groups = near_duplicates(docs, id_col, text_col, shingle, max_distance)
-    gone = groups.where(F.col(id_col) != F.col("component_id")).select(F.col(id_col).alias("_gone"))
-    return docs.join(gone, F.col(id_col) == F.col("_gone"), "left_anti")
+    """Exactly one row of each group of near duplicates, with all its columns: one with the smallest id, if any has one.
+
+    Fingerprints are linked, not ids, and rows are told apart by id and text, so ids may repeat or be missing.
+    """
+    key = row_key(F.col(id_col), F.sha2(F.coalesce(F.col(text_col).cast("binary"), F.lit(b"")), 256))
+    marked = fingerprints(docs.withColumn("_key", key), id_col, text_col, shingle, ("_key",)).checkpoint()
+    prints = marked.select(F.col("simhash").alias("id"), "simhash").distinct()
+    components = connected_components(linked_pairs(prints, max_distance)).withColumnRenamed("id", "simhash")
+    first = F.min(F.struct(F.col(id_col).isNull(), F.col(id_col), F.col("_key")))
+    groups = marked.join(components, "simhash", "left").groupBy(F.coalesce("component", "simhash")).agg(first.alias("first"))
+    return keep_keys(docs, key, groups.select("first._key"))

@@ -50,6 +50,16 @@ def test_exact_copies_without_ids_and_without_rows(spark):
     assert exact_dedup.group_copies(docs_of(spark, ["a"]).limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("keep", [exact_dedup.drop_copies, simhash.keep_one_of_each])
+def test_one_row_of_each_group_stays_where_ids_repeat_or_are_missing(spark, keep):
+    rows = [(1, "a"), (5, "a"), (5, "b"), (6, "c"), (6, "d"), (7, "e"), (7, "e"), (None, "e"), (None, "f"), (None, "f"), (None, "g"), (8, None), (None, "")]
+    docs = spark.createDataFrame([(i, t, "x") for i, t in rows], "doc_id long, text string, lang string").repartition(3)
+    got = keep(docs)
+    assert got.columns == docs.columns
+    assert sorted(((r.doc_id, r.text) for r in got.collect()), key=str) == sorted(
+        [(1, "a"), (5, "b"), (6, "c"), (6, "d"), (7, "e"), (None, "f"), (None, "g"), (8, None)], key=str)
+
+
 def plain_simhash(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     hashes = [xxhash.xxh64_intdigest(" ".join(words[i:i + 3]), 42) for i in range(max(1, len(words) - 2))] if words else []
