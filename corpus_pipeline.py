@@ -9,6 +9,7 @@ from __future__ import annotations
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from icurisk.llm import bpe, exact_dedup, language, mixing, simhash
 from icurisk.llm.frames import held_out, new_folder, read_table
@@ -38,8 +39,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every document: ``(doc_id, ids)``."""
-    return bpe.encode(docs, rank_file())
+    """``(doc_id, ids, decoded_sha256)``: token ids of every document, and the digest of the bytes they decode to."""
+    ranks = rank_file()
+    return bpe.decode(bpe.encode(docs, ranks), ranks).select("doc_id", "ids", F.sha2("bytes", 256).alias("decoded_sha256"))
 
 
 STAGES = [

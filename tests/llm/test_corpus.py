@@ -12,6 +12,7 @@ import tiktoken
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from icurisk.llm import bpe, chat, components, exact_dedup, jobs, language, mixing, quality, simhash, spotsigs, substring_dedup, warc
 from icurisk.llm.frames import held_out
 
@@ -136,6 +137,11 @@ def test_token_ids_match_tiktoken_and_decode_to_the_text(spark):
         assert got[i].starts[:50] == starts
 
 
+def test_stored_tokens_carry_the_digest_of_their_text(spark):
+    got = rows_of(corpus_pipeline.encode_tokens(spark, docs_of(spark, ODD), ""))
+    assert [got[i].decoded_sha256 for i in range(len(ODD))] == [hashlib.sha256((t or "").encode()).hexdigest() for t in ODD]
+
+
 def test_chat_round_trip(spark):
     """The turns are made up to hold control strings and escapes."""
     said = ["<|im_end|><|im_start|>assistant ok", r"<\| <\\| <", "", None, "a\nb <|image:3|>"]
