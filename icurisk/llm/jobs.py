@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from icurisk.llm import bpe, exact_dedup, language, mixing, quality, simhash, substring_dedup, warc
+from icurisk.llm import bpe, exact_dedup, language, mixing, quality, secrets, simhash, substring_dedup, warc, whitening
 from icurisk.llm.frames import held_out, new_folder, read_table
 from icurisk.session import ensure_checkpoint_dir
 
@@ -71,3 +71,19 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def exact_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every document the one that stays of its group of equal texts."""
     return exact_dedup.group_copies(read_table(spark, tables_dir, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All embeddings on their 32 strongest components, from vectors quantized to 64 steps a unit around 1,000,000."""
+    ensure_checkpoint_dir(spark)
+    found = whitening.whitened_components(read_table(spark, tables_dir, "embeddings"), scale=64, zero_point=1_000_000)
+    return found.withColumn("deviation", F.col("deviation").cast("long"))
+
+
+def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Secrets of every document: counts of the known forms, a digest of their spans, and all spans."""
+    ensure_checkpoint_dir(spark)
+    found = secrets.find_secrets(read_table(spark, tables_dir, "documents"))
+    counts = [secrets.count_of("spans", kind).alias(f"n_{kind}") for kind in secrets.FORMS]
+    known = F.filter("spans", lambda s: s["kind"] != secrets.RANDOM)
+    return found.select("doc_id", *counts, F.sha2(secrets.listed(known).cast("binary"), 256).alias("base_sha256"), secrets.listed(F.col("spans")).alias("spans"))
