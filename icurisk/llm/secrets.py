@@ -10,6 +10,8 @@ all texts.  Everything is done by DataFrame functions.
 from __future__ import annotations
 
 import math
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,10 +20,12 @@ from pyspark.sql import functions as F
 FORMS = {
     "assign": (r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
     "access": (r"AKIA[A-Z0-9]+", 0, 20),
-    "hex": (r"[0-9a-f]{24,}", 0, 24),
+    "hex": (r"(?<![0-9a-f])[0-9a-f]{24,}", 0, 24),
 }
+# A text in lower case without any of these assigns nothing; looking for them is much faster than the pattern.
+ASSIGN_WORDS = ("passw", "secret", "token", "api")
 RANDOM = "random"
-TOKEN = r"[A-Za-z0-9+/_=-]{20,}"
+TOKEN = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}"
 DIGITS, UPPER = "0123456789", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 # Encodings by the characters that a token uses; the first that fits counts.  Pairs of pattern and alphabet.
 ENCODINGS = [
@@ -53,10 +57,15 @@ def _places(sizes: Column) -> Column:
     return F.when(F.size(sizes) > 0, F.flatten(shifted)).otherwise(F.array().cast("array<int>"))
 
 
-def with_matches(rows: DataFrame, text_col: str, pattern: str, name: str) -> DataFrame:
-    """Add ``name``: ``array<struct<start, end, match>>`` of all leftmost matches that do not overlap, in code points."""
+def with_matches(rows: DataFrame, text_col: str, pattern: str, name: str, needed: tuple[str, ...] = ()) -> DataFrame:
+    """Add ``name``: ``array<struct<start, end, match>>`` of all leftmost matches that do not overlap, in code points.
+
+    Texts that hold none of the strings ``needed``, in lower case, are known to have no match.
+    """
     matches, gaps = f"{name}_matches", f"{name}_gaps"
     hit = F.col(text_col).rlike(pattern)
+    if needed:
+        hit = reduce(or_, [F.contains(F.lower(text_col), F.lit(word)) for word in needed]) & hit
     none = F.array().cast("array<string>")
     cut = rows.withColumn(matches, F.when(hit, F.regexp_extract_all(text_col, F.lit(pattern), 0)).otherwise(none)).withColumn(
         gaps, F.when(hit, F.split(text_col, pattern)).otherwise(none))
@@ -74,7 +83,7 @@ def _two_sided(z: Column) -> Column:
     return t * (0.254829592 + t * (-0.284496736 + t * (1.421413741 + t * (-1.453152027 + t * 1.061405429)))) * F.exp(-x * x)
 
 
-def randomness(codes: Column, letters: int) -> Column:
+def randomness(codes: Column, letters: Column) -> Column:
     """Chance that random characters look no more random than ``codes``, numbers from 0 to ``letters - 1``.
 
     The least of three tests, times three: chi-squared for an even use of the alphabet, the number of
@@ -83,7 +92,7 @@ def randomness(codes: Column, letters: int) -> Column:
     n = F.size(codes)
     pairs = F.zip_with(F.slice(codes, 1, n - 1), F.slice(codes, 2, n - 1), lambda a, b: F.struct(a.alias("a"), b.alias("b")))
     squares = _sum(F.transform(F.array_distinct(codes), lambda c: F.pow(F.size(F.filter(codes, lambda other: other == c)), F.lit(2.0))))
-    mean, variance = letters - 1.0, 2 * (letters - 1) * (n - 1) / n
+    mean, variance = letters - 1, 2 * (letters - 1) * (n - 1) / n
     # The cube root of chi-squared is close to normal, also where a token is short for its alphabet.
     spread = variance / (9 * mean * mean)
     chi = (F.cbrt((letters * squares / n - n) / mean) - (1 - spread)) / F.sqrt(spread)
@@ -94,18 +103,24 @@ def randomness(codes: Column, letters: int) -> Column:
     return F.least(F.lit(1.0), 3 * F.least(*map(_two_sided, (chi, runs, serial))))
 
 
-def _codes(token: Column, alphabet: str) -> Column:
-    return F.transform(F.split(token, ""), lambda c: F.instr(F.lit(alphabet), c) - 1)
+def _coded(match: Column) -> Column:
+    """A found token as ``struct<start, end, letters, codes>``: its characters' places in the alphabet it suggests."""
+    token = match["match"]
+    alphabet = F.lit(ENCODINGS[-1][1])
+    for pattern, letters in reversed(ENCODINGS[:-1]):
+        alphabet = F.when(token.rlike(pattern), letters).otherwise(alphabet)
+    plain = F.translate(F.rtrim(token, F.lit("=")), "-_", "+/")
+    plain = F.when(token.rlike(ENCODINGS[0][0]), F.upper(plain)).otherwise(plain)
+    codes = F.transform(F.split(plain, ""), lambda c: F.instr(alphabet, c) - 1)
+    return F.struct(match["start"].alias("start"), match["end"].alias("end"), F.length(alphabet).alias("letters"), codes.alias("codes"))
 
 
-def _chance(token: Column) -> Column:
-    """:func:`randomness` of a token under the encoding that its characters suggest."""
-    plain = F.translate(F.rtrim(token, F.lit("=")), "-_", "+/")
-    chosen = F.lit(None).cast("double")
-    for pattern, alphabet in reversed(ENCODINGS):
-        one_case = F.upper(plain) if "a" not in alphabet else plain
-        chosen = F.when(token.rlike(pattern), randomness(_codes(one_case, alphabet), len(alphabet))).otherwise(chosen)
-    return chosen
+def _judged(coded: Column) -> Column:
+    """A coded token as ``struct<start, end, length_class, evidence>``, the evidence being against randomness."""
+    evidence = F.floor(-F.log(randomness(coded["codes"], coded["letters"])) * STEPS)
+    return F.struct(coded["start"].alias("start"), coded["end"].alias("end"),
+                    F.floor(2 * F.log2(coded["end"] - coded["start"])).cast("int").alias("length_class"),
+                    F.least(evidence, F.lit(MOST_STEPS)).cast("int").alias("evidence"))
 
 
 def least_evidence(tokens: DataFrame, rate: float) -> dict[int, int]:
@@ -141,14 +156,12 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     known = []
     for order, (kind, (pattern, group, least)) in enumerate(FORMS.items()):
-        rows = with_matches(rows, "text", pattern, kind)
+        rows = with_matches(rows, "text", pattern, kind, ASSIGN_WORDS if kind == "assign" else ())
         known.append(_as_spans(_long_enough(F.col(kind), pattern, group, least), order, kind))
     rows = with_matches(rows, "text", TOKEN, RANDOM)
     mixed = F.filter(RANDOM, lambda m: m["match"].rlike("[0-9]") & m["match"].rlike("[A-Za-z]"))
-    judged = F.transform(mixed, lambda m: F.struct(
-        m["start"].alias("start"), m["end"].alias("end"), F.floor(2 * F.log2(F.length(m["match"]))).cast("int").alias("length_class"),
-        F.least(F.floor(-F.log(_chance(m["match"])) * STEPS), F.lit(MOST_STEPS)).cast("int").alias("evidence")))
-    found = rows.select("id", F.concat(*known).alias("known"), judged.alias("tokens")).checkpoint()
+    coded = rows.select("id", F.concat(*known).alias("known"), F.transform(mixed, _coded).alias("tokens"))
+    found = coded.withColumn("tokens", F.transform("tokens", _judged)).checkpoint()
     ordinary = least_evidence(found.select(F.explode("tokens").alias("t")).select("t.length_class", "t.evidence"), rate)
     limits = F.create_map(*[F.lit(n) for pair in ordinary.items() for n in pair]) if ordinary else F.lit(None).cast("map<int,int>")
     passed = F.filter("tokens", lambda t: t["evidence"] < F.coalesce(F.try_element_at(limits, t["length_class"]), F.lit(MOST_STEPS + 1)))

@@ -64,7 +64,7 @@ def test_chances_are_even_for_random_characters(spark):
     rng = random.Random(3)
     for letters, length in ((16, 24), (62, 20), (64, 200)):
         rows = [([rng.randrange(letters) for _ in range(length)],) for _ in range(3000)]
-        got = [r.p for r in spark.createDataFrame(rows, "codes array<int>").select(secrets.randomness(F.col("codes"), letters).alias("p")).collect()]
+        got = [r.p for r in spark.createDataFrame(rows, "codes array<int>").select(secrets.randomness(F.col("codes"), F.lit(letters)).alias("p")).collect()]
         assert all(sum(p <= level for p in got) <= 3000 * level * 1.5 + 4 * math.sqrt(3000 * level) for level in (0.3, 0.05, 0.01))
         assert sum(p <= 0.3 for p in got) > 3000 * 0.1
 
