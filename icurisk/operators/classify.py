@@ -181,46 +181,66 @@ def train_svm(
     return [*weights, float(model.intercept)] if fit_intercept else weights
 
 
+class HingeSearch:
+    """The search for one SVM: weights and an unpenalised intercept that minimise mean hinge loss + ``reg_param / 2 * |w|^2``.
+
+    The hinge's corner is rounded over a width that shrinks until its effect is below ``tolerance``
+    of the objective; Newton steps then need few passes over the rows, where gradient methods stall
+    at the corner.  A step takes two sums over the rows: :meth:`sums`, from which :meth:`propose` makes
+    steps of several dampings, and :meth:`losses`, by which :meth:`choose` takes the best.
+    """
+
+    DAMPINGS = 10.0 ** np.arange(-8, 5)
+
+    def __init__(self, features: int, reg_param: float, rows: int, tolerance: float = 0.005) -> None:
+        self.penalty, self.rows, self.tolerance = reg_param * np.append(np.ones(features), 0.0), rows, tolerance
+        self.w, self.width, self.tried, self.done = np.zeros(features + 1), 4.0, None, False
+
+    def sums(self, x: np.ndarray, y: np.ndarray) -> np.ndarray:
+        """Slope and curvature of the rounded loss over rows ``x`` with labels -1 or 1."""
+        x = np.hstack([x, np.ones((len(x), 1))])
+        gap = 1.0 - y * (x @ self.w)
+        bent = x[(gap > 0) & (gap < self.width)]
+        return np.vstack([-(y * np.clip(gap / self.width, 0.0, 1.0)) @ x, bent.T @ bent / self.width])
+
+    def propose(self, total: np.ndarray) -> None:
+        if not np.isfinite(total).all():
+            raise ValueError("features must be finite numbers")
+        slope, curvature = total[0] / self.rows + self.penalty * self.w, total[1:] / self.rows + np.diag(self.penalty)
+        steps = [np.linalg.solve(curvature + damping * np.eye(len(self.w)), slope) for damping in self.DAMPINGS]
+        self.tried = self.w[:, None] - np.stack([*steps, np.zeros(len(self.w))], axis=1)
+
+    def losses(self, x: np.ndarray, y: np.ndarray) -> np.ndarray:
+        """Rounded loss over the rows for each proposed step; the last is no step."""
+        gap = np.maximum(0.0, 1.0 - y[:, None] * (x @ self.tried[:-1] + self.tried[-1]))
+        return np.where(gap < self.width, gap**2 / (2.0 * self.width), gap - self.width / 2.0).sum(axis=0)
+
+    def choose(self, total: np.ndarray) -> None:
+        value = total / self.rows + self.penalty @ self.tried**2 / 2.0
+        best = int(value.argmin())
+        self.w = self.tried[:, best]
+        if value[-1] - value[best] <= 0.1 * self.tolerance * value[best]:
+            self.done = self.width / 2.0 <= self.tolerance * value[best] or self.width < 1e-9
+            self.width /= 4.0
+
+
 def train_svm_newton(
     train: DataFrame, features: str = "features", label: str = "label", reg_param: float = DEFAULT_REG_PARAM,
     tolerance: float = 0.005, rows_per_partition: int = 100_000,
 ) -> tuple[list[float], float]:
-    """Weights and unpenalised intercept that minimise mean hinge loss + ``reg_param / 2 * |w|^2``.
+    """Weights and intercept of the linear SVM, found by a :class:`HingeSearch`.
 
-    The hinge's corner is rounded over a width that shrinks until its effect is below
-    ``tolerance`` of the objective; Newton steps then need few passes over the rows, where
-    gradient methods stall at the corner.  Each step is tried with several dampings at once.  A
-    pass sums slope and curvature per partition, whose size depends on the number of features
-    only.  Features should be of similar scale, and both classes present.
+    A pass sums slope and curvature per partition, whose size depends on the number of features
+    only.  Features should be of similar scale, and both classes present; one that is not a finite
+    number raises ``ValueError``.
     """
     data, m, d = _matrices(train, features, label, rows_per_partition)
-    penalty, w, width = reg_param * np.append(np.ones(d), 0.0), np.zeros(d + 1), 4.0
-    dampings = 10.0 ** np.arange(-8, 5)
-
-    def sums(block: tuple[np.ndarray, np.ndarray], w: np.ndarray, width: float) -> np.ndarray:
-        x, y = np.hstack([block[0], np.ones((len(block[0]), 1))]), block[1]
-        gap = 1.0 - y * (x @ w)
-        bent = x[(gap > 0) & (gap < width)]
-        return np.vstack([-(y * np.clip(gap / width, 0.0, 1.0)) @ x, bent.T @ bent / width])
-
-    def losses(block: tuple[np.ndarray, np.ndarray], tried: np.ndarray, width: float) -> np.ndarray:
-        gap = np.maximum(0.0, 1.0 - block[1][:, None] * (block[0] @ tried[:-1] + tried[-1]))
-        return np.where(gap < width, gap**2 / (2.0 * width), gap - width / 2.0).sum(axis=0)
-
+    search = HingeSearch(d, reg_param, m, tolerance)
     try:
-        while True:
-            total = data.map(lambda block, w=w, width=width: sums(block, w, width)).treeReduce(np.add) / m
-            slope, curvature = total[0] + penalty * w, total[1:] + np.diag(penalty)
-            steps = [np.linalg.solve(curvature + damping * np.eye(d + 1), slope) for damping in dampings]
-            tried = w[:, None] - np.stack([*steps, np.zeros(d + 1)], axis=1)
-            loss = data.map(lambda block, tried=tried, width=width: losses(block, tried, width)).treeReduce(np.add) / m
-            value = loss + penalty @ tried**2 / 2.0  # the last is that of w itself
-            best = int(value.argmin())
-            w = tried[:, best]
-            if value[-1] - value[best] <= 0.1 * tolerance * value[best]:
-                if width / 2.0 <= tolerance * value[best] or width < 1e-9:
-                    return w[:-1].tolist(), float(w[-1])
-                width /= 4.0
+        while not search.done:
+            search.propose(data.map(lambda block, s=search: s.sums(*block)).treeReduce(np.add))
+            search.choose(data.map(lambda block, s=search: s.losses(*block)).treeReduce(np.add))
+        return search.w[:-1].tolist(), float(search.w[-1])
     finally:
         data.unpersist()
 
@@ -329,6 +349,40 @@ def roc_auc(scored: DataFrame, score: str = "score", label: str = "label") -> Da
     return _auc_from_groups(cum.withColumn("_below", F.col("_cum_neg") - F.col("neg")), "_below")
 
 
+def roc_areas(scored: DataFrame, groups: list[str], score: str = "score", label: str = "label") -> DataFrame:
+    """:func:`roc_auc` of each group: ``(<groups>, auc, positives, negatives)``.
+
+    All groups share one running total, less what comes before each, so a large one is not sorted in one task.
+    """
+    per_score = scored.filter(F.col(label).isin(0.0, 1.0)).groupBy(*groups, F.col(score).cast("double").alias("_score")).agg(*_class_counts(label))
+    before = F.col("_cum_neg") - F.col("neg")
+    sums = running_totals(per_score, [*groups, "_score"], {"_cum_neg": F.col("neg")}).groupBy(*groups).agg(
+        F.sum(F.col("pos") * (before + 0.5 * F.col("neg"))).alias("_num"), F.min(before).alias("_start"),
+        F.sum("pos").alias("positives"), F.sum("neg").alias("negatives"), F.count_if(F.col("_score").isNull()).alias("_unscored"))
+    share = F.col("_num") / F.col("positives") - F.col("_start")
+    known = (F.col("positives") > 0) & (F.col("negatives") > 0) & (F.col("_unscored") == 0)
+    return sums.select(*groups, F.when(known, share / F.col("negatives")).alias("auc"), "positives", "negatives")
+
+
+def placements(scored: DataFrame, key: str, scores: list[str], label: str = "label") -> DataFrame:
+    """``(key, label, placements array)``: per score column, the share of the other class that the row is on the right side of.
+
+    For a positive row these are the negatives that score lower, for a negative one the positives
+    that score higher; ties count half.  Their mean over either class is the ROC area.  Null where the
+    score is null or the other class is empty.  ``key`` must be unique.
+    """
+    pairs = F.array(*[F.struct(F.lit(i).alias("at"), F.col(name).cast("double").alias("score")) for i, name in enumerate(scores)])
+    rows = scored.filter(F.col(label).isin(0.0, 1.0)).select(key, F.col(label).alias("label"), F.explode(pairs).alias("s")).select(key, "label", "s.at", "s.score")
+    per_score = rows.where("score IS NOT NULL").groupBy("at", "score").agg(*_class_counts("label"))
+    cum = running_totals(per_score, ["at", "score"], {"_pos": F.col("pos"), "_neg": F.col("neg")})
+    ends = cum.groupBy("at").agg(F.max("_pos").alias("_last"), F.min(F.col("_neg") - F.col("neg")).alias("_first"), F.sum("pos").alias("_n_pos"), F.sum("neg").alias("_n_neg"))
+    right = F.when(F.col("label") == 1.0, (F.col("_neg") - F.col("_first") - F.col("neg") / 2) / F.nullif("_n_neg", F.lit(0))).otherwise(
+        (F.col("_last") - F.col("_pos") + F.col("pos") / 2) / F.nullif("_n_pos", F.lit(0)))
+    placed = rows.join(cum.join(F.broadcast(ends), "at"), ["at", "score"], "left").select(key, "label", "at", right.alias("placement"))
+    each = [F.max(F.when(F.col("at") == i, F.col("placement"))) for i in range(len(scores))]
+    return placed.groupBy(key, "label").agg(F.array(*each).alias("placements"))
+
+
 def roc_auc_binned(scored: DataFrame, score: str = "score", label: str = "label", num_bins: int = 1000,
                    accuracy: int = 100_000) -> DataFrame:
     """Approximate ROC area through at most ``num_bins`` points.

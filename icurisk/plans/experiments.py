@@ -16,6 +16,7 @@ from icurisk.operators.classify import (
     baseline_vectors,
     combined_vectors,
     join_feature_sets,
+    placements,
     roc_auc,
     score_margin,
     score_standardized,
@@ -246,3 +247,37 @@ def compare_feature_sets(vectors: DataFrame, k: int = topics.DEFAULT_TOPICS) ->
         vectors.unpersist()
     return vectors.sparkSession.createDataFrame(
         rows, "feature_set string, n_features int, auc double, n_train bigint, n_test bigint, n_test_positive bigint")
+
+
+def auc_intervals(vectors: DataFrame, k: int = topics.DEFAULT_TOPICS) -> DataFrame:
+    """Differences between the held-out ROC areas of :func:`compare_feature_sets`, with 95% confidence intervals.
+
+    Of the rows of one admission the one with the smallest ``icustay_id`` counts.  The variance of a
+    difference comes from how each test row's placement among the other class changes between two
+    feature sets (DeLong's method), so that the sets are compared over the same patients.
+    """
+    parts = {"structured": (k + 1, 3), "topics": (1, k), "combined": (1, k + 3)}
+    single = vectors.groupBy("hadm_id").agg(F.min_by(F.struct("label", "features"), "icustay_id").alias("v")).select("hadm_id", "v.*").persist()
+    try:
+        scored = single.filter(split_side("hadm_id") == "test")
+        for name, (start, size) in parts.items():
+            part = F.slice("features", start, size)
+            model = train_standardized_svm(single.filter(split_side("hadm_id") == "train").select("label", part.alias("features")))
+            scored = score_standardized(scored.withColumn("_part", part), model, "_part").withColumnRenamed("score", name)
+        placed = placements(scored.drop("_part"), "hadm_id", list(parts)).checkpoint()
+    finally:
+        single.unpersist()
+    rows = []
+    for first, second in (("structured", "topics"), ("structured", "combined"), ("topics", "combined")):
+        a, b = (F.get("placements", F.lit(list(parts).index(name))) for name in (first, second))
+        dead = F.col("label") == 1.0
+        rows.append(placed.agg(
+            F.avg(F.when(dead, a)).alias("auc_first"), F.avg(F.when(dead, b)).alias("auc_second"),
+            F.var_samp(F.when(dead, b - a)).alias("_p"), F.var_samp(F.when(~dead, b - a)).alias("_n"),
+            F.count_if(dead).alias("n_positive"), F.count_if(~dead).alias("n_negative"),
+        ).select(F.lit(first).alias("first_set"), F.lit(second).alias("second_set"), "*"))
+    difference = F.col("auc_second") - F.col("auc_first")
+    error = F.sqrt(F.col("_p") / F.nullif("n_positive", F.lit(0)) + F.col("_n") / F.nullif("n_negative", F.lit(0)))
+    return rows[0].union(rows[1]).union(rows[2]).select(
+        "first_set", "second_set", "auc_first", "auc_second", difference.alias("difference"), error.alias("standard_error"),
+        (difference - 1.96 * error).alias("low"), (difference + 1.96 * error).alias("high"), "n_positive", "n_negative")

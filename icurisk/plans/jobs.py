@@ -19,9 +19,9 @@ from icurisk.functions.clinical import age_at as age_expr
 from icurisk.functions.clinical import encode_gender as gender_expr
 from icurisk.functions.text import counting_tokens as counting_expr
 from icurisk.functions.text import scoring_tokens as scoring_expr
-from icurisk.operators import classify, cohort, curation, outcomes, sampling, stats, text, topics
+from icurisk.operators import classify, cohort, curation, outcomes, sampling, stats, survival, text, topics, validation
 from icurisk.plans import experiments, risk
-from icurisk.session import output_path
+from icurisk.session import ensure_checkpoint_dir, output_path
 from icurisk.sources import dump, keyed_table, sinks
 from icurisk.sources.tables import NOTE_COLUMNS, load, read_stopwords as distinct_stopwords, table_path
 from icurisk.sources.tables import scan_clinical_table as scan_table
@@ -161,6 +161,24 @@ def cohort_class_counts(spark: SparkSession, d: str) -> DataFrame:
     return sampling.cohort_class_counts(_labelled_window(spark, d))
 
 
+# ---------------------------------------------------------------- survival
+
+
+def _follow_up(spark: SparkSession, d: str) -> DataFrame:
+    ensure_checkpoint_dir(spark)
+    return survival.follow_up(adults(spark, d), _t(spark, d, "admissions"))
+
+
+def survival_curves(spark: SparkSession, d: str) -> DataFrame:
+    """How long adult patients survive after entering intensive care, by severity, and whether that differs."""
+    return survival.survival_curves(_follow_up(spark, d))
+
+
+def hazard_model(spark: SparkSession, d: str) -> DataFrame:
+    """How sex, age and severity each change the risk of dying over time."""
+    return survival.hazard_model(_follow_up(spark, d))
+
+
 # ---------------------------------------------------------------- sampling
 
 
@@ -375,6 +393,16 @@ def compare_feature_sets(spark: SparkSession, d: str) -> DataFrame:
     return experiments.compare_feature_sets(combined_vectors(spark, d), TOPICS)
 
 
+def auc_interval(spark: SparkSession, d: str) -> DataFrame:
+    """Whether notes really improve the prediction, or only by chance: the areas' differences with confidence intervals."""
+    return experiments.auc_intervals(combined_vectors(spark, d), TOPICS)
+
+
+def cross_validated_auc(spark: SparkSession, d: str) -> DataFrame:
+    """Held-out ROC areas of the combined features for five penalties in ten folds by patient."""
+    return validation.cross_validated_auc(combined_vectors(spark, d))
+
+
 def topic_outcomes(spark: SparkSession, d: str) -> DataFrame:
     """Each topic's heaviest terms and its mean share in admissions by outcome."""
     run = _topic_run(spark, d)
