@@ -14,21 +14,21 @@ from pyspark.ml.clustering import LDA, DistributedLDAModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from icurisk.operators.ordering import dense_positions
 from icurisk.operators.text import NOTE_KEY, count_vectors
-from icurisk.session import ensure_checkpoint_dir, scratch_path
+from icurisk.session import ensure_checkpoint_dir, remove_made, scratch_path
 
 DEFAULT_TOPICS = 35
 DEFAULT_LDA_ITERATIONS = 50
 DEFAULT_SEED = 11
 
 
-def document_vectors(notes: DataFrame, vocabulary: DataFrame, lowercase: bool = False) -> DataFrame:
-    """One sparse count vector per note with vocabulary tokens: ``(note_key, vector)``.
+def document_vectors(notes: DataFrame, vocabulary: DataFrame, lowercase: bool = False, path: str | None = None) -> DataFrame:
+    """One sparse count vector per note with vocabulary tokens: ``(note_key, hadm_id, vector)``, stored at ``path``, a new folder.
 
     Notes without such a token have no part in a topic model and get no row.  Vectors are
     written in the stored form of ML vectors and read back as such, so the vocabulary is
@@ -36,19 +36,25 @@ def document_vectors(notes: DataFrame, vocabulary: DataFrame, lowercase: bool =
     """
     spark = notes.sparkSession
     entry = F.struct(F.col("term_id").cast("int").alias("term_id"), F.col("count").cast("double").alias("count"))
-    per_note = count_vectors(notes, vocabulary, lowercase).groupBy(NOTE_KEY).agg(F.array_sort(F.collect_list(entry)).alias("_entries"))
+    per_note = count_vectors(notes, vocabulary, lowercase).groupBy(NOTE_KEY, "hadm_id").agg(F.array_sort(F.collect_list(entry)).alias("_entries"))
     sparse = F.struct(
         F.lit(0).cast("tinyint").alias("type"),
         F.lit(vocabulary.count()).cast("int").alias("size"),
         F.col("_entries.term_id").alias("indices"),
         F.col("_entries.count").alias("values"),
     )
-    path = scratch_path(spark, "note-vectors")
-    per_note.select(NOTE_KEY, sparse.alias("vector")).write.parquet(path)
-    schema = T.StructType([T.StructField(NOTE_KEY, T.LongType()), T.StructField("vector", VectorUDT())])
+    path = path or scratch_path(spark, "note-vectors")
+    per_note.select(NOTE_KEY, F.col("hadm_id").cast("long"), sparse.alias("vector")).write.parquet(path)
+    schema = T.StructType([T.StructField(NOTE_KEY, T.LongType()), T.StructField("hadm_id", T.LongType()), T.StructField("vector", VectorUDT())])
     return spark.read.schema(schema).parquet(path)
 
 
+def stored_term_counts(spark: SparkSession, path: str) -> DataFrame:
+    """``(hadm_id, term_id, count)``: totals per admission of the note vectors that :func:`document_vectors` stored at ``path``."""
+    entries = F.explode(F.arrays_zip(F.col("vector.indices").alias("term_id"), F.col("vector.values").alias("count")))
+    return spark.read.parquet(path).select("hadm_id", entries.alias("e")).groupBy("hadm_id", "e.term_id").agg(F.sum("e.count").alias("count"))
+
+
 def fit_topics(
     documents: DataFrame,
     k: int = DEFAULT_TOPICS,
@@ -76,7 +82,7 @@ def fit_topics(
 
 
 def topic_matrix(model: DistributedLDAModel, vocabulary: DataFrame) -> DataFrame:
-    """The fitted term-topic matrix as rows ``(term_id, weights array<double>)``.
+    """The fitted term-topic matrix as rows ``(term_id, weights array<double>)``.  The model can't be used afterwards.
 
     The model is saved by the executors and its term vertices are read back: term ``t`` has
     the id ``-(t + 1)``, documents have ids from 0 up.  Terms that no note counts have no
@@ -93,9 +99,12 @@ def topic_matrix(model: DistributedLDAModel, vocabulary: DataFrame) -> DataFrame
     every = vocabulary.select(F.col("term_id").cast("int").alias("term_id"))
     # Checkpointed, since several later steps read the matrix.
     ensure_checkpoint_dir(spark)
-    return every.join(counted, "term_id", "left").select(
+    matrix = every.join(counted, "term_id", "left").select(
         "term_id", F.coalesce("weights", _zeros(model.getK())).alias("weights")
     ).checkpoint()
+    for made in (path, *model.getCheckpointFiles()):  # the saved model and what its training left
+        remove_made(spark, made)
+    return matrix
 
 
 def matrix_long(matrix: DataFrame) -> DataFrame:

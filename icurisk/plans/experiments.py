@@ -28,6 +28,7 @@ from icurisk.operators.classify import (
 from icurisk.operators import text, topics
 from icurisk.operators.cohort import baseline_cohort, notes_in_window
 from icurisk.operators.sampling import class_counts, rebalance, split_side
+from icurisk.session import remove_made, scratch_path
 
 
 @dataclass
@@ -124,12 +125,15 @@ def topic_features(
     """
     notes = text.admission_notes(windowed_notes).select(text.NOTE_KEY, "row_id", "hadm_id", "text").persist()
     vocabulary = text.build_vocabulary(text.top_terms(text.group_tfidf(notes, stopwords), n)).persist()
-    model = topics.fit_topics(topics.document_vectors(notes, vocabulary), k=k, max_iter=lda_iterations, seed=seed)
+    spark = notes.sparkSession
+    vectors = scratch_path(spark, "note-vectors")
+    model = topics.fit_topics(topics.document_vectors(notes, vocabulary, path=vectors), k=k, max_iter=lda_iterations, seed=seed)
     matrix = topics.topic_matrix(model, vocabulary)
-    counts = text.admission_term_counts(notes, vocabulary)
+    counts = topics.stored_term_counts(spark, vectors)
     # Checkpointed while the notes are cached, so that no later step reads the notes again.
     sizes = text.group_sizes(notes).checkpoint()
     features = topics.pooled_projection(counts, matrix, sizes, k).checkpoint()
+    remove_made(spark, vectors)
     return TopicRun(features=features, sizes=sizes, vocabulary=vocabulary, matrix=matrix, notes=notes)
 
 

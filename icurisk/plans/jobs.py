@@ -23,7 +23,7 @@ from icurisk.operators import classify, cohort, curation, outcomes, sampling, st
 from icurisk.plans import experiments, risk
 from icurisk.session import ensure_checkpoint_dir, output_path
 from icurisk.sources import dump, keyed_table, sinks
-from icurisk.sources.tables import NOTE_COLUMNS, load, read_stopwords as distinct_stopwords, table_path
+from icurisk.sources.tables import NOTE_COLUMNS, load, read_stopwords as distinct_stopwords, table_files, table_path
 from icurisk.sources.tables import scan_clinical_table as scan_table
 from icurisk.streaming import notes as streams
 from icurisk.streaming import risk as risk_stream
@@ -54,13 +54,7 @@ def _state(spark: SparkSession, d: str, *names: str) -> str:
 
     Saved progress is kept under it, so a replaced table is never answered from old results.
     """
-    path_class = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-    seen = []
-    for name in names:
-        path = path_class(table_path(d, name))
-        fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        for status in fs.listStatus(path) if fs.exists(path) else []:
-            seen.append(f"{name} {status.getPath().getName()} {status.getLen()} {status.getModificationTime()}")
+    seen = [f"{name} {' '.join(map(str, file))}" for name in names for file in table_files(spark, table_path(d, name))]
     return "state-" + hashlib.md5("\n".join(sorted(seen)).encode()).hexdigest()[:12]
 
 
@@ -420,22 +414,28 @@ def _later(spark: SparkSession, d: str) -> DataFrame:
     return _t(spark, d, "admissions").filter(F.col("admittime") >= F.lit(LATER_ADMISSIONS).cast("timestamp_ntz"))
 
 
-def _risk_model(spark: SparkSession, d: str) -> risk.RiskModel:
-    """The saved model of the past admissions in these tables, trained and saved when there is none yet."""
-    path = _out(spark, "risk_model", d, _state(spark, d, "icustays", "noteevents", "admissions", "stopwords"))
+def _risk_model(spark: SparkSession, d: str) -> tuple[risk.RiskModel, str]:
+    """The saved model of the past admissions in these tables, and the name it is saved under.
+
+    It is named by all that it learns from, so later admissions and their notes never change it.
+    """
+    before = F.lit(LATER_ADMISSIONS).cast("timestamp_ntz")
+    past = _t(spark, d, "admissions").filter((F.col("admittime") < before) & (F.col("dischtime") < before))
+    stays, notes, stopwords = _t(spark, d, "icustays"), _t(spark, d, "noteevents"), _t(spark, d, "stopwords")
+    learned_from = risk.training_notes(stays, notes, past, HOURS).select("hadm_id", "text")
+    name = risk.content_name(learned_from, past.select("hadm_id", "subject_id", F.col("deathtime").isNotNull()), stopwords)
+    path = _out(spark, "risk_model", d, name)
     if not risk.is_saved(spark, path):
-        before = F.lit(LATER_ADMISSIONS).cast("timestamp_ntz")
-        past = _t(spark, d, "admissions").filter((F.col("admittime") < before) & (F.col("dischtime") < before))
-        model = risk.train(_t(spark, d, "icustays"), _t(spark, d, "noteevents"), past, _t(spark, d, "stopwords"), HOURS, TOPICS, TERMS)
+        model = risk.train(stays, notes, past, stopwords, HOURS, TOPICS, TERMS)
         risk.save(model, path)
         model.vocabulary.unpersist()
-    return risk.load(spark, path)
+    return risk.load(spark, path), name
 
 
 def score_later_admissions(spark: SparkSession, d: str) -> DataFrame:
     """Death risk of every admission since 2035 at hour 24, from the saved model of earlier ones."""
     path = _out(spark, "score_later_admissions", d, "scores")
-    scores = risk.score_admissions(_risk_model(spark, d), _t(spark, d, "icustays"), _t(spark, d, "noteevents"), _later(spark, d), HOURS)
+    scores = risk.score_admissions(_risk_model(spark, d)[0], _t(spark, d, "icustays"), _t(spark, d, "noteevents"), _later(spark, d), HOURS)
     scores.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
@@ -474,7 +474,7 @@ def write_report(spark: SparkSession, d: str) -> DataFrame:
 
 def horizon_sweep(spark: SparkSession, d: str) -> DataFrame:
     """Notes experiment at 6, 12, 24 and 48 hours; finished horizons are skipped on restart."""
-    root = _out(spark, "horizon_sweep", d, _state(spark, d, "patients", "admissions", "icustays", "severity", "noteevents", "stopwords"))
+    root = _out(spark, "horizon_sweep", d, _state(spark, d, "admissions", "icustays", "noteevents", "stopwords"))
     done_root = posixpath.join(root, "done")
     for h in SWEEP_HOURS:
         done = posixpath.join(done_root, f"hours={h}")
@@ -574,27 +574,39 @@ def validate_clinical_tables(spark: SparkSession, d: str) -> DataFrame:
 # ---------------------------------------------------------------- streaming
 
 
-def _stream_dirs(spark: SparkSession, job: str, d: str, *more: str) -> tuple[str, str]:
-    state = _state(spark, d, "noteevents", "icustays", *more)
-    return _out(spark, job, d, state, "table"), _out(spark, job, d, state, "checkpoint")
+def _stream_root(spark: SparkSession, job: str, d: str, *state: str) -> str:
+    """Folder of the job's present table and checkpoint.
+
+    New note files carry it on.  It starts over when a file that it has read was changed or removed,
+    or when ``state``, which names everything else that the result depends on, differs.
+    """
+    start = 0
+    while True:
+        root = _out(spark, job, d, *state, f"start-{start}")
+        if streams.can_continue(spark, table_path(d, "noteevents"), posixpath.join(root, "checkpoint")):
+            return root
+        start += 1
 
 
 def stream_note_ingest(spark: SparkSession, d: str) -> DataFrame:
-    target, checkpoint = _stream_dirs(spark, "stream_note_ingest", d)
+    root = _stream_root(spark, "stream_note_ingest", d)
+    target, checkpoint = posixpath.join(root, "table"), posixpath.join(root, "checkpoint")
     source = streams.read_note_stream(spark, table_path(d, "noteevents"))
     streams.stream_note_ingest(source, target, checkpoint)
     return keyed_table.read_keyed(spark, target).select(*NOTE_COLUMNS)
 
 
 def stream_notes_in_window(spark: SparkSession, d: str) -> DataFrame:
-    sink, checkpoint = _stream_dirs(spark, "stream_notes_in_window", d)
+    root = _stream_root(spark, "stream_notes_in_window", d, _state(spark, d, "icustays"))
+    sink, checkpoint = posixpath.join(root, "table"), posixpath.join(root, "checkpoint")
     source = streams.read_note_stream(spark, table_path(d, "noteevents"))
     streams.stream_notes_in_window(source, _t(spark, d, "icustays"), sink, checkpoint, HOURS)
     return spark.read.parquet(sink).select(*cohort.WINDOW_NOTE_COLUMNS)
 
 
 def stream_admission_term_counts(spark: SparkSession, d: str) -> DataFrame:
-    target, checkpoint = _stream_dirs(spark, "stream_admission_term_counts", d)
+    root = _stream_root(spark, "stream_admission_term_counts", d)
+    target, checkpoint = posixpath.join(root, "table"), posixpath.join(root, "checkpoint")
     source = streams.read_note_stream(spark, table_path(d, "noteevents"))
     streams.stream_admission_term_counts(source, target, checkpoint)
     return streams.admission_term_counts(keyed_table.read_keyed(spark, target))
@@ -602,8 +614,9 @@ def stream_admission_term_counts(spark: SparkSession, d: str) -> DataFrame:
 
 def stream_risk_trajectory(spark: SparkSession, d: str) -> DataFrame:
     """Risk scores of later admissions every 12 hours of their first ICU stay, kept current as notes arrive."""
-    scores, checkpoint = _stream_dirs(spark, "stream_risk_trajectory", d, "admissions", "stopwords")
+    model, name = _risk_model(spark, d)
+    root = _stream_root(spark, "stream_risk_trajectory", d, _state(spark, d, "icustays", "admissions"), name)
     source = streams.read_note_stream(spark, table_path(d, "noteevents"))
-    totals = posixpath.join(posixpath.dirname(scores), "totals")
-    risk_stream.stream_risk_trajectory(source, _t(spark, d, "icustays"), _later(spark, d), _risk_model(spark, d), totals, scores, checkpoint)
+    scores, totals, checkpoint = (posixpath.join(root, part) for part in ("table", "totals", "checkpoint"))
+    risk_stream.stream_risk_trajectory(source, _t(spark, d, "icustays"), _later(spark, d), model, totals, scores, checkpoint)
     return keyed_table.read_keyed(spark, scores).select("hadm_id", "hours", "n_notes", "score")

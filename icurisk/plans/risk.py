@@ -7,6 +7,7 @@ sum of the weights of all tokens, divided by the number of notes, plus the inter
 
 from __future__ import annotations
 
+import hashlib
 import posixpath
 from dataclasses import asdict, dataclass
 
@@ -43,13 +44,27 @@ class RiskModel:
         return F.col(total) / F.col(notes) + F.lit(self.classifier.unscaled()[1])
 
 
+def training_notes(stays: DataFrame, notes: DataFrame, past: DataFrame, hours: int = 24) -> DataFrame:
+    """The notes window of the admissions in ``past``."""
+    cutoffs = window_cutoffs(stays, hours).join(past.select("hadm_id"), "hadm_id", "left_semi")
+    return notes_in_window(notes, stays, hours, cutoffs=cutoffs)
+
+
+def content_name(*tables: DataFrame) -> str:
+    """A short name for the rows of ``tables``, whatever their order and partitions: equal names mean equal content."""
+    found = []
+    for table in tables:
+        sums = [F.sum(F.xxhash64(F.lit(salt), *table.columns).cast("decimal(28,0)")) for salt in (1, 2)]
+        found.append(tuple(table.agg(F.count(F.lit(1)), *sums).first()))
+    return hashlib.md5(repr(found).encode()).hexdigest()[:16]
+
+
 def train(
     stays: DataFrame, notes: DataFrame, past: DataFrame, stopwords: DataFrame,
     hours: int = 24, k: int = topics.DEFAULT_TOPICS, n: int = 500, lda_iterations: int = topics.DEFAULT_LDA_ITERATIONS,
 ) -> RiskModel:
     """Learn from the notes window of the admissions in ``past``; all deaths and half the survivors train the classifier."""
-    cutoffs = window_cutoffs(stays, hours).join(past.select("hadm_id"), "hadm_id", "left_semi")
-    windowed = notes_in_window(text.admission_notes(notes), stays, hours, cutoffs=cutoffs)
+    windowed = training_notes(stays, text.admission_notes(notes), past, hours)
     run = experiments.topic_features(windowed, stopwords, k=k, n=n, lda_iterations=lda_iterations)
     vectors = classify.topic_vectors(classify.attach_labels(run.sizes, rebalance(past)), run.features).persist()
     classifier = classify.train_standardized_svm(vectors)

@@ -68,3 +68,9 @@ def output_root(spark: SparkSession) -> str:
 
 def output_path(spark: SparkSession, *parts: str) -> str:
     return posixpath.join(output_root(spark), *parts)
+
+
+def remove_made(spark: SparkSession, path: str) -> None:
+    """Remove a scratch folder that the caller made in this run."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)

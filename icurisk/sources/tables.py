@@ -103,6 +103,14 @@ def table_path(tables_dir: str, name: str) -> str:
     return posixpath.join(tables_dir, f"{name}.parquet")
 
 
+def table_files(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
+    """Name, size and change time of each file of the table at ``path``; none if it does not exist."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = fs.listStatus(hpath) if fs.exists(hpath) else []
+    return [(f.getPath().getName(), f.getLen(), f.getModificationTime()) for f in found]
+
+
 def read_table(spark: SparkSession, path: str, name: str, widen: bool = False) -> DataFrame:
     """Read the Parquet table at ``path`` and conform it to the declared schema of ``name``."""
     return conform(spark.read.parquet(path), SCHEMAS[name], name, widen=widen)
@@ -122,34 +130,16 @@ def load(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def jdbc_scan(
-    spark: SparkSession,
-    url: str,
-    table: str,
-    partition_column: str | None = None,
-    lower_bound: int | None = None,
-    upper_bound: int | None = None,
-    num_partitions: int | None = None,
-    **options: str,
+    spark: SparkSession, url: str, table: str, partition_column: str, lower_bound: int, upper_bound: int, num_partitions: int, **options: str,
 ) -> DataFrame:
-    """Read a whole database table over JDBC, split into parallel range queries.
+    """Read a whole database table over JDBC in ``num_partitions`` range queries on a numeric column.
 
-    Without ``partition_column`` a single task reads the table; give a numeric key and
-    its bounds to read it in ``num_partitions`` slices.  Credentials belong in
+    Rows outside the bounds are read too, by the first and the last query.  Credentials belong in
     ``options`` (``user``, ``password``) supplied by the caller, never in code.
     """
-    reader = spark.read.format("jdbc").option("url", url).option("dbtable", table)
-    if partition_column is not None:
-        if lower_bound is None or upper_bound is None or num_partitions is None:
-            raise ValueError("partition_column needs lower_bound, upper_bound and num_partitions")
-        reader = (
-            reader.option("partitionColumn", partition_column)
-            .option("lowerBound", str(lower_bound))
-            .option("upperBound", str(upper_bound))
-            .option("numPartitions", str(num_partitions))
-        )
-    for key, value in options.items():
-        reader = reader.option(key, value)
-    return reader.load()
+    reader = spark.read.format("jdbc").options(
+        url=url, dbtable=table, partitionColumn=partition_column, lowerBound=str(lower_bound), upperBound=str(upper_bound), numPartitions=str(num_partitions))
+    return reader.options(**options).load()
 
 
 def read_stopwords(stopwords: DataFrame, column: str = "term") -> DataFrame:

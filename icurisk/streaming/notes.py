@@ -8,6 +8,8 @@ note stored weeks after it was charted still belongs to its admission.
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from icurisk.operators.cohort import notes_in_window, window_cutoffs
 from icurisk.operators.curation import NOTE_KEY_COLUMNS, NOTE_VERSION
 from icurisk.sources import keyed_table
 from icurisk.session import ensure_checkpoint_dir
-from icurisk.sources.tables import NOTE_COLUMNS, SCHEMAS
+from icurisk.sources.tables import NOTE_COLUMNS, SCHEMAS, table_files
 
 TERM_KEY = ["hadm_id", "term"]
 ADMISSIONS_PER_BUCKET = 1000
@@ -36,6 +38,24 @@ def stream_source_path(spark: SparkSession, path: str) -> str:
     return f"{path[:-1]}[{path[-1]}]"
 
 
+def files_read(spark: SparkSession, checkpoint: str) -> dict[str, int]:
+    """The files that a file stream with this checkpoint has read, by name, with their change times."""
+    log = f"{checkpoint.rstrip('/')}/sources/0"
+    if not keyed_table.table_exists(spark, log):
+        return {}
+    entries = spark.read.text(log).where("value LIKE '{%'").select(F.from_json("value", "path string, timestamp long").alias("f"))
+    return {unquote(r.path).rsplit("/", 1)[-1]: r.timestamp for r in entries.select("f.*").distinct().collect()}
+
+
+def can_continue(spark: SparkSession, path: str, checkpoint: str) -> bool:
+    """Whether every file that the stream has read still stands unchanged in ``path``.
+
+    A stream reads new files only, so one that was changed or replaced would never be read again.
+    """
+    now = {name: changed for name, _, changed in table_files(spark, path)}
+    return all(now.get(name) == changed for name, changed in files_read(spark, checkpoint).items())
+
+
 def read_note_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Notes arriving as Parquet files under ``path``, with the declared note schema."""
     reader = spark.readStream.schema(SCHEMAS["noteevents"])

@@ -37,8 +37,8 @@ def test_widening_only_when_asked(spark):
     assert tables.conform(df, schema, widen=True).schema == schema
 
 
-def test_jdbc_partitioning_needs_all_bounds(spark):
-    with pytest.raises(ValueError):
+def test_jdbc_tables_are_never_read_in_one_task(spark):
+    with pytest.raises(TypeError, match="upper_bound"):
         tables.jdbc_scan(spark, "jdbc:unused", "t", partition_column="id", lower_bound=0)
 
 
