@@ -19,7 +19,9 @@ from icurisk.functions.clinical import age_at as age_expr
 from icurisk.functions.clinical import encode_gender as gender_expr
 from icurisk.functions.text import counting_tokens as counting_expr
 from icurisk.functions.text import scoring_tokens as scoring_expr
-from icurisk.operators import classify, cohort, curation, outcomes, sampling, stats, survival, text, topics, validation
+from icurisk.operators import (
+    classify, cohort, curation, matching, occupancy, outcomes, sampling, stats, survival, text, topics, validation,
+)
 from icurisk.plans import experiments, risk
 from icurisk.session import ensure_checkpoint_dir, output_path
 from icurisk.sources import dump, keyed_table, sinks
@@ -173,6 +175,16 @@ def hazard_model(spark: SparkSession, d: str) -> DataFrame:
     return survival.hazard_model(_follow_up(spark, d))
 
 
+def matched_survivors(spark: SparkSession, d: str) -> DataFrame:
+    """The four survivors most similar to each adult patient who died."""
+    return matching.matched_survivors(_cohort(spark, d))
+
+
+def unit_occupancy(spark: SparkSession, d: str) -> DataFrame:
+    """Patients in each intensive-care unit at every full hour."""
+    return occupancy.unit_occupancy(_t(spark, d, "icustays"), _t(spark, d, "admissions"))
+
+
 # ---------------------------------------------------------------- sampling
 
 
