@@ -36,6 +36,7 @@ TERMS = 500
 SWEEP_HOURS = (6, 12, 24, 48)
 MERGE_CUTOFF = "2035-01-01 00:00:00"
 LATER_ADMISSIONS = "2035-01-01 00:00:00"
+CALIBRATED_UNTIL = "2036-01-01 00:00:00"
 
 
 # ---------------------------------------------------------------- inputs
@@ -452,6 +453,18 @@ def score_later_admissions(spark: SparkSession, d: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def explain_risk_scores(spark: SparkSession, d: str) -> DataFrame:
+    """The ten words that raised or lowered each later admission's risk score most."""
+    return risk.explain_scores(_risk_model(spark, d)[0], _t(spark, d, "icustays"), _t(spark, d, "noteevents"), _later(spark, d), HOURS)
+
+
+def death_probabilities(spark: SparkSession, d: str) -> DataFrame:
+    """The later admissions' risk scores as probabilities, calibrated on those before 2036."""
+    first_year = _later(spark, d).select("hadm_id", (F.col("admittime") < F.lit(CALIBRATED_UNTIL).cast("timestamp_ntz")).alias("calibration"))
+    scores = score_later_admissions(spark, d).join(first_year, "hadm_id")
+    return risk.death_probabilities(scores.select("hadm_id", "calibration", "label", "score"))
+
+
 def combined_model(spark: SparkSession, d: str) -> DataFrame:
     run = experiments.combined_model(
         _t(spark, d, "icustays"),

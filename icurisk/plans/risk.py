@@ -11,7 +11,8 @@ import hashlib
 import posixpath
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.regression import IsotonicRegression
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from icurisk.functions.text import counting_tokens
@@ -95,20 +96,57 @@ def load(spark: SparkSession, path: str) -> RiskModel:
     )
 
 
+def _token_counts(stays: DataFrame, notes: DataFrame, admissions: DataFrame, hours: int) -> DataFrame:
+    """``(hadm_id, term, count)`` over the notes window of ``admissions``; the null term counts the notes."""
+    windowed = training_notes(stays, notes, admissions, hours)
+    tokens = windowed.select("hadm_id", F.explode(F.concat(counting_tokens("text"), F.array(F.lit(None).cast("string")))).alias("term"))
+    return tokens.groupBy("hadm_id", "term").agg(F.count(F.lit(1)).alias("count"))
+
+
 def score_admissions(model: RiskModel, stays: DataFrame, notes: DataFrame, admissions: DataFrame, hours: int = 24) -> DataFrame:
     """``(hadm_id, subject_id, n_notes, label, score)`` of each admission with notes in its window.
 
     Tokens are counted per admission before they meet the term weights, so neither a frequent
     word nor an admission with very many notes fills one task.
     """
-    cutoffs = window_cutoffs(stays, hours).join(admissions.select("hadm_id"), "hadm_id", "left_semi")
-    windowed = notes_in_window(notes, stays, hours, cutoffs=cutoffs)
-    tokens = windowed.select("hadm_id", F.explode(F.concat(counting_tokens("text"), F.array(F.lit(None).cast("string")))).alias("term"))
-    counts = tokens.groupBy("hadm_id", "term").agg(F.count(F.lit(1)).alias("count"))
-    totals = counts.join(model.term_weights(), "term", "left").groupBy("hadm_id").agg(
+    totals = _token_counts(stays, notes, admissions, hours).join(model.term_weights(), "term", "left").groupBy("hadm_id").agg(
         F.sum(F.when(F.col("term").isNull(), F.col("count"))).alias("n_notes"),
         F.sum(F.col("count") * F.coalesce("weight", F.lit(0.0))).alias("total"),
     )
     return admissions.join(totals, "hadm_id").select(
         "hadm_id", "subject_id", "n_notes", F.col("deathtime").isNotNull().cast("double").alias("label"),
         model.score("total", "n_notes").alias("score"))
+
+
+def explain_scores(model: RiskModel, stays: DataFrame, notes: DataFrame, admissions: DataFrame, hours: int = 24, top: int = 10) -> DataFrame:
+    """``(hadm_id, rank, term, mentions, n_notes, contribution)``: the terms that moved each admission's score most.
+
+    The contributions of all its terms and the model's intercept add up to the score.  Equal sizes go
+    by the term.  Without a classifier there is nothing to explain.
+    """
+    counts = _token_counts(stays, notes, admissions, hours)
+    sizes = counts.where("term IS NULL").select("hadm_id", F.col("count").alias("n_notes"))
+    contribution = F.col("weight") * F.col("count") / F.col("n_notes")
+    moved = counts.join(model.term_weights(), "term").join(sizes, "hadm_id").withColumn("contribution", contribution)
+    strongest = Window.partitionBy("hadm_id").orderBy(F.abs("contribution").desc(), "term")
+    return moved.where(F.lit(model.classifier is not None)).withColumn("rank", F.row_number().over(strongest)).where(F.col("rank") <= top).select(
+        "hadm_id", "rank", "term", F.col("count").alias("mentions"), "n_notes", "contribution")
+
+
+def death_probabilities(scores: DataFrame) -> DataFrame:
+    """``(hadm_id, calibration, label, score, probability)`` for rows ``(hadm_id, calibration, label, score)``.
+
+    The probability is the never-falling function of the score that fits the labels of the calibration
+    rows best, interpolated between their scores.  Null for a null score or without calibration rows.
+    """
+    columns = [*scores.columns, "probability"]
+    scores = scores.persist()
+    try:
+        known = scores.where("calibration AND score IS NOT NULL")
+        if known.isEmpty():
+            return scores.withColumn("probability", F.lit(None).cast("double"))
+        fitted = IsotonicRegression(featuresCol="score", labelCol="label", predictionCol="probability").fit(known)
+    finally:
+        scores.unpersist()
+    rated = fitted.transform(scores.where("score IS NOT NULL"))
+    return rated.select(*columns).union(scores.where("score IS NULL").withColumn("probability", F.lit(None).cast("double")))

@@ -98,6 +98,47 @@ def test_scores_are_margins_of_mean_projections(spark, tables_dir, model):
         assert got[admission] == (n_notes, pytest.approx(score, abs=1e-9))
 
 
+def test_contributions_add_up_to_the_scores(spark, tables_dir, model):
+    stays, notes, later = load(spark, tables_dir, "icustays"), load(spark, tables_dir, "noteevents"), _later(spark, tables_dir)
+    scores = {r.hadm_id: r for r in risk.score_admissions(model, stays, notes, later).collect()}
+    every = risk.explain_scores(model, stays, notes, later, top=10**6).toPandas()
+    base, total = model.classifier.unscaled()[1], every.groupby("hadm_id").contribution.sum()
+    assert all(scores[h].score == pytest.approx(base + v, abs=1e-9) for h, v in total.items()) and len(total) > 10
+    unit = every.contribution * every.n_notes / every.mentions
+    assert (unit.groupby(every.term).agg(lambda w: w.max() - w.min()) < 1e-9).all()
+    strongest = risk.explain_scores(model, stays, notes, later, top=3).toPandas()
+    for admission, own in every.groupby("hadm_id"):
+        want = sorted(zip(-own.contribution.abs(), own.term))[:3]
+        assert [t for _, t in want] == strongest[strongest.hadm_id == admission].sort_values("rank").term.tolist()
+    assert risk.explain_scores(risk.RiskModel(model.vocabulary, model.matrix, None), stays, notes, later).count() == 0
+
+
+def _never_falling(pairs):
+    """Least squares of a function that never falls, by pooling neighbours that fall."""
+    pools = []
+    for score in sorted({s for s, _ in pairs}):
+        labels = [y for s, y in pairs if s == score]
+        pools.append([sum(labels), len(labels), [score]])
+        while len(pools) > 1 and pools[-2][0] / pools[-2][1] >= pools[-1][0] / pools[-1][1]:
+            total, n, held = pools.pop()
+            pools[-1] = [pools[-1][0] + total, pools[-1][1] + n, pools[-1][2] + held]
+    return {s: total / n for total, n, held in pools for s in held}
+
+
+def test_probabilities_never_fall_and_follow_the_calibration_rows(spark):
+    rng = np.random.default_rng(6)
+    score = rng.normal(size=300).round(1)
+    rows = [(i, bool(i % 3), float(rng.random() < 1 / (1 + np.exp(-2 * s))), float(s)) for i, s in enumerate(score)] + [(900, True, 1.0, None), (901, False, 0.0, 50.0), (902, False, 0.0, -50.0)]
+    schema = "hadm_id long, calibration boolean, label double, score double"
+    got = {r.hadm_id: r.probability for r in risk.death_probabilities(spark.createDataFrame(rows, schema)).collect()}
+    fitted = _never_falling([(s, y) for _, used, y, s in rows if used and s is not None])
+    xs = sorted(fitted)
+    for i, _, _, s in rows:
+        assert got[i] is None if s is None else got[i] == pytest.approx(np.interp(s, xs, [fitted[x] for x in xs]))
+    none = risk.death_probabilities(spark.createDataFrame([(1, False, 1.0, 0.5)], schema)).collect()
+    assert [r.probability for r in none] == [None]
+
+
 def test_streamed_scores_equal_batch_scores_at_every_horizon(spark, tables_dir, model, scratch):
     stays, notes, later = load(spark, tables_dir, "icustays"), load(spark, tables_dir, "noteevents"), _later(spark, tables_dir)
     arrived, table = os.path.join(scratch, "arrived"), pq.read_table(table_path(tables_dir, "noteevents"))
