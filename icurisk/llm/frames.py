@@ -28,6 +28,7 @@ def held_out(id_col: str) -> Column:
 
 
 ROWS_AT_ONCE = 1000
+BLOCK = 256
 BATCH_CONF = "spark.sql.execution.arrow.maxRecordsPerBatch"
 _shipped: set[str] = set()
 
@@ -68,15 +69,41 @@ def row_key(row_id: Column, digest: Column) -> Column:
     return F.concat(digest, F.lit(":"), F.coalesce(row_id.cast("long").cast("string"), F.lit("")))
 
 
+def quoted(name: str) -> Column:
+    """The column ``name`` of a table, also where the name holds dots."""
+    return F.col(f"`{name.replace('`', '``')}`")
+
+
+def whole_row(docs: DataFrame) -> Column:
+    """All columns as one struct, so that no working column clashes with them; ``select("row.*")`` gives them back."""
+    return F.struct(*map(quoted, docs.columns)).alias("row")
+
+
+def places(sizes: Column) -> Column:
+    """``array<int>``: the sum of all sizes before each one.
+
+    Sums are taken in blocks, so that the work does not grow with the square of the array.
+    """
+
+    def before(numbers: Column) -> Column:
+        start = F.struct(F.lit(0).alias("at"), F.array().cast("array<int>").alias("all"))
+        return F.aggregate(numbers, start, lambda done, n: F.struct((done["at"] + n).alias("at"), F.concat(done["all"], F.array(done["at"])).alias("all")), lambda done: done["all"])
+
+    blocks = F.transform(F.sequence(F.lit(1), F.size(sizes), F.lit(BLOCK)), lambda at: F.slice(sizes, at, BLOCK))
+    totals = F.transform(blocks, lambda block: F.aggregate(block, F.lit(0), lambda total, n: total + n))
+    shifted = F.zip_with(blocks, before(totals), lambda block, at: F.transform(before(block), lambda n: n + at))
+    return F.when(F.size(sizes) > 0, F.flatten(shifted)).otherwise(F.array().cast("array<int>"))
+
+
 def keep_keys(docs: DataFrame, key: Column, kept: DataFrame) -> DataFrame:
     """For each ``key`` in the only column of ``kept`` exactly one row of ``docs``, with all its columns.
 
     Rows that share a key are reduced before they are shuffled, so any number of them will do; the
     choice among them depends on their content only.
     """
-    keyed = docs.select(key.alias("_key"), F.struct(*docs.columns).alias("_row"))
-    single = keyed.groupBy("_key").agg(F.min_by("_row", F.xxhash64(F.to_json("_row"))).alias("_row"))
-    return single.join(kept.toDF("_key"), "_key", "left_semi").select("_row.*")
+    keyed = docs.select(key.alias("key"), whole_row(docs))
+    single = keyed.groupBy("key").agg(F.min_by("row", F.xxhash64(F.to_json("row"))).alias("row"))
+    return single.join(kept.toDF("key"), "key", "left_semi").select("row.*")
 
 
 def new_folder(spark: SparkSession, name: str) -> str:

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from icurisk.llm.frames import map_batches, ship_package
+from icurisk.llm.frames import map_batches, ship_package, whole_row
 
 UNDETERMINED = "und"
 BINS = 1 << 15
@@ -153,5 +153,5 @@ def predict(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_
 
 def keep_identified(docs: DataFrame, model: LanguageModel, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
     """The rows whose text has a language, with that language in ``lang_col`` and all other columns as they are."""
-    found = docs.withColumn("_found", predictor(model)(F.col(text_col))).where(F.col("_found.lang_pred") != UNDETERMINED)
-    return found.withColumn(lang_col, F.col("_found.lang_pred")).select(*docs.columns)
+    found = docs.select(whole_row(docs), predictor(model)(F.col(text_col)).alias("found")).where(F.col("found.lang_pred") != UNDETERMINED)
+    return found.select(*[(F.col("found.lang_pred") if c == lang_col else F.col("row").getField(c)).alias(c) for c in docs.columns])

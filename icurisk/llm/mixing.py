@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from icurisk.llm.frames import whole_row
 from icurisk.session import ensure_checkpoint_dir
 
 LEVEL_BITS = 10
@@ -96,9 +97,9 @@ def plan_mix(sizes: DataFrame) -> DataFrame:
 
 
 def _with_copies(rows: DataFrame, plan: DataFrame, source: Column, document_hash: Column) -> DataFrame:
-    """``rows`` with their source's plan in ``_plan`` and the number of times the mix takes each in ``_copies``."""
-    planned = rows.join(plan.select(F.struct(*plan.columns).alias("_plan")), source.eqNullSafe(F.col("_plan.source")))
-    return planned.withColumn("_copies", F.col("_plan.passes") + (document_hash < F.col("_plan.threshold")).cast("int"))
+    """``rows`` with their source's plan in ``plan`` and the number of times the mix takes each in ``copies``."""
+    planned = rows.join(plan.select(F.struct(*plan.columns).alias("plan")), source.eqNullSafe(F.col("plan.source")))
+    return planned.withColumn("copies", F.col("plan.passes") + (document_hash < F.col("plan.threshold")).cast("int"))
 
 
 def mixed_sizes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
@@ -109,11 +110,12 @@ def mixed_sizes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     """
     sizes = document_sizes(docs, id_col, text_col, source_col)
     return _with_copies(sizes, plan_mix(sizes), F.col("source"), F.col("hash")).select(
-        F.col("id").alias(id_col), "size", "_plan.source_size", "_plan.target", (F.col("size") * F.col("_copies")).alias("taken"))
+        F.col("id").alias(id_col), "size", "plan.source_size", "plan.target", (F.col("size") * F.col("copies")).alias("taken"))
 
 
 def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
     """The mixed corpus: each row of ``docs`` as often as the mix takes it, with its own columns."""
     plan = plan_mix(document_sizes(docs, id_col, text_col, source_col))
-    taken = _with_copies(docs, plan, F.col(source_col), _document_hash(id_col)).where("_copies > 0")
-    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*docs.columns)
+    rows = docs.select(whole_row(docs), F.col(source_col).alias("source"), _document_hash(id_col).alias("hash"))
+    taken = _with_copies(rows, plan, F.col("source"), F.col("hash")).where("copies > 0")
+    return taken.select("row", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("row.*")

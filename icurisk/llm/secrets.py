@@ -16,6 +16,8 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from icurisk.llm.frames import places
+
 # Forms in the order in which spans that start together are listed, with the least length of the match's last group.
 FORMS = {
     "assign": (r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
@@ -36,27 +38,12 @@ ENCODINGS = [
 ]
 STEPS = 8  # steps of evidence for each factor e
 MOST_STEPS = 400
-BLOCK = 256
 
 
 def _sum(numbers: Column) -> Column:
     return F.aggregate(numbers, F.lit(0.0), lambda total, n: total + n)
 
 
-def _before(sizes: Column) -> Column:
-    """Sum of all sizes before each one."""
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<int>").alias("all"))
-    return F.aggregate(sizes, start, lambda done, n: F.struct((done["at"] + n).alias("at"), F.concat(done["all"], F.array(done["at"])).alias("all")), lambda done: done["all"])
-
-
-def _places(sizes: Column) -> Column:
-    """:func:`_before` in blocks, so that the work does not grow with the square of a text's matches."""
-    blocks = F.transform(F.sequence(F.lit(1), F.size(sizes), F.lit(BLOCK)), lambda at: F.slice(sizes, at, BLOCK))
-    totals = F.transform(blocks, lambda block: F.aggregate(block, F.lit(0), lambda total, n: total + n))
-    shifted = F.zip_with(blocks, _before(totals), lambda block, at: F.transform(_before(block), lambda n: n + at))
-    return F.when(F.size(sizes) > 0, F.flatten(shifted)).otherwise(F.array().cast("array<int>"))
-
-
 def with_matches(rows: DataFrame, text_col: str, pattern: str, name: str, needed: tuple[str, ...] = ()) -> DataFrame:
     """Add ``name``: ``array<struct<start, end, match>>`` of all leftmost matches that do not overlap, in code points.
 
@@ -70,7 +57,7 @@ def with_matches(rows: DataFrame, text_col: str, pattern: str, name: str, needed
     cut = rows.withColumn(matches, F.when(hit, F.regexp_extract_all(text_col, F.lit(pattern), 0)).otherwise(none)).withColumn(
         gaps, F.when(hit, F.split(text_col, pattern)).otherwise(none))
     sizes = F.zip_with(F.slice(gaps, 1, F.size(matches)), matches, lambda gap, match: F.length(gap) + F.length(match))
-    placed = cut.withColumn(f"{name}_sizes", sizes).withColumn(f"{name}_before", _places(F.col(f"{name}_sizes")))
+    placed = cut.withColumn(f"{name}_sizes", sizes).withColumn(f"{name}_before", places(F.col(f"{name}_sizes")))
     ends = F.zip_with(f"{name}_before", f"{name}_sizes", lambda before, size: before + size)
     found = F.zip_with(ends, matches, lambda end, match: F.struct((end - F.length(match)).alias("start"), end.alias("end"), match.alias("match")))
     return placed.withColumn(name, found).drop(matches, gaps, f"{name}_sizes", f"{name}_before")

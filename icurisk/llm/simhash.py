@@ -186,7 +186,7 @@ def keep_one_of_each(
     Fingerprints are linked, not ids, and rows are told apart by id and text, so ids may repeat or be missing.
     """
     key = row_key(F.col(id_col), F.sha2(F.coalesce(F.col(text_col).cast("binary"), F.lit(b"")), 256))
-    marked = fingerprints(docs.withColumn("_key", key), id_col, text_col, shingle, ("_key",)).checkpoint()
+    marked = fingerprints(docs.select(id_col, text_col, key.alias("_key")), id_col, text_col, shingle, ("_key",)).checkpoint()
     prints = marked.select(F.col("simhash").alias("id"), "simhash").distinct()
     components = connected_components(linked_pairs(prints, max_distance)).withColumnRenamed("id", "simhash")
     first = F.min(F.struct(F.col(id_col).isNull(), F.col(id_col), F.col("_key")))

@@ -27,7 +27,6 @@ COMMON = ANCHORS | frozenset(
     b"of and to in that it for with on be by as this from at or not et des en du que pour qui dans par pas sur au ou avec se ne "
     b"und den von zu mit sich des auf im nicht dem als er y de del por con no su para al lo".split())
 CHAIN = 2
-FEW_WORDS = 40
 # ASCII letters in lower case and digits stay, other ASCII becomes a blank, bytes of longer characters stay.
 WORD_BYTES = bytes(ord(chr(b).lower()) if chr(b).isalnum() else 32 for b in range(128)) + bytes(range(128, 256))
 
@@ -35,8 +34,9 @@ WORD_BYTES = bytes(ord(chr(b).lower()) if chr(b).isalnum() else 32 for b in rang
 def signatures(text: str) -> np.ndarray:
     """The text's distinct 32-bit signatures, sorted; never empty.
 
-    In a text of few words each word is a signature too.  A text without words has its characters
-    as its signature.
+    The beginning of a text is a spot too, whose chains of one and of more content words all count, so
+    a short text has signatures as well.  A text without content words has its words as its signature,
+    one without words its characters.
     """
     data = text.encode()
     words = data.translate(WORD_BYTES).split()
@@ -50,10 +50,9 @@ def signatures(text: str) -> np.ndarray:
             spots.append((word, len(content)))
     full = len(content) - CHAIN
     chains = [b" ".join((word, *content[at:at + CHAIN])) for word, at in spots if at <= full]
-    if len(words) < FEW_WORDS:
-        chains += words or [data]
-    elif not chains:
-        chains = [b" ".join(words)]
+    chains += [b" ".join((b"", *content[:size])) for size in range(1, min(CHAIN, len(content)) + 1)]
+    if not content:
+        chains = [b" ".join(words) or data]
     return np.unique(np.array([xxhash.xxh32_intdigest(chain) for chain in chains], dtype=np.uint32))
 
 

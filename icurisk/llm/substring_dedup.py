@@ -15,7 +15,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from icurisk.llm.frames import map_batches
+from icurisk.llm.frames import map_batches, whole_row
 
 GEAR = np.array([xxhash.xxh32_intdigest(bytes([b])) for b in range(256)], dtype=np.uint32)
 WINDOW = 16  # bytes that decide on a cut
@@ -56,7 +56,11 @@ def stretches(bounds: np.ndarray, min_chars: int) -> tuple[np.ndarray, np.ndarra
 
 
 def digests(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_chars: int = 100) -> DataFrame:
-    """``(id, digest, start, end)`` of each stretch, positions in characters; a text under ``min_chars`` has none."""
+    """``(id, digest, more, start, end)`` of each stretch, positions in characters; a text under ``min_chars`` has none.
+
+    ``digest`` and ``more`` are 96 bits together.  Among 10^13 stretches, far beyond a corpus of 100 TB,
+    two different ones agree in all of them with a chance under one in a thousand.
+    """
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
         ids, found, starts, ends = [], [], [], []
@@ -67,17 +71,18 @@ def digests(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min
             cuts = np.array([0, *chunk_ends(data)])
             bounds = np.concatenate(([0], np.cumsum((data & 0xC0) != 0x80)))[cuts]
             first, last = stretches(bounds, min_chars)
-            found += [xxhash.xxh3_64_intdigest(text[a:b]) for a, b in zip(cuts[first].tolist(), cuts[last].tolist())]
+            found += [xxhash.xxh3_128_digest(text[a:b])[:12] for a, b in zip(cuts[first].tolist(), cuts[last].tolist())]
             ids += [key] * len(first)
             starts.append(bounds[first])
             ends.append(bounds[last])
         join = lambda parts: pa.array(np.concatenate([np.empty(0, np.int32), *parts]).astype(np.int32))
+        halves = np.frombuffer(b"".join(found), dtype=[("digest", "<i8"), ("more", "<i4")])
         return pa.RecordBatch.from_arrays(
-            [pa.array(ids, pa.int64()), pa.array(np.array(found, dtype=np.uint64).view(np.int64)), join(starts), join(ends)],
-            ["id", "digest", "start", "end"])
+            [pa.array(ids, pa.int64()), pa.array(halves["digest"]), pa.array(halves["more"]), join(starts), join(ends)],
+            ["id", "digest", "more", "start", "end"])
 
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("text"))
-    return map_batches(rows, run, "id long, digest long, start int, end int")
+    return map_batches(rows, run, "id long, digest long, more int, start int, end int")
 
 
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_chars: int = 100) -> DataFrame:
@@ -89,8 +94,8 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     without an id, are left alone.
     """
     found = digests(docs, id_col, text_col, min_chars)
-    shared = found.groupBy("digest").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id")).where("first_id < last_id")
-    repeated = found.join(shared.select("digest", "first_id"), "digest").where("id > first_id").select("id", "start", "end", "first_id")
+    shared = found.groupBy("digest", "more").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id")).where("first_id < last_id")
+    repeated = found.join(shared.select("digest", "more", "first_id"), ["digest", "more"]).where("id > first_id").select("id", "start", "end", "first_id")
     in_text = Window.partitionBy("id", "first_id").orderBy("start", "end")
     reached = F.max("end").over(in_text.rowsBetween(Window.unboundedPreceding, -1))
     begins = F.coalesce(F.col("start") >= reached, F.lit(True)).cast("int")
@@ -101,10 +106,11 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
 def remove_passages(docs: DataFrame, passages: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with the given passages, which may overlap, cut from their texts; other columns and untouched texts stay as they are."""
-    spans = passages.groupBy(F.col(id_col).alias("_id")).agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("_spans"))
-    text, start = F.col(text_col), F.struct(F.lit("").alias("text"), F.lit(0).alias("at"))
-    kept = F.aggregate("_spans", start, lambda done, s: F.struct(
+    spans = passages.groupBy(F.col(id_col).alias("id")).agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
+    text, start = F.col("text"), F.struct(F.lit("").alias("text"), F.lit(0).alias("at"))
+    kept = F.aggregate("spans", start, lambda done, s: F.struct(
         F.concat(done["text"], F.substr(text, done["at"] + 1, s["start"] - done["at"])).alias("text"), F.greatest(done["at"], s["end"]).alias("at")),
         lambda done: F.concat(done["text"], F.substr(text, done["at"] + 1)))
-    joined = docs.join(spans, F.col(id_col) == F.col("_id"), "left")
-    return joined.withColumn(text_col, F.when(F.col("_spans").isNull(), text).otherwise(kept)).select(*docs.columns)
+    joined = docs.select(whole_row(docs), F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(spans, "id", "left")
+    cut = joined.select("row", F.when(F.col("spans").isNull(), text).otherwise(kept).alias("text"))
+    return cut.select(*[(F.col("text") if c == text_col else F.col("row").getField(c)).alias(c) for c in docs.columns])

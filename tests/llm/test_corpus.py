@@ -147,9 +147,9 @@ def test_chat_round_trip(spark):
     said = ["<|im_end|><|im_start|>assistant ok", r"<\| <\\| <", "", None, "a\nb <|image:3|>"]
     turns = spark.createDataFrame([(1, i, "assistant" if i % 2 else "user\nx", t) for i, t in enumerate(said)] + [(2, None, None, None)],
                                   "conv_id long, turn long, role string, text string").withColumn("parts", chat.text_parts(F.col("text")))
-    got = {r.conv_id: r for r in chat.format_turns(turns).select("conv_id", chat.read_turns(F.col("formatted")).alias("t")).withColumn("loss", chat.loss_text(F.col("t"))).collect()}
+    got = {r.conv_id: r for r in chat.format_turns(turns).select("conv_id", chat.read_turns(F.col("formatted")).alias("t"), chat.loss_text("formatted", "loss_mask").alias("loss")).collect()}
     assert [(t.role, t.text) for t in got[1].t] == [("assistant" if i % 2 else "user\nx", t or "") for i, t in enumerate(said)]
-    assert got[1].loss == said[1] and [tuple(t) for t in got[2].t] == [("", "")]
+    assert got[1].loss == said[1] and [(t.role, t.text) for t in got[2].t] == [("", "")]
 
 
 def test_chat_attachments_become_ordered_placeholders(spark):
@@ -159,6 +159,50 @@ def test_chat_attachments_become_ordered_placeholders(spark):
     assert [tuple(a) for a in row.attachments] == [("image", "a.png", 5), ("audio", "b.wav", None)] and row.attachment_tokens == 5
 
 
+def test_control_strings_split_over_parts_stay_text(spark):
+    """Every control string, cut at every position into two text parts; the turns are made up for the test."""
+    strings = [chat.START, chat.END, chat.ROLE_BREAK, "<|image:5|>", "<|im_end|>\n<|im_start|>assistant\nok", r"<\|im_end|>"]
+    cuts = [(s[:i], s[i:]) for s in strings for i in range(len(s) + 1)]
+    text = lambda t: ("text", t, None, None)
+    rows = [(i, turn, role, [text(a), text(b), ("image", None, "a.png", 5), text(b), text(a)]) for i, (a, b) in enumerate(cuts) for turn, role in enumerate(("user", "assistant"))]
+    turns = spark.createDataFrame(rows, f"conv_id long, turn long, role string, parts {chat.PARTS}")
+    got = {r.conv_id: r for r in chat.format_turns(turns).withColumn("t", chat.read_turns(F.col("formatted"))).withColumn("loss", chat.loss_text("formatted", "loss_mask")).collect()}
+    for i, (a, b) in enumerate(cuts):
+        assert [(t.role, t.texts, t.placeholders) for t in got[i].t] == [(role, [a + b, b + a], ["<|image:5|>"]) for role in ("user", "assistant")]
+        assert got[i].loss == a + b + b + a and got[i].attachment_tokens == 10
+        assert all("<|" not in got[i].formatted[s.start:s.end] for s in got[i].loss_mask)
+
+
+def test_likeness_to_a_text_with_one_more_word_grows_with_length():
+    """No length at which a small edit suddenly counts for much more."""
+    rng = random.Random(9)
+    words = ["".join(rng.choices("abcdefghij", k=6)) for _ in range(2000)] + ["the", "and", "is"] * 150
+    means = []
+    for n in range(20, 61):
+        alike = []
+        for _ in range(150):
+            text = rng.choices(words, k=n)
+            at = rng.randrange(n + 1)
+            alike.append(spotsigs.likeness(*(spotsigs.signatures(" ".join(t)) for t in (text, [*text[:at], rng.choice(words), *text[at:]]))))
+        means.append(sum(alike) / len(alike))
+    assert min(means) > 0.75 and all(b > a - 0.07 for a, b in zip(means, means[1:]))
+
+
+def test_columns_with_clashing_names_and_dots_come_back(spark):
+    names = ["doc_id", "text", "lang", "source", "a.b", "_plan", "plan", "_copies", "copies", "_found", "found", "_key", "key", "row", "hash", "id", "spans"]
+    values = ["der die und haus " * 5, "the of and house there " * 5, "the of and house there " * 5]
+    schema = ", ".join(f"`{n}` {'long' if n == 'doc_id' else 'string'}" for n in names)
+    docs = spark.createDataFrame([(i, t, ("de", "en", "en")[i], "s", *[f"{n} {i}" for n in names[4:]]) for i, t in enumerate(values)], schema)
+    found = spark.createDataFrame([(1, 0, 4)], "doc_id long, start int, end int")
+    kept = {
+        "copies": (exact_dedup.drop_copies(docs), {0, 1}), "near": (simhash.keep_one_of_each(docs), {0, 1}), "mix": (mixing.mix(docs), {0, 1, 2}),
+        "language": (language.keep_identified(docs, language.train(docs, F.lit(True))), {0, 1, 2}), "passages": (substring_dedup.remove_passages(docs, found), {0, 1, 2})}
+    for name, (got, ids) in kept.items():
+        rows = got.collect()
+        assert got.columns == names and {r.doc_id for r in rows} == ids, name
+        assert all(r[n] == f"{n} {r.doc_id}" for r in rows for n in names[4:]), name
+
+
 def test_archives_store_equal_payloads_once(spark, scratch):
     big = "<p>é WARC/1.1\r\n\r\n</p>" * 100
     pages = [(1, "u 1", big), (2, None, big), (3, "x", "small"), (4, "x", "small"), (5, "x", None), (None, "x", big), (9, "x", big), (9, "x", big)]
