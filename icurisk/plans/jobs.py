@@ -20,7 +20,7 @@ from icurisk.functions.clinical import encode_gender as gender_expr
 from icurisk.functions.text import counting_tokens as counting_expr
 from icurisk.functions.text import scoring_tokens as scoring_expr
 from icurisk.operators import (
-    classify, cohort, curation, matching, occupancy, outcomes, sampling, stats, survival, text, topics, validation,
+    classify, cohort, curation, matching, occupancy, outcomes, phrases, sampling, stats, survival, text, topics, validation,
 )
 from icurisk.plans import experiments, risk
 from icurisk.session import ensure_checkpoint_dir, output_path
@@ -299,6 +299,11 @@ def approx_note_length_quantiles(spark: SparkSession, d: str) -> DataFrame:
     return stats.approx_note_length_quantiles(_t(spark, d, "noteevents"))
 
 
+def note_phrases(spark: SparkSession, d: str) -> DataFrame:
+    """Fixed phrases of the notes: neighbouring words that meet far more often than by chance."""
+    return phrases.note_phrases(curation.curate_notes(_t(spark, d, "noteevents")), _t(spark, d, "stopwords"))
+
+
 # ---------------------------------------------------------------- topics
 
 
@@ -417,6 +422,11 @@ def topic_outcomes(spark: SparkSession, d: str) -> DataFrame:
     return outcomes.topic_outcomes(run.features, _t(spark, d, "admissions"), topics.describe_topics(run.matrix, run.vocabulary, 25))
 
 
+def topic_coherence(spark: SparkSession, d: str) -> DataFrame:
+    """Which topics make sense: how strongly their heaviest terms occur in the same notes."""
+    return phrases.topic_coherence(describe_topics(spark, d), _windowed(spark, d))
+
+
 def cohort_summary(spark: SparkSession, d: str) -> DataFrame:
     """The notes cohort by outcome: size, sex, age, severity, length of stay and notes."""
     names = ("noteevents", "icustays", "admissions", "severity", "patients")

@@ -5,7 +5,7 @@ import os
 import pytest
 
 import oracle
-from icurisk.operators import classify, cohort, curation, matching, occupancy, outcomes, sampling, text
+from icurisk.operators import classify, cohort, curation, matching, occupancy, outcomes, phrases, sampling, text
 from icurisk.plans import jobs
 from icurisk.sources import dump, tables
 
@@ -51,6 +51,7 @@ CASES = {
     "merge_note_batch": curation.MERGE_NOTE_BATCH_SQL,
     "validate_clinical_tables": curation.VALIDATE_CLINICAL_TABLES_SQL,
     "cohort_summary": outcomes.COHORT_SUMMARY_SQL,
+    "note_phrases": phrases.NOTE_PHRASES_SQL,
     "matched_survivors": matching.MATCHED_SURVIVORS_SQL,
     "unit_occupancy": occupancy.UNIT_OCCUPANCY_SQL,
     "reconcile_note_exports": curation.RECONCILE_NOTE_EXPORTS_SQL,
