@@ -7,7 +7,7 @@ estimator boundary.  The SVM is unscaled and has no intercept, except for the st
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -181,13 +181,34 @@ def train_svm(
     return [*weights, float(model.intercept)] if fit_intercept else weights
 
 
+def rounded_hinge() -> tuple[Callable, Callable]:
+    """Two sums of the hinge loss with a corner rounded over ``width``, over rows ``x`` with labels -1 or 1.
+
+    ``slopes(x, y, w, width)`` gives slope and curvature at weights ``w`` that end in an intercept,
+    ``losses(x, y, tried, width)`` the loss of each column of ``tried``.  Functions made here go to the
+    executors by value, so this package need not be installed there.
+    """
+
+    def slopes(x: np.ndarray, y: np.ndarray, w: np.ndarray, width: float) -> np.ndarray:
+        x = np.hstack([x, np.ones((len(x), 1))])
+        gap = 1.0 - y * (x @ w)
+        bent = x[(gap > 0) & (gap < width)]
+        return np.vstack([-(y * np.clip(gap / width, 0.0, 1.0)) @ x, bent.T @ bent / width])
+
+    def losses(x: np.ndarray, y: np.ndarray, tried: np.ndarray, width: float) -> np.ndarray:
+        gap = np.maximum(0.0, 1.0 - y[:, None] * (x @ tried[:-1] + tried[-1]))
+        return np.where(gap < width, gap**2 / (2.0 * width), gap - width / 2.0).sum(axis=0)
+
+    return slopes, losses
+
+
 class HingeSearch:
     """The search for one SVM: weights and an unpenalised intercept that minimise mean hinge loss + ``reg_param / 2 * |w|^2``.
 
     The hinge's corner is rounded over a width that shrinks until its effect is below ``tolerance``
     of the objective; Newton steps then need few passes over the rows, where gradient methods stall
-    at the corner.  A step takes two sums over the rows: :meth:`sums`, from which :meth:`propose` makes
-    steps of several dampings, and :meth:`losses`, by which :meth:`choose` takes the best.
+    at the corner.  From the slopes at ``w``, :meth:`propose` makes steps of several dampings, and from
+    their losses :meth:`choose` takes the best.
     """
 
     DAMPINGS = 10.0 ** np.arange(-8, 5)
@@ -196,24 +217,12 @@ class HingeSearch:
         self.penalty, self.rows, self.tolerance = reg_param * np.append(np.ones(features), 0.0), rows, tolerance
         self.w, self.width, self.tried, self.done = np.zeros(features + 1), 4.0, None, False
 
-    def sums(self, x: np.ndarray, y: np.ndarray) -> np.ndarray:
-        """Slope and curvature of the rounded loss over rows ``x`` with labels -1 or 1."""
-        x = np.hstack([x, np.ones((len(x), 1))])
-        gap = 1.0 - y * (x @ self.w)
-        bent = x[(gap > 0) & (gap < self.width)]
-        return np.vstack([-(y * np.clip(gap / self.width, 0.0, 1.0)) @ x, bent.T @ bent / self.width])
-
     def propose(self, total: np.ndarray) -> None:
         if not np.isfinite(total).all():
             raise ValueError("features must be finite numbers")
         slope, curvature = total[0] / self.rows + self.penalty * self.w, total[1:] / self.rows + np.diag(self.penalty)
         steps = [np.linalg.solve(curvature + damping * np.eye(len(self.w)), slope) for damping in self.DAMPINGS]
-        self.tried = self.w[:, None] - np.stack([*steps, np.zeros(len(self.w))], axis=1)
-
-    def losses(self, x: np.ndarray, y: np.ndarray) -> np.ndarray:
-        """Rounded loss over the rows for each proposed step; the last is no step."""
-        gap = np.maximum(0.0, 1.0 - y[:, None] * (x @ self.tried[:-1] + self.tried[-1]))
-        return np.where(gap < self.width, gap**2 / (2.0 * self.width), gap - self.width / 2.0).sum(axis=0)
+        self.tried = self.w[:, None] - np.stack([*steps, np.zeros(len(self.w))], axis=1)  # the last is no step
 
     def choose(self, total: np.ndarray) -> None:
         value = total / self.rows + self.penalty @ self.tried**2 / 2.0
@@ -235,11 +244,11 @@ def train_svm_newton(
     number raises ``ValueError``.
     """
     data, m, d = _matrices(train, features, label, rows_per_partition)
-    search = HingeSearch(d, reg_param, m, tolerance)
+    search, (slopes, losses) = HingeSearch(d, reg_param, m, tolerance), rounded_hinge()
     try:
         while not search.done:
-            search.propose(data.map(lambda block, s=search: s.sums(*block)).treeReduce(np.add))
-            search.choose(data.map(lambda block, s=search: s.losses(*block)).treeReduce(np.add))
+            search.propose(data.map(lambda block, w=search.w, width=search.width: slopes(*block, w, width)).treeReduce(np.add))
+            search.choose(data.map(lambda block, tried=search.tried, width=search.width: losses(*block, tried, width)).treeReduce(np.add))
         return search.w[:-1].tolist(), float(search.w[-1])
     finally:
         data.unpersist()

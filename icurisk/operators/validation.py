@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 from pyspark import RDD, StorageLevel
@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from icurisk.functions.sampling import unit_draw
-from icurisk.operators.classify import HingeSearch, StandardizedModel, roc_areas
+from icurisk.operators.classify import HingeSearch, StandardizedModel, roc_areas, rounded_hinge
 from icurisk.session import ensure_checkpoint_dir
 
 PENALTIES = (0.0001, 0.001, 0.01, 0.1, 1.0)
@@ -67,20 +67,21 @@ def train_folds(rows: DataFrame, folds: int, penalties: tuple[float, ...] = PENA
                 scaling[fold] = mean, np.where(varies, 1.0 / np.where(varies, std, 1.0), 0.0)
                 searches |= {(fold, penalty): HingeSearch(len(mean), penalty, int(n[0])) for penalty in penalties}
 
-        def over_rows(step: str, running: dict[tuple[int, float], HingeSearch]) -> list[np.ndarray]:
-            """One sum over the rows for each search still running, all in one pass."""
+        def over_rows(loss: Callable, points: dict[tuple[int, float], tuple[np.ndarray, float]]) -> Iterator[np.ndarray]:
+            """``loss`` at the point of each search over the rows that it learns from, all in one pass."""
 
             def measure(block: Block) -> np.ndarray:
                 x, y, fold = block
-                others = {f: ((x[fold != f] - scaling[f][0]) * scaling[f][1], y[fold != f]) for f in {f for f, _ in running}}
-                return np.stack([getattr(search, step)(*others[f]) for (f, _), search in running.items()])
+                others = {f: ((x[fold != f] - scaling[f][0]) * scaling[f][1], y[fold != f]) for f in {f for f, _ in points}}
+                return np.stack([loss(*others[f], *point) for (f, _), point in points.items()])
 
-            return list(data.map(measure).treeReduce(np.add))
+            return iter(data.map(measure).treeReduce(np.add))
 
+        slopes, losses = rounded_hinge()
         while running := {key: search for key, search in searches.items() if not search.done}:
-            for search, total in zip(running.values(), over_rows("sums", running)):
+            for search, total in zip(running.values(), over_rows(slopes, {key: (s.w, s.width) for key, s in running.items()})):
                 search.propose(total)
-            for search, total in zip(running.values(), over_rows("losses", running)):
+            for search, total in zip(running.values(), over_rows(losses, {key: (s.tried, s.width) for key, s in running.items()})):
                 search.choose(total)
         return {(f, p): StandardizedModel(*map(np.ndarray.tolist, scaling[f]), s.w[:-1].tolist(), float(s.w[-1])) for (f, p), s in searches.items()}
     finally:

@@ -1,5 +1,10 @@
 """Folds trained together, ROC areas by group, and intervals of their differences, against separate plain computations."""
 
+import os
+import subprocess
+import sys
+from pathlib import Path
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -46,6 +51,24 @@ def test_folds_without_a_class_or_rows(spark):
     assert validation.cross_validated_auc(one.limit(0)).count() == 0
 
 
+def test_executors_need_no_installed_package(tmp_path):
+    """A session started elsewhere, whose Python workers cannot import this package, trains all the same."""
+    root = Path(classify.__file__).parents[2]
+    code = f"""
+import sys
+sys.path.insert(0, {str(root)!r})
+from pyspark.sql import SparkSession
+from icurisk.operators import classify, validation
+spark = SparkSession.builder.master("local[2]").config("spark.ui.enabled", "false").config("spark.checkpoint.dir", {str(tmp_path / "checkpoints")!r}).config("spark.sql.shuffle.partitions", "2").getOrCreate()
+rows = spark.createDataFrame([(i, float(i % 2), [float(i % 7 + i % 2), 1.0]) for i in range(60)], "subject_id long, label double, features array<double>")
+assert classify.train_standardized_svm(rows) is not None and len(classify.train_svm_sgd(rows, iterations=2)) == 2
+assert validation.cross_validated_auc(rows, penalties=(0.01,), folds=2).where("auc > 0").count() == 2
+"""
+    env = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
+    done = subprocess.run([sys.executable, "-c", code], cwd=tmp_path, env=env, capture_output=True, text=True)
+    assert done.returncode == 0, done.stderr[-3000:]
+
+
 def test_features_that_are_no_numbers_raise(spark):
     bad = spark.createDataFrame([([float("nan"), 1.0], 1.0), ([0.0, 1.0], 0.0)], "features array<double>, label double")
     with pytest.raises(ValueError, match="finite"):
