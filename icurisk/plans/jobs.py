@@ -29,6 +29,7 @@ from icurisk.sources.tables import NOTE_COLUMNS, load, read_stopwords as distinc
 from icurisk.sources.tables import scan_clinical_table as scan_table
 from icurisk.streaming import notes as streams
 from icurisk.streaming import risk as risk_stream
+from icurisk.streaming import silence
 
 HOURS = 24
 TOPICS = 35
@@ -655,3 +656,14 @@ def stream_risk_trajectory(spark: SparkSession, d: str) -> DataFrame:
     scores, totals, checkpoint = (posixpath.join(root, part) for part in ("table", "totals", "checkpoint"))
     risk_stream.stream_risk_trajectory(source, _t(spark, d, "icustays"), _later(spark, d), model, totals, scores, checkpoint)
     return keyed_table.read_keyed(spark, scores).select("hadm_id", "hours", "n_notes", "score")
+
+
+def stream_silent_stays(spark: SparkSession, d: str) -> DataFrame:
+    """ICU stays in which nobody charted a note for 12 hours, from the notes that have arrived."""
+    root = _stream_root(spark, "stream_silent_stays", d, _state(spark, d, "icustays", "admissions"))
+    spans = occupancy.stay_spans(_t(spark, d, "icustays"), _t(spark, d, "admissions"))
+    source = streams.read_note_stream(spark, table_path(d, "noteevents"))
+    heard, reports, checkpoint = (posixpath.join(root, part) for part in ("heard", "reports", "checkpoint"))
+    silence.stream_silent_stays(source, spans, heard, reports, checkpoint)
+    # All stays in the tables are over, so silences after the last charted note count too.
+    return silence.silent_stays(spans, silence.read_heard(spark, heard))

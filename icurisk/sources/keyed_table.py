@@ -47,6 +47,12 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return _fs_exists(spark, path)
 
 
+def has_rows(spark: SparkSession, path: str) -> bool:
+    """Whether any bucket was written to the table; one that took only empty batches has no file to read columns from."""
+    fs, hpath = _fs(spark, path)
+    return bool(fs.exists(hpath)) and any(status.getPath().getName().startswith(f"{BUCKET}=") for status in fs.listStatus(hpath))
+
+
 def _write(df: DataFrame, path: str, key: list[str], width: int, overwrite: str) -> None:
     """Write rows that have their bucket; all columns but the bucket keep their order."""
     marked = df.select(*[F.col(c).alias(c, metadata={WIDTH: int(width)}) if c == key[0] else F.col(c) for c in df.columns])
@@ -96,7 +102,7 @@ def upsert(
     Returns ``None`` without counts, or when a completed ``staging`` folder was only re-published.
     """
     stage = staging or scratch_path(spark, "upsert")
-    target = spark.read.parquet(path) if table_exists(spark, path) else None
+    target = spark.read.parquet(path) if has_rows(spark, path) else None
     width, counts = _agreed_width(target, key, width), None
     if staging is None or not batch_written(spark, staging):
         latest = latest_per_key(updates, key, version).withColumn(BUCKET, bucket_of(key, width)).persist()
