@@ -25,7 +25,7 @@ from icurisk.operators.classify import (
     train_svm,
     train_svm_sgd,
 )
-from icurisk.operators import text, topics
+from icurisk.operators import latent, text, topics
 from icurisk.operators.cohort import baseline_cohort, notes_in_window
 from icurisk.operators.sampling import class_counts, rebalance, split_side
 from icurisk.session import remove_made, scratch_path
@@ -137,6 +137,20 @@ def topic_features(
     return TopicRun(features=features, sizes=sizes, vocabulary=vocabulary, matrix=matrix, notes=notes)
 
 
+def latent_note_features(windowed_notes: DataFrame, stopwords: DataFrame, k: int = 35, n: int = 500) -> DataFrame:
+    """``(hadm_id, features)``: ``k`` latent features of each admission's notes, over the vocabulary of :func:`topic_features`.
+
+    A term counts by ``ln(1 + count)``.  An admission without counted terms gets zeros.
+    """
+    notes = text.admission_notes(windowed_notes).select(text.NOTE_KEY, "row_id", "hadm_id", "text").persist()
+    vocabulary = text.build_vocabulary(text.top_terms(text.group_tfidf(notes, stopwords), n))
+    counts = text.admission_term_counts(notes, vocabulary).select("hadm_id", "term_id", F.log1p("count").alias("value")).checkpoint()
+    admissions = notes.select("hadm_id").distinct().checkpoint()
+    notes.unpersist()
+    found = latent.latent_features(counts, k)
+    return admissions.join(found, "hadm_id", "left").select("hadm_id", F.coalesce("features", F.array_repeat(F.lit(0.0), k)).alias("features"))
+
+
 @dataclass
 class NotesRun:
     """Result row and side data of one run of the notes experiment."""

@@ -423,6 +423,12 @@ def topic_outcomes(spark: SparkSession, d: str) -> DataFrame:
     return outcomes.topic_outcomes(run.features, _t(spark, d, "admissions"), topics.describe_topics(run.matrix, run.vocabulary, 25))
 
 
+def latent_note_features(spark: SparkSession, d: str) -> DataFrame:
+    """35 latent features of each admission's early notes, which no random topic assignment changes."""
+    ensure_checkpoint_dir(spark)
+    return experiments.latent_note_features(_windowed(spark, d), _t(spark, d, "stopwords"), TOPICS, TERMS)
+
+
 def topic_coherence(spark: SparkSession, d: str) -> DataFrame:
     """Which topics make sense: how strongly their heaviest terms occur in the same notes."""
     return phrases.topic_coherence(describe_topics(spark, d), _windowed(spark, d))
