@@ -67,12 +67,13 @@ def latent_features(values: DataFrame, k: int, seed: int = 11) -> DataFrame:
     packed = values.join(numbered, "hadm_id").groupBy(
         F.expr(f"position div {BLOCK}").alias("i"), F.expr(f"term_id div {BLOCK}").alias("j")).agg(F.collect_list(cell).alias("cells")).select(
         "i", "j", "cells.row", "cells.column", "cells.value").checkpoint()
-    n_i, n_j = (n or 0 for n in packed.agg(F.max("i") + 1, F.max("j") + 1).first())
+    n_i, n_j, n_blocks = (n or 0 for n in packed.agg(F.max("i") + 1, F.max("j") + 1, F.count(F.lit(1))).first())
     if not n_i:
         return values.select("hadm_id", F.array_repeat(F.lit(0.0), k).alias("features"))
-    blocks = packed.rdd.map(lambda b: ((b[0], b[1]), (np.array(b[2]), np.array(b[3]), np.array(b[4])))).persist(StorageLevel.MEMORY_AND_DISK)
+    parts = min(n_blocks, packed.rdd.getNumPartitions())  # few blocks need few tasks
+    blocks = packed.rdd.coalesce(parts).map(lambda b: ((b[0], b[1]), (np.array(b[2]), np.array(b[3]), np.array(b[4])))).persist(StorageLevel.MEMORY_AND_DISK)
     size, width = BLOCK, 3 * k
-    terms = packed.select("j").distinct().rdd.map(lambda r: (r[0], np.random.default_rng([seed, r[0]]).standard_normal((size, width))))
+    terms = packed.select("j").distinct().rdd.coalesce(parts).map(lambda r: (r[0], np.random.default_rng([seed, r[0]]).standard_normal((size, width))))
     last, made = np.zeros(k), []
     for _ in range(MOST_ROUNDS):
         squares, turn = _spectrum(terms)
