@@ -8,19 +8,19 @@ tables throughout; projection joins long-form counts to the matrix on ``term_id`
 
 from __future__ import annotations
 
-import posixpath
+from dataclasses import dataclass
 
-from pyspark.ml.clustering import LDA, DistributedLDAModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.linalg import VectorUDT
+from pyspark.ml.linalg import DenseMatrix, VectorUDT
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from icurisk.operators.lda import topic_counts
 from icurisk.operators.ordering import dense_positions
 from icurisk.operators.text import NOTE_KEY, count_vectors
-from icurisk.session import ensure_checkpoint_dir, remove_made, scratch_path
+from icurisk.session import ensure_checkpoint_dir, scratch_path
 
 DEFAULT_TOPICS = 35
 DEFAULT_LDA_ITERATIONS = 50
@@ -55,6 +55,19 @@ def stored_term_counts(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select("hadm_id", entries.alias("e")).groupBy("hadm_id", "e.term_id").agg(F.sum("e.count").alias("count"))
 
 
+@dataclass(frozen=True)
+class TopicModel:
+    """A fitted model: each counted term's expected counts by topic, as rows ``(term_id, weights array<double>)``."""
+
+    counts: DataFrame
+    k: int
+
+    def topicsMatrix(self) -> DenseMatrix:
+        """The term-topic matrix on the driver, for small vocabularies."""
+        rows = [r["weights"] for r in self.counts.orderBy("term_id").collect()]
+        return DenseMatrix(len(rows), self.k, [v for row in rows for v in row], isTransposed=True)
+
+
 def fit_topics(
     documents: DataFrame,
     k: int = DEFAULT_TOPICS,
@@ -62,49 +75,21 @@ def fit_topics(
     seed: int = DEFAULT_SEED,
     features: str = "vector",
     checkpoint_interval: int = 10,
-) -> DistributedLDAModel:
-    """LDA by expectation maximisation, one document per row.
+) -> TopicModel:
+    """LDA by expectation maximisation, one document per row (see :mod:`icurisk.operators.lda`).
 
-    Concentrations are left at the EM defaults (document 50/k + 1, topic 1.1).  The
-    iterations checkpoint into the session's checkpoint folder every
-    ``checkpoint_interval`` steps so the lineage stays short.
+    Concentrations are 50/k + 1 for documents and 1.1 for topics.  The same documents give the
+    same topics however they are partitioned.
     """
-    ensure_checkpoint_dir(documents.sparkSession)
-    lda = LDA(
-        k=k,
-        maxIter=max_iter,
-        optimizer="em",
-        seed=seed,
-        featuresCol=features,
-        checkpointInterval=checkpoint_interval,
-    )
-    return lda.fit(documents.select(features))
-
+    return TopicModel(topic_counts(documents, k, max_iter, seed, features, checkpoint_interval), k)
 
-def topic_matrix(model: DistributedLDAModel, vocabulary: DataFrame) -> DataFrame:
-    """The fitted term-topic matrix as rows ``(term_id, weights array<double>)``.  The model can't be used afterwards.
 
-    The model is saved by the executors and its term vertices are read back: term ``t`` has
-    the id ``-(t + 1)``, documents have ids from 0 up.  Terms that no note counts have no
-    vertex and get zeros.
-    """
-    spark = vocabulary.sparkSession
-    path = scratch_path(spark, "topic-model")
-    model.save(path)
-    counted = (
-        spark.read.parquet(posixpath.join(path, "oldModel", "data", "topicCounts"))
-        .filter("id < 0")
-        .select((-F.col("id") - 1).cast("int").alias("term_id"), vector_to_array("topicWeights").alias("weights"))
-    )
+def topic_matrix(model: TopicModel, vocabulary: DataFrame) -> DataFrame:
+    """The fitted term-topic matrix as rows ``(term_id, weights array<double>)``; zeros for terms that no note counts."""
+    ensure_checkpoint_dir(vocabulary.sparkSession)
     every = vocabulary.select(F.col("term_id").cast("int").alias("term_id"))
     # Checkpointed, since several later steps read the matrix.
-    ensure_checkpoint_dir(spark)
-    matrix = every.join(counted, "term_id", "left").select(
-        "term_id", F.coalesce("weights", _zeros(model.getK())).alias("weights")
-    ).checkpoint()
-    for made in (path, *model.getCheckpointFiles()):  # the saved model and what its training left
-        remove_made(spark, made)
-    return matrix
+    return every.join(model.counts, "term_id", "left").select("term_id", F.coalesce("weights", _zeros(model.k)).alias("weights")).checkpoint()
 
 
 def matrix_long(matrix: DataFrame) -> DataFrame:
@@ -135,11 +120,11 @@ def describe_topics(matrix: DataFrame, vocabulary: DataFrame, n: int = 25) -> Da
     )
 
 
-def _scaled_sum(counts: DataFrame, matrix: DataFrame, keys: list[str], count_col: str) -> DataFrame:
-    """``sum_t count(t) * W[t]`` per ``keys``, on the JVM (ML summarizer over vectors)."""
+def _scaled_sum(counts: DataFrame, matrix: DataFrame, keys: list[str], count_col: str, k: int) -> DataFrame:
+    """``sum_t count(t) * W[t]`` per ``keys``, as one plain sum per topic, so that rows combine before they move."""
     joined = counts.join(matrix, "term_id")
-    scaled = array_to_vector(F.transform("weights", lambda w: w * F.col(count_col).cast("double")))
-    return joined.groupBy(*keys).agg(vector_to_array(Summarizer.sum(scaled)).alias("features"))
+    sums = [F.sum(F.get("weights", F.lit(j)) * F.col(count_col)) for j in range(k)]
+    return joined.groupBy(*keys).agg(F.array(*sums).alias("features"))
 
 
 def _zeros(k: int):
@@ -152,7 +137,7 @@ def project_topics(counts: DataFrame, matrix: DataFrame, notes: DataFrame, k: in
     ``counts`` are long-form ``(note_key, term_id, count)``; ``notes`` lists every note row
     (``note_key, row_id, hadm_id``) so that notes without counted terms are kept.
     """
-    projected = _scaled_sum(counts, matrix, [NOTE_KEY], "count")
+    projected = _scaled_sum(counts, matrix, [NOTE_KEY], "count", k)
     return (
         notes.select(NOTE_KEY, "row_id", "hadm_id")
         .join(projected, NOTE_KEY, "left")
@@ -200,7 +185,7 @@ def pooled_projection(counts: DataFrame, matrix: DataFrame, sizes: DataFrame, k:
     input, and groups without any counted term get zeros.  ``sizes`` holds
     ``(group, n_notes)``, counting every note row.
     """
-    summed = _scaled_sum(counts, matrix, [group], "count")
+    summed = _scaled_sum(counts, matrix, [group], "count", k)
     return sizes.join(summed, group, "left").select(
         group,
         F.transform(F.coalesce("features", _zeros(k)), lambda v: v / F.col("n_notes").cast("double")).alias(
