@@ -29,3 +29,15 @@ def counting_tokens(text: ColumnOrName, lowercase: bool = False) -> Column:
     """Maximal runs of one or more ASCII letters, case kept unless ``lowercase``."""
     runs = _runs(text, COUNTING_PATTERN)
     return F.transform(runs, F.lower) if lowercase else runs
+
+
+def counted(tokens: ColumnOrName) -> Column:
+    """The distinct tokens of an array column with their numbers, as ``array<struct<term, count>>`` in order.
+
+    ``tokens`` must be sorted and a column of its own, since each token looks at its neighbour.
+    """
+    t = _col(tokens)
+    starts = F.filter(F.sequence(F.lit(0), F.size(t)), lambda i: (i == 0) | (i == F.size(t)) | (F.get(t, i) != F.get(t, i - 1)))
+    runs = F.zip_with(F.slice(starts, 1, F.size(starts)), F.slice(starts, 2, F.size(starts)), lambda i, end: F.struct(
+        F.get(t, i).alias("term"), (end - i).cast("bigint").alias("count")))
+    return F.slice(runs, 1, F.size(starts) - 1)

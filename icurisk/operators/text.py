@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from icurisk.functions.text import counting_tokens, scoring_tokens
+from icurisk.functions.text import counted, counting_tokens, scoring_tokens
 from icurisk.operators.ordering import dense_positions
 
 NOTE_KEY = "note_key"
@@ -127,14 +127,10 @@ def build_vocabulary(top: DataFrame) -> DataFrame:
 def count_vectors(notes: DataFrame, vocabulary: DataFrame, lowercase: bool = False) -> DataFrame:
     """Per note and vocabulary term, the count of matching counting tokens (non-zero only).
 
-    Tokens are counted per note first (map-side), then matched to the vocabulary.
+    Each note's tokens are counted within its row, so only the matches with the vocabulary move.
     """
-    per_token = (
-        admission_notes(notes)
-        .select(NOTE_KEY, "row_id", "hadm_id", F.explode(counting_tokens("text", lowercase)).alias("term"))
-        .groupBy(NOTE_KEY, "row_id", "hadm_id", "term")
-        .agg(F.count(F.lit(1)).alias("count"))
-    )
+    tokens = admission_notes(notes).select(NOTE_KEY, "row_id", "hadm_id", F.sort_array(counting_tokens("text", lowercase)).alias("_tokens"))
+    per_token = tokens.select(NOTE_KEY, "row_id", "hadm_id", F.inline(counted("_tokens")))
     return per_token.join(vocabulary.select("term", "term_id"), "term").select(
         NOTE_KEY, "row_id", "hadm_id", "term_id", "count"
     )

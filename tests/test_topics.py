@@ -1,11 +1,13 @@
 """Topic fitting and projection over notes that were made up for the tests."""
 
+from collections import Counter
+
 import numpy as np
 import pytest
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import Row
 
-from icurisk.operators import lda, topics
+from icurisk.operators import lda, text, topics
 
 
 def _random_notes(spark, partitions):
@@ -35,3 +37,15 @@ def test_a_round_follows_the_rule(spark):
     answers = [a for _, a in answer(0, send(block))]
     _, _, documents, terms = improve((block, answers))
     assert documents == pytest.approx(shares.sum(axis=2)) and terms == pytest.approx(shares.sum(axis=1))
+
+
+def test_note_tokens_are_counted_without_a_shuffle(spark):
+    texts = ["pain fever pain Pain", "", None, "fever", "a b a " * 50]
+    notes = text.with_note_key(spark.createDataFrame([(i, i % 2, t) for i, t in enumerate(texts)], "row_id bigint, hadm_id bigint, text string"))
+    vocabulary = spark.createDataFrame([("fever", 0), ("pain", 1), ("a", 2), ("unseen", 3)], "term string, term_id int").persist()
+    vocabulary.count()
+    counts = text.count_vectors(notes, vocabulary)
+    assert "Exchange hashpartitioning" not in counts._jdf.queryExecution().executedPlan().toString()
+    terms = {"fever": 0, "pain": 1, "a": 2}
+    want = {(i, terms[w], n) for i, t in enumerate(texts) for w, n in Counter((t or "").split()).items() if w in terms}
+    assert {(r.row_id, r.term_id, r["count"]) for r in counts.collect()} == want and counts.count() == len(want)
