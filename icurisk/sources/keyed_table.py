@@ -112,7 +112,7 @@ def upsert(
             current = latest.limit(0) if target is None else target.filter(F.col(BUCKET).isin(touched))
             if with_counts:
                 counts = _merge_counts(latest, current, key, version, 0 if target is None else target.count())
-            merged = latest_per_key(current.unionByName(latest), key, version)
+            merged = latest if target is None else latest_per_key(current.unionByName(latest), key, version)
             _write(merged.repartition(BUCKET), stage, key, width, "static")
         finally:
             latest.unpersist()

@@ -8,12 +8,14 @@ note stored weeks after it was charted still belongs to its admission.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from icurisk.functions.text import scoring_tokens
+from icurisk.functions.text import counted, scoring_tokens
 from icurisk.operators.cohort import notes_in_window, window_cutoffs
 from icurisk.operators.curation import NOTE_KEY_COLUMNS, NOTE_VERSION
 from icurisk.sources import keyed_table
@@ -134,23 +136,18 @@ def stream_notes_in_window(
 
 
 def term_entries(notes: DataFrame) -> DataFrame:
-    """Per note: its tokens, then its distinct tokens, then one null-term note marker.
+    """Per note: one row for each distinct token, then one null-term note marker.
 
     Rows ``(hadm_id, term, occurrences, with_term, is_note)``; summing them per
     ``(hadm_id, term)`` yields TF-IDF's inputs in one aggregation.
     """
-    tokenized = notes.filter(F.col("hadm_id").isNotNull()).select("hadm_id", scoring_tokens("text").alias("_tokens"))
-    marker = F.array(F.lit(None).cast("string"))
-    entries = tokenized.select(
-        "hadm_id",
-        F.size("_tokens").alias("_n"),
-        F.posexplode(F.concat("_tokens", F.array_distinct("_tokens"), marker)).alias("_pos", "term"),
-    )
-    return entries.select(
+    tokenized = notes.filter(F.col("hadm_id").isNotNull()).select("hadm_id", F.sort_array(scoring_tokens("text")).alias("_tokens"))
+    marker = F.array(F.struct(F.lit(None).cast("string").alias("term"), F.lit(0).cast("bigint").alias("count")))
+    return tokenized.select("hadm_id", F.inline(F.concat(counted("_tokens"), marker))).select(
         "hadm_id",
         "term",
-        (F.col("_pos") < F.col("_n")).cast("bigint").alias("occurrences"),
-        ((F.col("_pos") >= F.col("_n")) & F.col("term").isNotNull()).cast("bigint").alias("with_term"),
+        F.col("count").alias("occurrences"),
+        F.col("term").isNotNull().cast("bigint").alias("with_term"),
         F.col("term").isNull().cast("bigint").alias("is_note"),
     )
 
@@ -170,6 +167,19 @@ def _refuse_foreign(spark: SparkSession, target: str, checkpoint: str, batch_id:
         raise ValueError(f"{target} holds the totals of another checkpoint")
 
 
+def with_earlier(spark: SparkSession, sums: DataFrame, target: str, key: list[str]) -> DataFrame:
+    """A batch's ``sums`` by ``key`` plus what the totals table at ``target`` holds for the same keys.
+
+    A batch that has completed its staging folder is only published again, so nothing is added twice.
+    """
+    if not keyed_table.has_rows(spark, target):
+        return sums
+    values = [c for c in sums.columns if c not in key]
+    known = keyed_table.read_keyed(spark, target).select(*[F.col(c).alias(f"_old_{c}") for c in sums.columns])
+    same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"_old_{c}")) for c in key])
+    return sums.join(known, same, "left").select(*key, *[(F.col(c) + F.coalesce(f"_old_{c}", F.lit(0))).alias(c) for c in values])
+
+
 def stream_admission_term_counts(
     notes: DataFrame,
     target: str,
@@ -179,19 +189,19 @@ def stream_admission_term_counts(
 ):
     """Maintain running per-admission term totals across batches and restarts.
 
-    A streaming aggregation holds the totals in checkpointed state; each batch's changed
-    totals replace their rows in the keyed table at ``target``.  A new checkpoint starts its
-    totals from nothing, so it refuses a ``target`` that another one has filled.
+    The keyed table at ``target`` holds the totals; each batch is summed by itself and added to
+    the rows that it changes.  A new checkpoint starts its totals from nothing, so it refuses a
+    ``target`` that another one has filled.
     """
     spark = notes.sparkSession
-    totals = running_term_totals(notes)
     upsert = _upserter(spark, target, checkpoint, TERM_KEY, "_batch", width)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         _refuse_foreign(spark, target, checkpoint, batch_id)
-        upsert(batch.withColumn("_batch", F.lit(int(batch_id))), batch_id)
+        totals = with_earlier(spark, running_term_totals(batch), target, TERM_KEY)
+        upsert(totals.withColumn("_batch", F.lit(int(batch_id))), batch_id)
 
-    writer = totals.writeStream.outputMode("update").foreachBatch(merge).option("checkpointLocation", checkpoint)
+    writer = notes.select("hadm_id", "text").writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     return _run(writer, available_now)
 
 

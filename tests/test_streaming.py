@@ -87,6 +87,7 @@ def test_term_totals_stream_equals_batch(spark, arriving, scratch):
     want = oracle.rows_of_spark(per.join(text.group_sizes(notes), "hadm_id").select(
         "hadm_id", "term", "tf_total", "notes_with_term", "n_notes"))
     assert got == want
+    assert not os.path.exists(os.path.join(ckpt, "state"))  # the table itself holds the totals
 
 
 def test_keyed_upsert_counts_and_idempotence(spark, scratch):
