@@ -11,7 +11,7 @@ from icurisk.operators.cohort import first_stay
 from icurisk.plans.risk import RiskModel
 from icurisk.session import ensure_checkpoint_dir
 from icurisk.sources import keyed_table
-from icurisk.streaming.notes import ADMISSIONS_PER_BUCKET, _refuse_foreign, _run, _upserter
+from icurisk.streaming.notes import ADMISSIONS_PER_BUCKET, _refuse_foreign, _run, _upserter, with_earlier
 
 KEY = ["hadm_id", "hours"]
 
@@ -33,8 +33,11 @@ def note_totals(notes: DataFrame, spans: DataFrame, weights: DataFrame, every: i
         "hours", first.cast("int")).filter(F.col("hours") <= F.col("last"))
     marker = F.array(F.lit(None).cast("string"))
     tokens = placed.select(*KEY, F.explode(F.concat(counting_tokens("text"), marker)).alias("term"))
-    return tokens.join(weights, "term", "left").groupBy(*KEY).agg(
-        F.count_if(F.col("term").isNull()).alias("n_notes"), F.sum(F.coalesce("weight", F.lit(0.0))).alias("total"))
+    # Counted before they meet the weights, so that a frequent word costs no more than others.
+    counts = tokens.groupBy(*KEY, "term").agg(F.count(F.lit(1)).alias("count"))
+    return counts.join(weights, "term", "left").groupBy(*KEY).agg(
+        F.sum(F.when(F.col("term").isNull(), F.col("count")).otherwise(0)).alias("n_notes"),
+        F.sum(F.col("count") * F.coalesce("weight", F.lit(0.0))).alias("total"))
 
 
 def trajectory(totals: DataFrame, spans: DataFrame, model: RiskModel, every: int = 12) -> DataFrame:
@@ -59,10 +62,9 @@ def stream_risk_trajectory(
 ):
     """Keep the table ``scores`` current for ``admissions`` after each batch of arriving notes.
 
-    A streaming aggregation holds what each horizon's new notes add, in checkpointed state, so a
-    late note changes every horizon after its charted time and a restart neither loses nor
-    doubles one.  Each batch replaces its changed rows in the table ``totals`` and then the scores
-    of the admissions they belong to.  Neither table may belong to another checkpoint.
+    The table ``totals`` holds what each horizon's new notes add, so a late note changes every
+    horizon after its charted time and a restart neither loses nor doubles one.  Each batch adds to
+    its rows in ``totals`` and then replaces the scores of the admissions they belong to.  Neither table may belong to another checkpoint.
     """
     spark = notes.sparkSession
     ensure_checkpoint_dir(spark)
@@ -73,13 +75,15 @@ def stream_risk_trajectory(
     def merge(batch: DataFrame, batch_id: int) -> None:
         _refuse_foreign(spark, totals, checkpoint, batch_id)
         number = F.lit(int(batch_id)).alias("_batch")
-        changed = batch.select("*", number).persist()
+        changed = note_totals(batch, spans, weights).persist()
         try:
-            keep_totals(changed, batch_id)
+            keep_totals(with_earlier(spark, changed, totals, KEY).select("*", number), batch_id)
+            if not keyed_table.has_rows(spark, totals):
+                return  # no note of these admissions has arrived
             known = keyed_table.read_keyed(spark, totals).join(changed.select("hadm_id").distinct(), "hadm_id", "left_semi")
             keep_scores(trajectory(known.drop("_batch"), spans, model).select("*", number), batch_id)
         finally:
             changed.unpersist()
 
-    writer = note_totals(notes, spans, weights).writeStream.outputMode("update").foreachBatch(merge)
+    writer = notes.select("hadm_id", "charttime", "text").writeStream.foreachBatch(merge)
     return _run(writer.option("checkpointLocation", checkpoint), available_now)

@@ -12,7 +12,7 @@ from icurisk.plans import experiments, risk
 from icurisk.sources import keyed_table
 from icurisk.sources.tables import load, table_path
 from icurisk.streaming import notes as streams
-from icurisk.streaming.risk import stream_risk_trajectory
+from icurisk.streaming.risk import note_totals, stream_risk_trajectory
 
 
 @pytest.fixture(scope="module")
@@ -157,6 +157,16 @@ def test_streamed_scores_equal_batch_scores_at_every_horizon(spark, tables_dir,
             assert got[admission] == (n_notes, pytest.approx(score, abs=1e-9))
 
 
+def test_words_are_counted_before_they_meet_their_weights(spark):
+    """One note made up for the test says the same word a hundred times."""
+    notes = spark.sql("SELECT 1L AS hadm_id, timestamp_ntz'2035-01-01 05:00:00' AS charttime, repeat('pain ', 100) AS text")
+    spans = spark.sql("SELECT 1L AS hadm_id, timestamp_ntz'2035-01-01 00:00:00' AS intime, 24 AS last")
+    totals = note_totals(notes, spans, spark.createDataFrame([("pain", 0.5)], "term string, weight double"))
+    assert [tuple(r) for r in totals.collect()] == [(1, 12, 1, 50.0)]
+    plan = [line.strip(" :+-") for line in totals._jdf.queryExecution().analyzed().toString().splitlines()]
+    assert [line.split()[0] for line in plan if line.startswith(("Aggregate", "Join"))][:3] == ["Aggregate", "Join", "Aggregate"]
+
+
 def test_feature_sets_share_rows_and_split(spark):
     x, label = _overlapping_classes()
     rows = [(i, float(v), r.tolist()) for i, (r, v) in enumerate(zip(x, label))]
