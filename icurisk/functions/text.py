@@ -7,6 +7,8 @@ second, so non-ASCII letters (``naïve``) split words instead of being folded in
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -32,12 +34,15 @@ def counting_tokens(text: ColumnOrName, lowercase: bool = False) -> Column:
 
 
 def counted(tokens: ColumnOrName) -> Column:
-    """The distinct tokens of an array column with their numbers, as ``array<struct<term, count>>`` in order.
-
-    ``tokens`` must be sorted and a column of its own, since each token looks at its neighbour.
-    """
-    t = _col(tokens)
-    starts = F.filter(F.sequence(F.lit(0), F.size(t)), lambda i: (i == 0) | (i == F.size(t)) | (F.get(t, i) != F.get(t, i - 1)))
-    runs = F.zip_with(F.slice(starts, 1, F.size(starts)), F.slice(starts, 2, F.size(starts)), lambda i, end: F.struct(
-        F.get(t, i).alias("term"), (end - i).cast("bigint").alias("count")))
-    return F.slice(runs, 1, F.size(starts) - 1)
+    """The distinct tokens of an array with their numbers, as ``array<struct<term, count>>`` in order."""
+
+    def once(value: Column, use: Callable[[Column], Column]) -> Column:
+        """``use`` of a value that is computed a single time, however often it occurs there."""
+        return F.get(F.transform(F.array(value), use), F.lit(0))
+
+    def runs(t: Column) -> Column:
+        starts = F.filter(F.sequence(F.lit(0), F.size(t)), lambda i: (i == 0) | (i == F.size(t)) | (F.get(t, i) != F.get(t, i - 1)))
+        return once(starts, lambda s: F.zip_with(F.slice(s, F.lit(1), F.size(s) - 1), F.slice(s, F.lit(2), F.size(s)), lambda i, end: F.struct(
+            F.get(t, i).alias("term"), (end - i).cast("bigint").alias("count"))))
+
+    return once(F.sort_array(tokens), runs)

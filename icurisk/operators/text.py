@@ -129,8 +129,7 @@ def count_vectors(notes: DataFrame, vocabulary: DataFrame, lowercase: bool = Fal
 
     Each note's tokens are counted within its row, so only the matches with the vocabulary move.
     """
-    tokens = admission_notes(notes).select(NOTE_KEY, "row_id", "hadm_id", F.sort_array(counting_tokens("text", lowercase)).alias("_tokens"))
-    per_token = tokens.select(NOTE_KEY, "row_id", "hadm_id", F.inline(counted("_tokens")))
+    per_token = admission_notes(notes).select(NOTE_KEY, "row_id", "hadm_id", F.inline(counted(counting_tokens("text", lowercase))))
     return per_token.join(vocabulary.select("term", "term_id"), "term").select(
         NOTE_KEY, "row_id", "hadm_id", "term_id", "count"
     )

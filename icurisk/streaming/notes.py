@@ -141,9 +141,9 @@ def term_entries(notes: DataFrame) -> DataFrame:
     Rows ``(hadm_id, term, occurrences, with_term, is_note)``; summing them per
     ``(hadm_id, term)`` yields TF-IDF's inputs in one aggregation.
     """
-    tokenized = notes.filter(F.col("hadm_id").isNotNull()).select("hadm_id", F.sort_array(scoring_tokens("text")).alias("_tokens"))
     marker = F.array(F.struct(F.lit(None).cast("string").alias("term"), F.lit(0).cast("bigint").alias("count")))
-    return tokenized.select("hadm_id", F.inline(F.concat(counted("_tokens"), marker))).select(
+    entries = F.inline(F.concat(counted(scoring_tokens("text")), marker))
+    return notes.filter(F.col("hadm_id").isNotNull()).select("hadm_id", entries).select(
         "hadm_id",
         "term",
         F.col("count").alias("occurrences"),
