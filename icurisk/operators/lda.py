@@ -5,7 +5,9 @@ Each round spreads the count of every term in every document over the topics, by
     (N[term] + b) / (N + b * terms) * (N[document] + a)
 
 with N the counts that the last round gave to the term, to all terms and to the document, and sums
-the shares anew.  Documents stay in blocks that are NumPy arrays.  A block sends its sums by term to
+the shares anew.  Documents stay in blocks that are NumPy arrays.  Most entries of a note belong to a few
+terms that many notes have: their part of a block is a dense matrix, so that a round multiplies matrices
+there, and only the other terms are looked up one by one.  A block sends its sums by term to
 ranges of terms and gets back the totals of its own terms, so no task and no driver holds the whole matrix.
 """
 
@@ -24,11 +26,13 @@ from icurisk.session import ensure_checkpoint_dir, remove_made
 ENTRIES_PER_BLOCK = 2_000_000
 LEAST_ENTRIES = 100_000  # smaller blocks cost more in tasks than they save
 AT_ONCE = 1 << 13  # entries whose shares are held at the same time, so that they stay in the processor's cache
+ROWS_AT_ONCE = 1 << 8  # documents whose dense part is held at the same time
+OFTEN = 0.03  # share of a block's documents from which on a term is in the dense part
 
 
 def block_steps(k: int, terms: int, ranges: int, document_prior: float, term_prior: float, seed: int) -> tuple[Callable, ...]:
     """The steps of a round.  Functions made here go to the executors by value, so this package need not be installed there."""
-    width, at_once = math.ceil(terms / ranges), AT_ONCE
+    width, at_once, rows_at_once, often = math.ceil(terms / ranges), AT_ONCE, ROWS_AT_ONCE, OFTEN
 
     def spread(entries: tuple, documents: int, shares: Callable) -> tuple[np.ndarray, np.ndarray]:
         """Counts by topic and document, and by topic and term, when ``shares`` gives each entry's parts."""
@@ -44,6 +48,49 @@ def block_steps(k: int, terms: int, ranges: int, document_prior: float, term_pri
                 total += np.bincount(t, part, len(used))
         return by_document, by_term
 
+    def sorted_out(document: np.ndarray, term: np.ndarray, count: np.ndarray, used: np.ndarray, documents: int) -> tuple:
+        """The entries as a round needs them: those of frequent terms by column of the dense part, the others by document and by term."""
+        frequent = np.flatnonzero(np.bincount(term, minlength=len(used)) > often * documents)
+        column = np.full(len(used), -1, dtype=np.int32)
+        column[frequent] = np.arange(len(frequent))
+        dense = column[term] >= 0
+        rest = document[~dense], term[~dense], count[~dense]
+        return used, frequent, (document[dense], column[term[dense]], count[dense]), rest, np.argsort(rest[1], kind="stable").astype(np.int32)
+
+    def add_sums(totals: np.ndarray, keys: np.ndarray, rows: np.ndarray) -> None:
+        """Adds ``rows`` to the totals of their keys; equal keys stand together."""
+        first = np.flatnonzero(np.diff(keys, prepend=-1))
+        totals[keys[first]] += np.add.reduceat(rows, first, axis=0)
+
+    def respread(entries: tuple, term_part: np.ndarray, document_part: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """:func:`spread` for shares that are products of a part by term and a part by document, both with a row for each.
+
+        An entry's count over the sum of its products is all that is its own; the parts are multiplied in at the end.
+        """
+        _, frequent, (document, column, count), (d, t, c), by_term_order = entries
+        by_document, by_term = np.zeros_like(document_part), np.zeros_like(term_part)
+        frequent_part, frequent_sums = term_part[frequent], np.zeros((len(frequent), k))
+        ends = np.searchsorted(document, np.arange(0, len(document_part) + rows_at_once, rows_at_once))
+        for i, (a, b) in enumerate(zip(ends, ends[1:])):
+            rows = slice(i * rows_at_once, (i + 1) * rows_at_once)
+            part = document_part[rows]
+            ratio = np.zeros((len(part), len(frequent)))
+            ratio[document[a:b] - rows.start, column[a:b]] = count[a:b]
+            ratio /= part @ frequent_part.T
+            by_document[rows] = ratio @ frequent_part
+            frequent_sums += ratio.T @ part
+        by_term[frequent] = frequent_sums
+        ratio = np.empty(len(d))
+        pieces = [slice(a, a + at_once // 8) for a in range(0, len(d), at_once // 8)]
+        for piece in pieces:
+            parts = term_part.take(t[piece], axis=0)
+            ratio[piece] = c[piece] / np.einsum("ij,ij->i", parts, document_part.take(d[piece], axis=0))
+            add_sums(by_document, d[piece], parts * ratio[piece, None])
+        for piece in pieces:
+            own = by_term_order[piece]
+            add_sums(by_term, t[own], document_part.take(d[own], axis=0) * ratio[own, None])
+        return np.ascontiguousarray((by_document * document_part).T), np.ascontiguousarray((by_term * term_part).T)
+
     def start(index: int, rows: Iterable[Row]) -> Iterator[tuple]:
         """A block with random shares that follow from each document's content, wherever it is."""
         held = [(np.array(r.indices, dtype=np.int64), np.array(r["values"]), r.content) for r in rows]
@@ -60,10 +107,10 @@ def block_steps(k: int, terms: int, ranges: int, document_prior: float, term_pri
                 x = (x ^ (x >> np.uint64(30))) * np.uint64(factor)
             return ((x >> np.uint64(11)).astype(np.float64) + 1.0) / 2.0**53
 
-        yield index, entries, *spread(entries, len(held), drawn)
+        yield index, sorted_out(*entries, len(held)), *spread(entries, len(held), drawn)
 
     def send(block: tuple) -> Iterator[tuple]:
-        index, (_, _, _, used), _, by_term = block
+        index, (used, *_), _, by_term = block
         ends = np.searchsorted(used, np.arange(ranges + 1) * width)
         for r in range(ranges):  # a range without a term of the block still has to tell its total
             own = slice(ends[r], ends[r + 1])
@@ -86,8 +133,7 @@ def block_steps(k: int, terms: int, ranges: int, document_prior: float, term_pri
         answers = sorted(answers, key=lambda a: a[0])
         every = sum(a[2] for a in answers) + term_prior * terms
         term_part = (np.concatenate([a[1] for a in answers], axis=1) + term_prior) / every[:, None]
-        document_part = by_document + document_prior
-        return index, entries, *spread(entries, by_document.shape[1], lambda d, t: term_part.take(t, axis=1) * document_part.take(d, axis=1))
+        return index, entries, *respread(entries, np.ascontiguousarray(term_part.T), np.ascontiguousarray(by_document.T) + document_prior)
 
     def matrix(r: int, sent: Iterable[tuple]) -> Iterator[tuple]:
         totals, _ = total(sent)

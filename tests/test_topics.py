@@ -39,6 +39,24 @@ def test_a_round_follows_the_rule(spark):
     assert documents == pytest.approx(shares.sum(axis=2)) and terms == pytest.approx(shares.sum(axis=1))
 
 
+@pytest.mark.parametrize("often", [0.0, 0.25, 1.0])
+def test_frequent_and_rare_terms_are_spread_alike(spark, monkeypatch, often):
+    rows, notes = _random_notes(spark, 3)
+    whole = topics.fit_topics(notes, k=4, max_iter=5).topicsMatrix().toArray()
+    monkeypatch.setattr(lda, "OFTEN", often)
+    monkeypatch.setattr(lda, "ROWS_AT_ONCE", 7)
+    monkeypatch.setattr(lda, "AT_ONCE", 40)
+    assert topics.fit_topics(notes, k=4, max_iter=5).topicsMatrix().toArray() == pytest.approx(whole, rel=1e-6)
+
+
+def test_a_round_multiplies_matrices_for_frequent_terms():
+    rng = np.random.default_rng(5)
+    records = [Row(indices=np.arange(20), values=rng.integers(1, 5, 20).astype(float), content=i) for i in range(50)]
+    start, *_ = lda.block_steps(4, 20, 1, 12.5, 0.1, 11)
+    _, (_, frequent, dense, rest, _), _, _ = next(start(0, records))
+    assert len(frequent) == 20 and len(dense[0]) == 1000 and len(rest[0]) == 0
+
+
 def test_note_tokens_are_counted_without_a_shuffle(spark):
     texts = ["pain fever pain Pain", "", None, "fever", "a b a " * 50]
     notes = text.with_note_key(spark.createDataFrame([(i, i % 2, t) for i, t in enumerate(texts)], "row_id bigint, hadm_id bigint, text string"))
