@@ -27,6 +27,7 @@ def growing(data_dir, scratch):
     """The smallest tables, with two of three parts of the notes; returns the folder and the third part."""
     folder = os.path.join(scratch, "tables")
     shutil.copytree(os.path.join(data_dir, "sf0.001"), folder, ignore=lambda _, names: [n for n in names if n.startswith("noteevents")])
+    os.chmod(folder, 0o755)  # the copy of a read-only folder is read-only too
     notes = pq.read_table(os.path.join(data_dir, "sf0.001", "noteevents.parquet"))
     arrived, third = os.path.join(folder, "noteevents.parquet"), notes.num_rows // 3 + 1
     os.makedirs(arrived)
