@@ -3,13 +3,17 @@
 Topic features are *not* topic proportions: a note's feature j is
 ``sum_t count(t) * W[t, j]`` with ``W`` the unnormalised term-topic matrix of the EM fit
 (expected token counts), so features grow with note length.  Vocabulary and matrix are
-tables throughout; projection joins long-form counts to the matrix on ``term_id``.
+tables throughout; projection brings the matrix to blocks of long-form counts.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.linalg import DenseMatrix, VectorUDT
 from pyspark.ml.stat import Summarizer
@@ -25,6 +29,9 @@ from icurisk.session import ensure_checkpoint_dir, scratch_path
 DEFAULT_TOPICS = 35
 DEFAULT_LDA_ITERATIONS = 50
 DEFAULT_SEED = 11
+KEYS_PER_BLOCK = 100_000  # notes or admissions whose counts meet one copy of the matrix
+LEAST_KEYS = 5_000  # smaller blocks cost more in copies than they save
+AT_ONCE = 1 << 13  # counts that are multiplied at the same time
 
 
 def document_vectors(notes: DataFrame, vocabulary: DataFrame, lowercase: bool = False, path: str | None = None) -> DataFrame:
@@ -120,11 +127,44 @@ def describe_topics(matrix: DataFrame, vocabulary: DataFrame, n: int = 25) -> Da
     )
 
 
-def _scaled_sum(counts: DataFrame, matrix: DataFrame, keys: list[str], count_col: str, k: int) -> DataFrame:
-    """``sum_t count(t) * W[t]`` per ``keys``, as one plain sum per topic, so that rows combine before they move."""
-    joined = counts.join(matrix, "term_id")
-    sums = [F.sum(F.get("weights", F.lit(j)) * F.col(count_col)) for j in range(k)]
-    return joined.groupBy(*keys).agg(F.array(*sums).alias("features"))
+def _block_sums(key: str, k: int) -> Callable:
+    """The sums of one block of keys.  A function made here goes to the executors by value, so this package need not be installed there."""
+    at_once = AT_ONCE
+
+    def sums(counts: pa.Table, matrix: pa.Table) -> pa.Table:
+        keys = counts[key].combine_chunks().dictionary_encode() if counts.num_rows else pa.DictionaryArray.from_arrays(
+            pa.array([], pa.int32()), pa.array([], counts.schema.field(key).type))
+        owner, term, count = keys.indices.to_numpy(), counts["term_id"].to_numpy(), counts["count"].to_numpy()
+        known = matrix["term_id"].to_numpy()
+        by_term = np.argsort(known)
+        weights = matrix["weights"].combine_chunks().flatten().to_numpy().reshape(-1, k) if len(known) else np.zeros((0, k))
+        order = np.lexsort((term, owner))
+        order = order[np.isin(term[order], known)]
+        totals = np.zeros((len(keys.dictionary), k))
+        for start in range(0, len(order), at_once):
+            own = order[start:start + at_once]
+            rows = weights[by_term[np.searchsorted(known, term[own], sorter=by_term)]] * count[own, None]
+            first = np.flatnonzero(np.diff(owner[own], prepend=-1))
+            totals[owner[own][first]] += np.add.reduceat(rows, first, axis=0)
+        ends = pa.array(np.arange(len(totals) + 1) * k, pa.int32())
+        return pa.table({key: keys.dictionary, "features": pa.ListArray.from_arrays(ends, pa.array(totals.ravel()))})
+
+    return sums
+
+
+def _scaled_sum(counts: DataFrame, matrix: DataFrame, key: str, keys: int, k: int) -> DataFrame:
+    """``sum_t count(t) * W[t]`` per ``key``, of which there are about ``keys``.
+
+    Each block of keys gets its counts and the matrix.  If the counts went to the matrix instead, every
+    term of a key could send back a row of ``k`` sums, many times the size of the counts.
+    """
+    parallel = counts.sparkSession.sparkContext.defaultParallelism
+    blocks = max(math.ceil(keys / KEYS_PER_BLOCK), min(parallel, math.ceil(keys / LEAST_KEYS)), 1)
+    placed = counts.select(
+        F.pmod(F.xxhash64(key), F.lit(blocks)).cast("int").alias("_block"), key, F.col("term_id").cast("int").alias("term_id"), F.col("count").cast("double").alias("count"))
+    copies = matrix.select(F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("_block"), F.col("term_id").cast("int").alias("term_id"), "weights")
+    schema = T.StructType([counts.schema[key], T.StructField("features", T.ArrayType(T.DoubleType()))])
+    return placed.groupBy("_block").cogroup(copies.groupBy("_block")).applyInArrow(_block_sums(key, k), schema)
 
 
 def _zeros(k: int):
@@ -137,7 +177,7 @@ def project_topics(counts: DataFrame, matrix: DataFrame, notes: DataFrame, k: in
     ``counts`` are long-form ``(note_key, term_id, count)``; ``notes`` lists every note row
     (``note_key, row_id, hadm_id``) so that notes without counted terms are kept.
     """
-    projected = _scaled_sum(counts, matrix, [NOTE_KEY], "count", k)
+    projected = _scaled_sum(counts, matrix, NOTE_KEY, notes.count(), k)
     return (
         notes.select(NOTE_KEY, "row_id", "hadm_id")
         .join(projected, NOTE_KEY, "left")
@@ -185,7 +225,7 @@ def pooled_projection(counts: DataFrame, matrix: DataFrame, sizes: DataFrame, k:
     input, and groups without any counted term get zeros.  ``sizes`` holds
     ``(group, n_notes)``, counting every note row.
     """
-    summed = _scaled_sum(counts, matrix, [group], "count", k)
+    summed = _scaled_sum(counts, matrix, group, sizes.count(), k)
     return sizes.join(summed, group, "left").select(
         group,
         F.transform(F.coalesce("features", _zeros(k)), lambda v: v / F.col("n_notes").cast("double")).alias(

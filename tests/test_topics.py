@@ -67,3 +67,36 @@ def test_note_tokens_are_counted_without_a_shuffle(spark):
     terms = {"fever": 0, "pain": 1, "a": 2}
     want = {(i, terms[w], n) for i, t in enumerate(texts) for w, n in Counter((t or "").split()).items() if w in terms}
     assert {(r.row_id, r.term_id, r["count"]) for r in counts.collect()} == want and counts.count() == len(want)
+
+
+def _rows_shuffled(frame):
+    """Rows that the exchanges of an executed frame have written."""
+    found, nodes = 0, [frame._jdf.queryExecution().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        kind = node.getClass().getSimpleName()
+        if kind == "ShuffleExchangeExec":
+            found += node.metrics().get("shuffleRecordsWritten").get().value()
+        children = node.children()
+        nodes += [node.executedPlan()] if kind == "AdaptiveSparkPlanExec" else [node.plan()] if kind.endswith("QueryStageExec") else [children.apply(i) for i in range(children.size())]
+    return found
+
+
+def test_projection_moves_no_sums_by_term(spark):
+    """With a matrix too large to broadcast, as of a large vocabulary, a note's terms are summed before its sums move."""
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "32", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    notes = spark.range(200).selectExpr("id AS note_key", "id AS row_id", "id % 7 AS hadm_id")
+    counts = notes.selectExpr("note_key", "explode(sequence(0, 29)) AS term_id", "1L + note_key % 3 AS count")
+    matrix = spark.range(30).selectExpr("CAST(id AS int) AS term_id", "array(CAST(id AS double), 1.0D) AS weights")
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        projected = topics.project_topics(counts, matrix, notes, 2)
+        found = {r.row_id: r.features for r in projected.collect()}
+        moved = _rows_shuffled(projected)
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert found == {i: [435.0 * (1 + i % 3), 30.0 * (1 + i % 3)] for i in range(200)}
+    assert 6000 < moved < 6000 + 1000
