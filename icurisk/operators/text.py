@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from icurisk.functions.text import counted, counting_tokens, scoring_tokens
+from icurisk.functions.text import scoring_tokens, word_counts
 from icurisk.operators.ordering import dense_positions
 
 NOTE_KEY = "note_key"
@@ -51,22 +51,13 @@ def term_frequency(notes: DataFrame) -> DataFrame:
 def admission_term_stats(notes: DataFrame, stopwords: DataFrame | None = None, group: str = "hadm_id") -> DataFrame:
     """Per admission and scoring term: ``total`` occurrences and ``df`` notes containing it.
 
-    Each note contributes its tokens followed by its distinct tokens; the position says
-    which half an entry is in.  One aggregation over ``(group, term)``, combined map-side,
-    then yields both numbers without grouping by note first.
+    Words are counted within each note first, so a row of the aggregation over ``(group, term)``
+    stands for one note.
     """
-    tokens = notes.filter(F.col(group).isNotNull()).select(group, scoring_tokens("text").alias("_tokens"))
-    entries = tokens.select(
-        group,
-        F.size("_tokens").alias("_n"),
-        F.posexplode(F.concat("_tokens", F.array_distinct("_tokens"))).alias("_pos", "term"),
-    )
+    entries = word_counts(notes.filter(F.col(group).isNotNull()), [group], least=2, lowercase=True)
     if stopwords is not None:
         entries = remove_stopwords(entries, stopwords)
-    return entries.groupBy(group, "term").agg(
-        F.count_if(F.col("_pos") < F.col("_n")).alias("total"),
-        F.count_if(F.col("_pos") >= F.col("_n")).alias("df"),
-    )
+    return entries.groupBy(group, "term").agg(F.sum("count").alias("total"), F.count(F.lit(1)).alias("df"))
 
 
 def group_sizes(notes: DataFrame, group: str = "hadm_id") -> DataFrame:
@@ -112,8 +103,10 @@ def top_terms(scores: DataFrame, n: int = 500, group: str = "hadm_id") -> DataFr
     Filtering directly on ``row_number`` lets Spark apply a per-group limit before sorting
     whole groups.
     """
-    w = Window.partitionBy(group).orderBy(F.round("score", 9).desc(), F.col("term").asc())
-    return scores.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= F.lit(int(n)))
+    # A column of its own: a sort would round again for each comparison.
+    rounded = scores.withColumn("_rounded", F.round("score", 9))
+    w = Window.partitionBy(group).orderBy(F.col("_rounded").desc(), F.col("term").asc())
+    return rounded.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= F.lit(int(n))).drop("_rounded")
 
 
 def build_vocabulary(top: DataFrame) -> DataFrame:
@@ -129,7 +122,7 @@ def count_vectors(notes: DataFrame, vocabulary: DataFrame, lowercase: bool = Fal
 
     Each note's tokens are counted within its row, so only the matches with the vocabulary move.
     """
-    per_token = admission_notes(notes).select(NOTE_KEY, "row_id", "hadm_id", F.inline(counted(counting_tokens("text", lowercase))))
+    per_token = word_counts(admission_notes(notes), [NOTE_KEY, "row_id", "hadm_id"], lowercase=lowercase)
     return per_token.join(vocabulary.select("term", "term_id"), "term").select(
         NOTE_KEY, "row_id", "hadm_id", "term_id", "count"
     )
@@ -138,10 +131,8 @@ def count_vectors(notes: DataFrame, vocabulary: DataFrame, lowercase: bool = Fal
 def admission_term_counts(notes: DataFrame, vocabulary: DataFrame, lowercase: bool = False,
                           group: str = "hadm_id") -> DataFrame:
     """Per admission and vocabulary term, the total count of matching counting tokens."""
-    tokens = notes.filter(F.col(group).isNotNull()).select(
-        group, F.explode(counting_tokens("text", lowercase)).alias("term")
-    )
-    per_token = tokens.groupBy(group, "term").agg(F.count(F.lit(1)).alias("count"))
+    tokens = word_counts(notes.filter(F.col(group).isNotNull()), [group], lowercase=lowercase)
+    per_token = tokens.groupBy(group, "term").agg(F.sum("count").alias("count"))
     return per_token.join(vocabulary.select("term", "term_id"), "term").select(group, "term_id", "count")
 
 

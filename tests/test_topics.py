@@ -6,7 +6,9 @@ import numpy as np
 import pytest
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import Row
+from pyspark.sql import functions as F
 
+from icurisk.functions.text import counting_tokens, scoring_tokens, word_counts
 from icurisk.operators import lda, text, topics
 
 
@@ -100,3 +102,20 @@ def test_projection_moves_no_sums_by_term(spark):
             spark.conf.set(name, value)
     assert found == {i: [435.0 * (1 + i % 3), 30.0 * (1 + i % 3)] for i in range(200)}
     assert 6000 < moved < 6000 + 1000
+
+
+def test_words_are_counted_like_tokens(spark):
+    # Made-up texts: words at the edges of texts, lone letters, letters outside ASCII and characters next to the letters in ASCII.
+    texts = ["pain Pain a", "fever", None, "", "naïve café", "é", "[pain`{a}@Z", "a b ab", "x" * 300, "z"] * 120
+    notes = spark.createDataFrame(list(enumerate(texts)), "id int, text string").repartition(3)
+    for tokens, options in ((counting_tokens("text"), {}), (counting_tokens("text", True), {"lowercase": True}), (scoring_tokens("text"), {"least": 2, "lowercase": True})):
+        want = notes.select("id", F.explode(tokens).alias("term")).groupBy("id", "term").count()
+        counts = word_counts(notes, ["id"], **options)
+        assert sorted(map(tuple, counts.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_words_move_once_per_note_not_once_per_token(spark):
+    notes = spark.createDataFrame([(1, "pain " * 1000)], "hadm_id bigint, text string")
+    plan = text.admission_term_stats(notes)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Generate" not in plan
+    assert [tuple(r) for r in text.admission_term_stats(notes).collect()] == [(1, "pain", 1000, 1)]
