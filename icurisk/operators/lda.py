@@ -17,6 +17,7 @@ import math
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
+import pyarrow as pa
 from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -102,10 +103,17 @@ def block_steps(k: int, terms: int, ranges: int, document_prior: float, term_pri
         topic = (np.arange(k, dtype=np.uint64)[:, None] + np.uint64(k * (seed + 1))) * np.uint64(0x9E3779B97F4A7C15)
 
         def drawn(d: np.ndarray, t: np.ndarray) -> np.ndarray:
-            x = content[d] + (used[t].astype(np.uint64) + np.uint64(1)) * np.uint64(0xD1342543DE82EF95) + topic
-            for factor in (0xBF58476D1CE4E5B9, 0x94D049BB133111EB):
-                x = (x ^ (x >> np.uint64(30))) * np.uint64(factor)
-            return ((x >> np.uint64(11)).astype(np.float64) + 1.0) / 2.0**53
+            own = content[d] + (used[t].astype(np.uint64) + np.uint64(1)) * np.uint64(0xD1342543DE82EF95)
+            shares = np.empty((k, len(d)))
+            for row, salt in zip(shares, topic):  # a topic at a time stays in the processor's cache
+                x = own + salt
+                for factor in (0xBF58476D1CE4E5B9, 0x94D049BB133111EB):
+                    x ^= x >> np.uint64(30)
+                    x *= np.uint64(factor)
+                x >>= np.uint64(11)
+                np.add(x, 1.0, out=row)
+                row /= 2.0**53
+            return shares
 
         yield index, sorted_out(*entries, len(held)), *spread(entries, len(held), drawn)
 
@@ -143,6 +151,28 @@ def block_steps(k: int, terms: int, ranges: int, document_prior: float, term_pri
     return start, send, answer, improve, matrix
 
 
+def packing() -> tuple[Callable, Callable]:
+    """``pack`` turns batches of rows into one value each, ``unpack`` gives the rows back with arrays: far faster than row by row."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sink = pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, batch.schema) as stream:
+                stream.write_batch(batch)
+            yield pa.RecordBatch.from_arrays([pa.array([sink.getvalue().to_pybytes()], pa.binary())], ["packed"])
+
+    def unpack(packed: Iterable[Row]) -> Iterator[Row]:
+        for row in packed:
+            for batch in pa.ipc.open_stream(row.packed):
+                indices, values, content = batch.columns
+                ends = np.append(0, np.cumsum(indices.value_lengths().to_numpy()))
+                indices, values = indices.flatten().to_numpy(), values.flatten().to_numpy()
+                for a, b, c in zip(ends, ends[1:], content.to_pylist()):
+                    yield Row(indices=indices[a:b], values=values[a:b], content=c)
+
+    return pack, unpack
+
+
 def topic_counts(documents: DataFrame, k: int, max_iter: int, seed: int, features: str = "vector", checkpoint_interval: int = 10) -> DataFrame:
     """``(term_id, weights)``: each term's expected count by topic after ``max_iter`` rounds over sparse count vectors.
 
@@ -163,12 +193,21 @@ def topic_counts(documents: DataFrame, k: int, max_iter: int, seed: int, feature
     def by_range(held: RDD) -> RDD:
         return held.flatMap(send).partitionBy(ranges, int)
 
-    held = rows.drop("size").repartition(blocks).rdd.mapPartitionsWithIndex(start).persist(StorageLevel.MEMORY_AND_DISK)
+    def improved(part: Iterable[tuple]) -> Iterator[tuple]:
+        block, *answers = part
+        yield improve((block, [answer for _, answer in answers]))
+
+    pack, unpack = packing()
+    packed = rows.drop("size").repartition(blocks).mapInArrow(pack, "packed binary")
+    first = packed.rdd.mapPartitionsWithIndex(lambda index, part: start(index, unpack(part)))
+    # Blocks and answers are partitioned alike, so that their union puts each block before its answers without moving it.
+    held = first.keyBy(lambda block: block[0]).partitionBy(blocks, int).mapPartitions(lambda part: (block for _, block in part), preservesPartitioning=True)
+    held.persist(StorageLevel.MEMORY_AND_DISK)
     saved = []
     try:
         for i in range(1, max_iter + 1):
-            answers = by_range(held).mapPartitionsWithIndex(answer).partitionBy(blocks, int).mapPartitions(lambda sent: [[a for _, a in sent]])
-            better = held.zip(answers).map(improve).persist(StorageLevel.MEMORY_AND_DISK)
+            answers = by_range(held).mapPartitionsWithIndex(answer).partitionBy(blocks, int).mapPartitions(iter, preservesPartitioning=True)
+            better = held.union(answers).mapPartitions(improved, preservesPartitioning=True).persist(StorageLevel.MEMORY_AND_DISK)
             if i % checkpoint_interval == 0 and i < max_iter:
                 better.checkpoint()
                 saved.append(better)

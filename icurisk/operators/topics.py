@@ -9,7 +9,7 @@ tables throughout; projection brings the matrix to blocks of long-form counts.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -34,6 +34,36 @@ LEAST_KEYS = 5_000  # smaller blocks cost more in copies than they save
 AT_ONCE = 1 << 13  # counts that are multiplied at the same time
 
 
+def _note_entries() -> Callable:
+    """Puts each note's entries, which stand together, into one row.  Goes to the executors by value, like all functions made in one."""
+
+    def begins(table: pa.Table) -> np.ndarray:
+        note, admission = table[0].to_numpy(), table[1].to_numpy()
+        return np.flatnonzero(np.append(True, (note[1:] != note[:-1]) | (admission[1:] != admission[:-1])))
+
+    def listed(table: pa.Table) -> pa.RecordBatch:
+        first = begins(table)
+        ends = pa.array(np.append(first, len(table)), pa.int32())
+        columns = [column.combine_chunks() for column in table.columns]
+        keys = [column.take(pa.array(first)) for column in columns[:2]]
+        return pa.RecordBatch.from_arrays([*keys, *(pa.ListArray.from_arrays(ends, column) for column in columns[2:])], [*table.column_names[:2], "indices", "values"])
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = None  # the entries of the last note, which may go on in the next batch
+        for batch in batches:
+            if batch.num_rows:
+                table = pa.Table.from_batches([batch])
+                table = table if held is None else pa.concat_tables([held, table])
+                last = int(begins(table)[-1])
+                if last:
+                    yield listed(table.slice(0, last))
+                held = table.slice(last)
+        if held is not None:
+            yield listed(held)
+
+    return gather
+
+
 def document_vectors(notes: DataFrame, vocabulary: DataFrame, lowercase: bool = False, path: str | None = None) -> DataFrame:
     """One sparse count vector per note with vocabulary tokens: ``(note_key, hadm_id, vector)``, stored at ``path``, a new folder.
 
@@ -42,16 +72,13 @@ def document_vectors(notes: DataFrame, vocabulary: DataFrame, lowercase: bool =
     joined like any table and never held by the driver.
     """
     spark = notes.sparkSession
-    entry = F.struct(F.col("term_id").cast("int").alias("term_id"), F.col("count").cast("double").alias("count"))
-    per_note = count_vectors(notes, vocabulary, lowercase).groupBy(NOTE_KEY, "hadm_id").agg(F.array_sort(F.collect_list(entry)).alias("_entries"))
-    sparse = F.struct(
-        F.lit(0).cast("tinyint").alias("type"),
-        F.lit(vocabulary.count()).cast("int").alias("size"),
-        F.col("_entries.term_id").alias("indices"),
-        F.col("_entries.count").alias("values"),
-    )
+    entries = count_vectors(notes, vocabulary, lowercase).select(
+        NOTE_KEY, F.col("hadm_id").cast("long"), F.col("term_id").cast("int"), F.col("count").cast("double"))
+    per_note = entries.repartition(NOTE_KEY).sortWithinPartitions(NOTE_KEY, "hadm_id", "term_id").mapInArrow(
+        _note_entries(), f"{NOTE_KEY} long, hadm_id long, indices array<int>, values array<double>")
+    sparse = F.struct(F.lit(0).cast("tinyint").alias("type"), F.lit(vocabulary.count()).cast("int").alias("size"), "indices", "values")
     path = path or scratch_path(spark, "note-vectors")
-    per_note.select(NOTE_KEY, F.col("hadm_id").cast("long"), sparse.alias("vector")).write.parquet(path)
+    per_note.select(NOTE_KEY, "hadm_id", sparse.alias("vector")).write.parquet(path)
     schema = T.StructType([T.StructField(NOTE_KEY, T.LongType()), T.StructField("hadm_id", T.LongType()), T.StructField("vector", VectorUDT())])
     return spark.read.schema(schema).parquet(path)
 

@@ -4,6 +4,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark import RDD
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import Row
 from pyspark.sql import functions as F
@@ -119,3 +120,25 @@ def test_words_move_once_per_note_not_once_per_token(spark):
     plan = text.admission_term_stats(notes)._jdf.queryExecution().optimizedPlan().toString()
     assert "Generate" not in plan
     assert [tuple(r) for r in text.admission_term_stats(notes).collect()] == [(1, "pain", 1000, 1)]
+
+
+def test_entries_of_a_note_stay_together_across_batches(spark):
+    words = ["".join(chr(97 + i // 26**p % 26) for p in range(3)) for i in range(90)]
+    notes = text.with_note_key(spark.createDataFrame([(i, i % 3, " ".join(words[i:])) for i in range(60)], "row_id bigint, hadm_id bigint, text string"))
+    vocabulary = spark.createDataFrame([(w, i) for i, w in enumerate(words)], "term string, term_id int")
+    size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "7")
+    try:
+        vectors = [r["vector"] for r in topics.document_vectors(notes, vocabulary).collect()]
+    finally:
+        spark.conf.set(size, before)
+    assert sorted(v.indices.tolist() for v in vectors) == sorted(list(range(i, 90)) for i in range(60))
+
+
+def test_rounds_leave_the_blocks_where_they_are(spark, monkeypatch):
+    monkeypatch.setattr(RDD, "zip", lambda *_: pytest.fail("a zip writes every block anew before each round"))
+    monkeypatch.setattr(lda, "LEAST_ENTRIES", 50)
+    rows, notes = _random_notes(spark, 4)
+    whole = topics.fit_topics(notes, k=4, max_iter=3).topicsMatrix().toArray()
+    assert whole.sum(axis=1) == pytest.approx(sum(r[0].toArray() for r in rows))
