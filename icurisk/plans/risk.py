@@ -15,7 +15,7 @@ from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from icurisk.functions.text import counting_tokens
+from icurisk.functions.text import word_counts
 from icurisk.operators import classify, text, topics
 from icurisk.operators.cohort import notes_in_window, window_cutoffs
 from icurisk.operators.sampling import rebalance
@@ -96,11 +96,11 @@ def load(spark: SparkSession, path: str) -> RiskModel:
     )
 
 
-def _token_counts(stays: DataFrame, notes: DataFrame, admissions: DataFrame, hours: int) -> DataFrame:
-    """``(hadm_id, term, count)`` over the notes window of ``admissions``; the null term counts the notes."""
+def _token_counts(stays: DataFrame, notes: DataFrame, admissions: DataFrame, hours: int) -> tuple[DataFrame, DataFrame]:
+    """``(hadm_id, term, count)`` and ``(hadm_id, n_notes)`` over the notes window of ``admissions``."""
     windowed = training_notes(stays, notes, admissions, hours)
-    tokens = windowed.select("hadm_id", F.explode(F.concat(counting_tokens("text"), F.array(F.lit(None).cast("string")))).alias("term"))
-    return tokens.groupBy("hadm_id", "term").agg(F.count(F.lit(1)).alias("count"))
+    counts = word_counts(windowed, ["hadm_id"]).groupBy("hadm_id", "term").agg(F.sum("count").alias("count"))
+    return counts, text.group_sizes(windowed)
 
 
 def score_admissions(model: RiskModel, stays: DataFrame, notes: DataFrame, admissions: DataFrame, hours: int = 24) -> DataFrame:
@@ -109,10 +109,9 @@ def score_admissions(model: RiskModel, stays: DataFrame, notes: DataFrame, admis
     Tokens are counted per admission before they meet the term weights, so neither a frequent
     word nor an admission with very many notes fills one task.
     """
-    totals = _token_counts(stays, notes, admissions, hours).join(model.term_weights(), "term", "left").groupBy("hadm_id").agg(
-        F.sum(F.when(F.col("term").isNull(), F.col("count"))).alias("n_notes"),
-        F.sum(F.col("count") * F.coalesce("weight", F.lit(0.0))).alias("total"),
-    )
+    counts, sizes = _token_counts(stays, notes, admissions, hours)
+    sums = counts.join(model.term_weights(), "term").groupBy("hadm_id").agg(F.sum(F.col("count") * F.col("weight")).alias("total"))
+    totals = sizes.join(sums, "hadm_id", "left").select("hadm_id", "n_notes", F.coalesce("total", F.lit(0.0)).alias("total"))
     return admissions.join(totals, "hadm_id").select(
         "hadm_id", "subject_id", "n_notes", F.col("deathtime").isNotNull().cast("double").alias("label"),
         model.score("total", "n_notes").alias("score"))
@@ -124,8 +123,7 @@ def explain_scores(model: RiskModel, stays: DataFrame, notes: DataFrame, admissi
     The contributions of all its terms and the model's intercept add up to the score.  Equal sizes go
     by the term.  Without a classifier there is nothing to explain.
     """
-    counts = _token_counts(stays, notes, admissions, hours)
-    sizes = counts.where("term IS NULL").select("hadm_id", F.col("count").alias("n_notes"))
+    counts, sizes = _token_counts(stays, notes, admissions, hours)
     contribution = F.col("weight") * F.col("count") / F.col("n_notes")
     moved = counts.join(model.term_weights(), "term").join(sizes, "hadm_id").withColumn("contribution", contribution)
     strongest = Window.partitionBy("hadm_id").orderBy(F.abs("contribution").desc(), "term")

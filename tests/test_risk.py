@@ -113,6 +113,11 @@ def test_contributions_add_up_to_the_scores(spark, tables_dir, model):
     assert risk.explain_scores(risk.RiskModel(model.vocabulary, model.matrix, None), stays, notes, later).count() == 0
 
 
+def test_explained_words_are_counted_within_each_note(spark, tables_dir, model):
+    explained = risk.explain_scores(model, load(spark, tables_dir, "icustays"), load(spark, tables_dir, "noteevents"), _later(spark, tables_dir))
+    assert "Generate" not in explained._jdf.queryExecution().optimizedPlan().toString()  # which would make a row of every token
+
+
 def _never_falling(pairs):
     """Least squares of a function that never falls, by pooling neighbours that fall."""
     pools = []
